@@ -1,0 +1,5 @@
+SELECT DISTINCT a.er_id, a.date, a.internal_channel, a.campaign, a.campaign_id, a.sessions_clicks, a.cost
+FROM retainer_daily_allocation a JOIN tenants t ON t.er_id = a.er_id
+WHERE NOT (a.internal_channel IN ('Google Ads', 'Display') AND t.aw_id IS NOT NULL)
+  AND NOT (a.internal_channel = 'Facebook Ads' AND t.fa_ppc_id IS NOT NULL)
+  AND NOT (a.internal_channel = 'LinkedIn' AND t.li_id IS NOT NULL)

@@ -1,0 +1,2 @@
+SELECT c.er_id, c.client_id, c.attribution_method, c.revenue, c.lead_ts, c.month, l.last_touch
+FROM conversions c LEFT JOIN last_touch l ON l.client_id = c.client_id

@@ -1,0 +1,5 @@
+SELECT c.er_id, c.client_id, c.attribution_method, c.revenue, c.lead_ts, c.month, s.label AS last_touch
+FROM (SELECT *, timezone('UTC', timezone('Australia/Melbourne', lead_ts)) AS lead_instant FROM conversions) c
+ASOF LEFT JOIN (SELECT client_id, start_time, min(session_channel) AS label
+                FROM session_channels WHERE start_time IS NOT NULL GROUP BY ALL) s
+  ON s.client_id = c.client_id AND c.lead_instant >= s.start_time

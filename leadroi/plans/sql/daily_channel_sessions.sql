@@ -1,0 +1,2 @@
+SELECT er_id, date, internal_channel, CAST(sum(sessions) AS BIGINT) AS sessions_clicks
+FROM traffic_rows GROUP BY ALL

@@ -1,0 +1,4 @@
+SELECT * FROM google_daily_cost
+UNION ALL SELECT * FROM facebook_daily_cost
+UNION ALL SELECT * FROM linkedin_daily_cost
+UNION ALL SELECT * FROM analytics_fallback

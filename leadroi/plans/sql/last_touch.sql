@@ -1,0 +1,4 @@
+SELECT client_id, start_time, last_touch
+FROM (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY start_time DESC NULLS FIRST, last_touch) AS rn
+      FROM session_channels)
+WHERE rn = 1

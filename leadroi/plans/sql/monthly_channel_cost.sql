@@ -1,0 +1,2 @@
+SELECT er_id, internal_channel, CAST(date_trunc('month', date) AS DATE) AS month, sum(cost) AS cost
+FROM daily_cost_ledger GROUP BY ALL

@@ -1,0 +1,2 @@
+SELECT er_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(DISTINCT date) AS BIGINT) AS days
+FROM traffic_rows WHERE medium = 'organic' GROUP BY ALL

@@ -1,0 +1,7 @@
+SELECT d.er_id, d.date, d.internal_channel, d.internal_channel AS campaign, d.internal_channel AS campaign_id,
+  d.sessions_clicks, CAST(r.amount AS DOUBLE) / nullif(o.days, 0) AS cost
+FROM daily_channel_sessions d
+LEFT JOIN monthly_retainer r
+  ON r.er_id = d.er_id AND r.month = CAST(date_trunc('month', d.date) AS DATE) AND d.internal_channel = 'SEO'
+LEFT JOIN organic_active_days o
+  ON o.er_id = d.er_id AND o.month = CAST(date_trunc('month', d.date) AS DATE) AND d.internal_channel = 'SEO'
