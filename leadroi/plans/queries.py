@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.operators import identity, matching, report, spend
+from leadroi.operators import audits, graph, identity, matching, report, spend
+from leadroi.plans import jobs
 from leadroi.operators.attribution import CONVERSION
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import CORRECTED, Settings
@@ -254,3 +255,90 @@ def lead_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return report.lead_lag_quantiles_approx(pipeline(spark, folder).lead_lag_population)
+
+
+# ------------------------------------------------------------------ corrected parts, audits and analyses
+
+def facebook_anomaly_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.facebook_anomaly_rows(read_tables(spark, folder).fb_daily)
+
+
+def shared_phone_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.shared_phone_keys(pipeline(spark, folder).contact_phone_keys)
+
+
+def feed_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return audits.feed_overlap_audit(t.gads_daily, t.li_daily)
+
+
+def gads_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.gads_feed_settle(read_tables(spark, folder).gads_daily)
+
+
+def fb_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.fb_feed_settle(read_tables(spark, folder).fb_daily)
+
+
+def li_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.li_feed_settle(read_tables(spark, folder).li_daily)
+
+
+def retainer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audits.retainer_reconciliation(p.monthly_retainer, p.organic_active_days, p.retainer_daily_allocation)
+
+
+def raw_input_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.raw_input_validation(read_tables(spark, folder))
+
+
+def lead_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audits.lead_match_rate(p.call_leads, p.form_leads, p.customer_phones, p.customer_emails,
+                                  p.sale_phone_keys, p.sale_email_keys)
+
+
+def distinct_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.distinct_visitors_approx(pipeline(spark, folder).session_channels)
+
+
+def identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """People per tenant: customers, sales, calls and forms linked by shared keys."""
+    t = read_tables(spark, folder)
+    p = Pipeline(t, Settings(mode=CORRECTED))
+    nodes, edges = graph.identity_attributes(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls,
+                                             p.call_bridge, t.web_forms)
+    return graph.connected_components(nodes, edges)
+
+
+# ------------------------------------------------------------------ jobs writing tables
+
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in folder.rstrip("/").split("/")[-1])
+    return f"{jobs.work_dir(spark)}/leadroi-tables/{tag}/{job}"
+
+
+def channel_roi_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.channel_roi_report_job(spark, folder, _out(spark, folder, "report"))
+
+
+def channel_roi_report_corrected_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.channel_roi_report_job(spark, folder, _out(spark, folder, "report_corrected"),
+                                       Settings(mode=CORRECTED))
+
+
+def ledger_conversions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ledger_conversions_job(spark, folder, _out(spark, folder, "ledger")).select(*FIRST_CONTACT, "revenue")
+
+
+def upload_conversions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.upload_conversions_job(spark, folder, _out(spark, folder, "upload")).select(*FIRST_SALE)
+
+
+def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.channel_cost_job(spark, folder, _out(spark, folder, "cost"))[1]
+
+
+def roi_report_all_months_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.roi_report_all_months_job(spark, folder, _out(spark, folder, "backfill"))
