@@ -33,6 +33,18 @@ def tenant_lists(tenants: DataFrame, kind: str) -> DataFrame:
     return tenants.select("er_id", column.alias("id_list")).filter(F.col("id_list").isNotNull())
 
 
+def all_substrings(lists: DataFrame) -> DataFrame:
+    """(er_id, external_id) for every substring of every list text, '' included.
+
+    The tenant dimension alone decides its size, so a stream of facts can join it on
+    equality without knowing the ids in advance.
+    """
+    cut = lists.select("er_id", "id_list", F.explode(F.sequence(F.lit(0), F.length("id_list"))).alias("len"))
+    pos = cut.select("er_id", "id_list", "len",
+                     F.explode(F.sequence(F.lit(1), F.length("id_list") - F.col("len") + 1)).alias("pos"))
+    return pos.select("er_id", F.substring("id_list", F.col("pos"), F.col("len")).alias("external_id")).distinct()
+
+
 def substring_bridge(ids: DataFrame, lists: DataFrame) -> DataFrame:
     """(er_id, external_id) for every list text that contains the id as a substring.
 
@@ -159,12 +171,13 @@ def sale_email_keys(sales: DataFrame, settings: Settings) -> DataFrame:
 
 # --------------------------------------------------------------------------- leads
 
-def form_leads(forms: DataFrame, settings: Settings, collapsed: bool = False) -> DataFrame:
-    """Form submissions as leads, at the earliest time of each group.
+def form_rows(forms: DataFrame, settings: Settings) -> DataFrame:
+    """Form submissions with their derived keys, one row per submission row.
 
-    Columns: er_id, [lead_id], phone, email, attribution_method, client_id, lead_ts
-    (local wall time) and lead_utc (the same instant in UTC, used for ordering).
-    ``collapsed`` drops the submission id so one person's repeats collapse.
+    Columns: er_id, lead_id, phone, email, attribution_method, client_id, lead_utc.
+    The reference keeps only forms whose caller has a digit, keys the phone by rule C
+    and trims spaces from the email; corrected mode also keeps email-only forms and
+    normalises the email.
     """
     caller = F.col("caller")
     if settings.corrected:
@@ -176,7 +189,7 @@ def form_leads(forms: DataFrame, settings: Settings, collapsed: bool = False) ->
         kept = forms.filter(phones.has_digit(caller))
         phone = phones.rule_c(caller)
     method = F.when(F.col("formName") == "Podium", F.lit("Podium")).otherwise(F.lit("Form Fill"))
-    prepared = kept.select(
+    return kept.select(
         "er_id",
         F.col("submissionId").alias("lead_id"),
         phone.alias("phone"),
@@ -185,14 +198,25 @@ def form_leads(forms: DataFrame, settings: Settings, collapsed: bool = False) ->
         text.strip_client_prefix(F.col("googleClientId")).alias("client_id"),
         F.col("leadDate").alias("lead_utc"),
     )
-    keys = ["er_id", "phone", "email", "attribution_method", "client_id"]
-    if not collapsed:
-        keys.insert(1, "lead_id")
-    return _earliest(prepared, keys, settings)
 
 
-def call_leads(calls: DataFrame, call_bridge: DataFrame, settings: Settings, collapsed: bool = False) -> DataFrame:
-    """Tracked calls of known tenants as leads, at the earliest time of each group.
+FORM_KEYS = ["er_id", "lead_id", "phone", "email", "attribution_method", "client_id"]
+CALL_KEYS = ["er_id", "lead_id", "caller", "client_id"]
+
+
+def form_leads(forms: DataFrame, settings: Settings, collapsed: bool = False) -> DataFrame:
+    """Form submissions as leads, at the earliest time of each group.
+
+    Columns: er_id, [lead_id], phone, email, attribution_method, client_id, lead_ts
+    (local wall time) and lead_utc (the same instant in UTC, used for ordering).
+    ``collapsed`` drops the submission id so one person's repeats collapse.
+    """
+    keys = [k for k in FORM_KEYS if not (collapsed and k == "lead_id")]
+    return earliest(form_rows(forms, settings), keys, settings)
+
+
+def call_rows(calls: DataFrame, call_bridge: DataFrame, settings: Settings) -> DataFrame:
+    """Tracked calls of known tenants with their keys: er_id, lead_id, caller, client_id, lead_utc.
 
     ``call_bridge`` maps call accounts to tenants (external_id = account).  The
     reference keeps the caller and client id raw and drops only NULL, '' and
@@ -211,18 +235,29 @@ def call_leads(calls: DataFrame, call_bridge: DataFrame, settings: Settings, col
         caller_key = caller
         client = F.col("googleClientId")
     tenanted = kept.join(call_bridge.withColumnRenamed("external_id", "account"), "account")
-    prepared = tenanted.select(
+    return tenanted.select(
         "er_id",
         F.col("uid").alias("lead_id"),
         caller_key.alias("caller"),
         client.alias("client_id"),
         F.col("dateStartGMT").alias("lead_utc"),
     )
-    keys = ["er_id", "caller", "client_id"] if collapsed else ["er_id", "lead_id", "caller", "client_id"]
-    return _earliest(prepared, keys, settings)
 
 
-def _earliest(prepared: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+def call_leads(calls: DataFrame, call_bridge: DataFrame, settings: Settings, collapsed: bool = False) -> DataFrame:
+    """Tracked calls of known tenants as leads, at the earliest time of each group."""
+    keys = [k for k in CALL_KEYS if not (collapsed and k == "lead_id")]
+    return earliest(call_rows(calls, call_bridge, settings), keys, settings)
+
+
+def collapse(leads: DataFrame, settings: Settings) -> DataFrame:
+    """Drop lead_id from earliest-time leads and keep the earliest per remaining key."""
+    keys = [c for c in leads.columns if c not in ("lead_id", "lead_ts", "lead_utc")]
+    return earliest(leads, keys, settings)
+
+
+def earliest(prepared: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+    """Earliest lead_utc per key, with its local wall time as lead_ts."""
     grouped = prepared.groupBy(*keys).agg(F.min("lead_utc").alias("lead_utc"))
     return grouped.select(*keys, to_local(F.col("lead_utc"), settings.time_zone).alias("lead_ts"), "lead_utc")
 

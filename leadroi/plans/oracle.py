@@ -78,6 +78,16 @@ QUERIES: dict[str, tuple[str, str]] = {
     "attributed_conversions": ("attributed_conversions", "*"),
     "attributed_conversions_asof": ("attributed_conversions_asof", "*"),
     "channel_roi_report": ("channel_roi_report", "*"),
+    # Jobs and streams return the same rows as the queries they store or maintain.
+    "channel_roi_report_job": ("channel_roi_report", "*"),
+    "ledger_conversions_job": ("contact_revenue", "*"),
+    "upload_conversions_job": ("first_lead_per_sale", "*"),
+    "channel_cost_job": ("monthly_channel_cost", "*"),
+    "stream_call_leads": ("call_leads_collapsed", "er_id, caller, client_id, lead_ts"),
+    "stream_form_leads": ("form_leads_collapsed", "er_id, phone, email, attribution_method, client_id, lead_ts"),
+    "stream_last_touch": ("last_touch", "*"),
+    "stream_google_daily_cost": ("google_daily_cost", "*"),
+    "stream_conversions": ("attributed_conversions", "*"),
 }
 
 

@@ -17,9 +17,12 @@ from leadroi.sources.tables import Tables
 
 
 class Pipeline:
-    def __init__(self, tables: Tables, settings: Settings | None = None):
+    def __init__(self, tables: Tables, settings: Settings | None = None,
+                 overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` replaces named intermediate results, e.g. leads kept by a stream."""
         self.t = tables
         self.s = settings or Settings()
+        self.__dict__.update(overrides or {})
 
     # ---------------------------------------------------------------- identity
     @cached_property

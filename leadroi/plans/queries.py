@@ -7,11 +7,15 @@ queries reproduce the original report's rules; ``*_corrected`` ones apply the fi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadroi.operators import audits, graph, identity, matching, report, spend
 from leadroi.plans import jobs
+from leadroi.streaming import jobs as stream_jobs
+from leadroi.streaming.jobs import StreamPaths
 from leadroi.operators.attribution import CONVERSION
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import CORRECTED, Settings
@@ -342,3 +346,33 @@ def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def roi_report_all_months_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.roi_report_all_months_job(spark, folder, _out(spark, folder, "backfill"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_paths(spark: SparkSession, folder: str, name: str) -> StreamPaths:
+    return StreamPaths(f"{_out(spark, folder, 'streams')}/{name}-{uuid.uuid4().hex}")
+
+
+def stream_call_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest call per tenant, caller and client id, kept by a streaming upsert."""
+    df = stream_jobs.call_leads_stream(spark, folder, folder, _stream_paths(spark, folder, "call_leads"))
+    return df.select("er_id", "caller", "client_id", "lead_ts")
+
+
+def stream_form_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest form per tenant, phone, email, method and client id, kept by a streaming upsert."""
+    df = stream_jobs.form_leads_stream(spark, folder, _stream_paths(spark, folder, "form_leads"))
+    return df.select("er_id", "phone", "email", "attribution_method", "client_id", "lead_ts")
+
+
+def stream_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.last_touch_stream(spark, folder, _stream_paths(spark, folder, "last_touch"))
+
+
+def stream_google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.google_daily_cost_stream(spark, folder, folder, _stream_paths(spark, folder, "google"))
+
+
+def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
