@@ -24,3 +24,11 @@ def month_start(value: Column) -> Column:
 def yyyymmdd(text: Column) -> Column:
     """Date from the first eight characters of a ``yyyyMMdd...`` text; NULL if not a date."""
     return F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, exact and zone independent."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1000000
+    return days * 86_400_000_000 + minutes * 60_000_000 + seconds.cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadroi.functions import channels
-from leadroi.functions.timeutil import month_start, to_utc
+from leadroi.functions.timeutil import epoch_micros, month_start, to_utc
 from leadroi.settings import Settings
 
 CONVERSION = ["er_id", "client_id", "attribution_method", "revenue", "lead_ts", "month"]
@@ -31,24 +31,48 @@ def _label_rank(label: Column, rules) -> Column:
     return out.otherwise(F.lit(len(channels.labels(rules))))
 
 
+# Low bits of a packed ordering key that hold the label's rank.
+RANK_SLOTS = 16
+OPEN_ENDED = 1 << 62
+
+
+def _packed_latest(start: Column, label: Column, rules) -> Column:
+    """One long ordering sessions by (NULL start first, latest start, smallest label).
+
+    ``max`` of it picks a group's latest session as a fixed-width hash aggregate,
+    instead of sorting structs.  Starts are microseconds since 1970, far below 2^58.
+    """
+    rank = _label_rank(label, rules)
+    base = F.when(start.isNull(), F.lit(OPEN_ENDED)).otherwise(epoch_micros(start) * RANK_SLOTS)
+    return base + (F.lit(RANK_SLOTS - 1) - rank)
+
+
+def _label_of(packed: Column, rules) -> Column:
+    rank = F.lit(RANK_SLOTS - 1) - F.pmod(packed, F.lit(RANK_SLOTS))
+    names = channels.labels(rules)
+    out = None
+    for i, name in enumerate(names):
+        out = F.when(rank == i, F.lit(name)) if out is None else out.when(rank == i, F.lit(name))
+    return out
+
+
 def last_touch(labelled: DataFrame) -> DataFrame:
     """(client_id, start_time, last_touch): each visitor's latest session ever.
 
     A NULL start time counts as the latest; ties go to the smallest label.  Computed
-    as a max-of-struct aggregate, so the crawler cookie holding a tenth of all
-    sessions is reduced map-side rather than sorted in one task.
+    with hash aggregates (a packed long key and max start time), so the crawler cookie
+    holding a tenth of all sessions is reduced map-side rather than sorted in one task.
     """
-    best = F.max(
-        F.struct(
-            F.col("start_time").isNull().alias("open"),
-            F.col("start_time").alias("t"),
-            (-_label_rank(F.col("last_touch"), channels.LAST_TOUCH)).alias("r"),
-            F.col("start_time"),
-            F.col("last_touch"),
-        )
+    packed = _packed_latest(F.col("start_time"), F.col("last_touch"), channels.LAST_TOUCH)
+    best = labelled.groupBy("client_id").agg(
+        F.max(packed).alias("_k"),
+        F.max("start_time").alias("_latest"),
+        F.max(F.col("start_time").isNull()).alias("_open"),
     )
-    return labelled.groupBy("client_id").agg(best.alias("b")).select(
-        "client_id", F.col("b.start_time").alias("start_time"), F.col("b.last_touch").alias("last_touch")
+    return best.select(
+        "client_id",
+        F.when(~F.col("_open"), F.col("_latest")).alias("start_time"),
+        _label_of(F.col("_k"), channels.LAST_TOUCH).alias("last_touch"),
     )
 
 
@@ -85,48 +109,56 @@ def attributed_conversions_asof(
        a partially aggregated max).  Needy conversions are first reduced to distinct
        (visitor, bucket), so this window holds at most two rows per bucket.
 
-    The lookup is done once per distinct (visitor, lead instant) and joined back.
+    Conversion rows travel through the first window inside one struct column, so the
+    conversions are computed once; the second use of the window's input is a reused
+    shuffle.
     """
     rules = channels.SESSION
-    c = conv.withColumn("_t", to_utc(F.col("lead_ts"), settings.time_zone))
-    keys = c.filter(F.col("client_id").isNotNull()).select("client_id", "_t").distinct()
-    s = labelled.filter(F.col("start_time").isNotNull()).select(
-        "client_id", F.col("start_time").alias("_t"), F.col("session_channel").alias("_label")
+    rank = _label_rank(F.col("session_channel"), rules)
+    sessions = labelled.filter(F.col("start_time").isNotNull()).select(
+        "client_id", F.col("start_time").alias("_t"), F.lit(0).alias("_kind"), (-rank).alias("_r"),
+        F.col("session_channel").alias("_label"), F.lit(None).cast(_row_type(conv)).alias("_row"),
     )
-    rank = _label_rank(F.col("_label"), rules)
-    events = s.select(
-        "client_id", "_t", F.lit(0).alias("_kind"), (-rank).alias("_r"), "_label"
-    ).unionByName(
-        keys.select(
-            "client_id", "_t", F.lit(1).alias("_kind"), F.lit(0).alias("_r"),
-            F.lit(None).cast("string").alias("_label"),
-        )
-    ).withColumn("_b", F.date_trunc(bucket, "_t"))
+    conversions = conv.select(
+        "client_id", to_utc(F.col("lead_ts"), settings.time_zone).alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(0).alias("_r"), F.lit(None).cast("string").alias("_label"), F.struct(*conv.columns).alias("_row"),
+    )
+    events = sessions.unionByName(conversions).withColumn("_b", F.date_trunc(bucket, "_t"))
     w1 = (
         Window.partitionBy("client_id", "_b")
         .orderBy("_t", "_kind", "_r")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    level1 = events.withColumn("_found", F.last("_label", ignorenulls=True).over(w1)).filter(F.col("_kind") == 1)
-    level1 = level1.select("client_id", "_t", "_b", "_found")
-
-    summary = s.withColumn("_b", F.date_trunc(bucket, "_t")).groupBy("client_id", "_b").agg(
-        F.max(F.struct("_t", (-rank).alias("_r"), "_label")).alias("_m")
-    ).select("client_id", "_b", F.col("_m._label").alias("_label"), F.lit(1).alias("_kind"))
-    needy = level1.filter(F.col("_found").isNull()).select("client_id", "_b").distinct()
+    level1 = (
+        events.withColumn("_found", F.last("_label", ignorenulls=True).over(w1))
+        .filter(F.col("_kind") == 1)
+        .select("client_id", "_b", "_found", "_row")
+    )
+    summary = (
+        sessions.withColumn("_b", F.date_trunc(bucket, "_t"))
+        .groupBy("client_id", "_b")
+        .agg(F.max(_packed_latest(F.col("_t"), F.col("_label"), rules)).alias("_m"))
+        .select("client_id", "_b", _label_of(F.col("_m"), rules).alias("_label"), F.lit(1).alias("_kind"))
+    )
+    needy = level1.filter(F.col("_found").isNull() & F.col("client_id").isNotNull()).select("client_id", "_b")
     w2 = (
         Window.partitionBy("client_id")
         .orderBy("_b", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     level2 = (
-        needy.select("client_id", "_b", F.lit(None).cast("string").alias("_label"), F.lit(0).alias("_kind"))
+        needy.distinct()
+        .select("client_id", "_b", F.lit(None).cast("string").alias("_label"), F.lit(0).alias("_kind"))
         .unionByName(summary)
         .withColumn("_earlier", F.last("_label", ignorenulls=True).over(w2))
         .filter(F.col("_kind") == 0)
         .select("client_id", "_b", "_earlier")
     )
-    found = level1.join(level2, ["client_id", "_b"], "left").select(
-        "client_id", "_t", F.coalesce("_found", "_earlier").alias("last_touch")
+    found = level1.join(level2, ["client_id", "_b"], "left")
+    return found.select(
+        *[F.col(f"_row.{c}").alias(c) for c in CONVERSION], F.coalesce("_found", "_earlier").alias("last_touch")
     )
-    return c.join(found, ["client_id", "_t"], "left").select(*CONVERSION, "last_touch")
+
+
+def _row_type(df: DataFrame) -> str:
+    return "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields) + ">"
