@@ -71,6 +71,11 @@ def substring_bridge(ids: DataFrame, lists: DataFrame) -> DataFrame:
     return ids.join(cuts, "external_id").select("er_id", "external_id").distinct()
 
 
+def list_entries(lists: DataFrame, delimiter: str = ",") -> DataFrame:
+    """(er_id, external_id): every trimmed, non-empty entry of each tenant's list."""
+    return lists.select("er_id", F.explode(text.split_list(F.col("id_list"), delimiter)).alias("external_id")).distinct()
+
+
 def membership_bridge(ids: DataFrame, lists: DataFrame, delimiter: str = ",") -> DataFrame:
     """(er_id, external_id) where the id equals one trimmed entry of the tenant's list."""
     entries = lists.select("er_id", F.explode(text.split_list(F.col("id_list"), delimiter)).alias("external_id"))

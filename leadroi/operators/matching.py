@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leadroi.functions import text
 from leadroi.functions.ranking import first_per_group, nulls_last
+from leadroi.operators import identity
 from leadroi.operators.identity import FIRST_INVOICE_STATUSES, REVENUE_SOURCES
 from leadroi.settings import Settings
 
@@ -207,7 +208,7 @@ def contact_revenue(
     invoices: DataFrame,
     settings: Settings,
 ) -> DataFrame:
-    """Lifetime invoiced revenue of each first lead's customer.
+    """Lifetime invoiced revenue of each first lead's customer (``org_bridge`` is used in reference mode).
 
     Reference: invoices of the ContactID in any organisation with status PAID,
     AUTHORISED or '' (a NULL status never counts), multiplied by the number of tenant
@@ -220,7 +221,8 @@ def contact_revenue(
     source_ok = F.col("Source").isin(*REVENUE_SOURCES)
     if settings.corrected:
         ok = source_ok & (status.isNull() | (status == "") | status.isin(*FIRST_INVOICE_STATUSES))
-        own = invoices.filter(ok).join(org_bridge.withColumnRenamed("external_id", "uid"), "uid")
+        orgs = identity.list_entries(identity.tenant_lists(tenants, identity.ORGANISATION), settings.list_delimiter)
+        own = invoices.filter(ok).join(orgs.withColumnRenamed("external_id", "uid"), "uid")
         sums = own.groupBy("er_id", F.col("ContactID").alias("contact_id")).agg(F.sum(amount).alias("revenue"))
         revenue = F.col("revenue")
         out = first_leads.join(sums, ["er_id", "contact_id"], "left")

@@ -21,11 +21,16 @@ BLOCKS = [
     "match_calls_to_contacts", "match_form_emails_to_contacts", "match_form_phones_to_contacts",
     "match_calls_to_sales", "match_form_emails_to_sales", "match_form_phones_to_sales",
     "contact_candidates", "sale_candidates", "first_lead_per_contact", "first_lead_per_sale",
-    "contact_revenue", "google_daily_cost", "facebook_rows", "facebook_daily_cost", "linkedin_daily_cost",
+    "contact_revenue", "contact_revenue_corrected", "match_form_emails_to_contacts_corrected",
+    "google_daily_cost", "google_daily_cost_corrected", "linkedin_daily_cost_corrected",
+    "daily_channel_sessions_corrected", "facebook_rows", "facebook_daily_cost", "linkedin_daily_cost",
     "traffic_rows", "daily_channel_sessions", "monthly_retainer", "organic_active_days",
     "retainer_daily_allocation", "analytics_fallback", "daily_cost_ledger", "monthly_channel_cost",
     "session_channels", "last_touch", "conversions", "attributed_conversions", "attributed_conversions_asof",
-    "channel_roi_report",
+    "channel_roi_report", "roi_report_all_months", "channel_spend_vs_conversions", "channel_cost_per_click",
+    "unattributed_conversions", "lead_lag_distribution", "retainer_reconciliation", "facebook_anomaly_rows",
+    "shared_phone_keys", "feed_overlap_audit", "gads_feed_settle", "fb_feed_settle", "li_feed_settle",
+    "raw_input_validation", "lead_match_rate",
 ]
 
 CONTACT_MATCH = "er_id, lead_id, contact_id, lead_ts, client_id, days_lead_to_sale, attribution_method"
@@ -78,6 +83,25 @@ QUERIES: dict[str, tuple[str, str]] = {
     "attributed_conversions": ("attributed_conversions", "*"),
     "attributed_conversions_asof": ("attributed_conversions_asof", "*"),
     "channel_roi_report": ("channel_roi_report", "*"),
+    "contact_revenue_corrected": ("contact_revenue_corrected", "*"),
+    "match_form_emails_to_contacts_corrected": ("match_form_emails_to_contacts_corrected", CONTACT_MATCH),
+    "google_daily_cost_corrected": ("google_daily_cost_corrected", "*"),
+    "linkedin_daily_cost_corrected": ("linkedin_daily_cost_corrected", "*"),
+    "daily_channel_sessions_corrected": ("daily_channel_sessions_corrected", "*"),
+    "roi_report_all_months": ("roi_report_all_months", "*"),
+    "channel_spend_vs_conversions": ("channel_spend_vs_conversions", "*"),
+    "channel_cost_per_click": ("channel_cost_per_click", "*"),
+    "unattributed_conversions": ("unattributed_conversions", "*"),
+    "lead_lag_distribution": ("lead_lag_distribution", "*"),
+    "retainer_reconciliation": ("retainer_reconciliation", "*"),
+    "facebook_anomaly_rows": ("facebook_anomaly_rows", "*"),
+    "shared_phone_keys": ("shared_phone_keys", "*"),
+    "feed_overlap_audit": ("feed_overlap_audit", "*"),
+    "gads_feed_settle": ("gads_feed_settle", "*"),
+    "fb_feed_settle": ("fb_feed_settle", "*"),
+    "li_feed_settle": ("li_feed_settle", "*"),
+    "raw_input_validation": ("raw_input_validation", "*"),
+    "lead_match_rate": ("lead_match_rate", "*"),
     # Jobs and streams return the same rows as the queries they store or maintain.
     "channel_roi_report_job": ("channel_roi_report", "*"),
     "ledger_conversions_job": ("contact_revenue", "*"),

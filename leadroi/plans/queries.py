@@ -109,7 +109,12 @@ def match_form_emails_to_contacts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def match_form_emails_to_contacts_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return corrected(spark, folder).match_form_emails_to_contacts.select(*CONTACT_MATCH)
+    """Reference customers and membership, with corrected form leads and normalised emails on both sides."""
+    ref = pipeline(spark, folder)
+    fixed = Settings(mode=CORRECTED)
+    forms = identity.form_leads(ref.t.web_forms, fixed)
+    emails = matching.customer_emails(ref.customers, fixed)
+    return matching.match_form_emails_to_contacts(emails, forms).select(*CONTACT_MATCH)
 
 
 def match_form_phones_to_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +154,12 @@ def contact_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contact_revenue_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return corrected(spark, folder).contact_revenue.select(*FIRST_CONTACT, "revenue")
+    """The first leads of the original rules, with revenue counted the corrected way."""
+    ref = pipeline(spark, folder)
+    t = ref.t
+    revenue = matching.contact_revenue(ref.first_lead_per_contact, t.tenants, t.acc_contacts, ref.org_bridge,
+                                       t.acc_invoices, Settings(mode=CORRECTED))
+    return revenue.select(*FIRST_CONTACT, "revenue")
 
 
 # ------------------------------------------------------------------ spend
@@ -240,7 +250,7 @@ def channel_roi_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return corrected(spark, folder).channel_roi_report()
 
 
-def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
+def roi_report_all_months_pure(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).roi_report_all_months
 
 
@@ -376,3 +386,8 @@ def stream_google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
+
+
+def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of the report for every lead month, written partitioned by month."""
+    return roi_report_all_months_job(spark, folder)

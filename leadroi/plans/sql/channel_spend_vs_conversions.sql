@@ -1,0 +1,8 @@
+SELECT coalesce(m.er_id, c.er_id) AS er_id, coalesce(m.internal_channel, c.channel) AS channel,
+  coalesce(m.month, c.month) AS month, m.cost, coalesce(c.n, 0) AS n_conversions,
+  CAST(c.r AS DECIMAL(38, 2)) AS revenue,
+  CASE WHEN coalesce(c.n, 0) > 0 THEN m.cost / c.n END AS cost_per_conversion
+FROM monthly_channel_cost m
+FULL OUTER JOIN (SELECT er_id, last_touch AS channel, month, count(*) AS n, sum(revenue) AS r
+                 FROM attributed_conversions WHERE last_touch IS NOT NULL GROUP BY ALL) c
+  ON m.er_id = c.er_id AND m.internal_channel = c.channel AND m.month = c.month

@@ -1,0 +1,6 @@
+SELECT r.er_id, r.month, r.amount AS retainer, CAST(coalesce(o.days, 0) AS BIGINT) AS organic_days,
+  (SELECT sum(a.cost) FROM retainer_daily_allocation a
+   WHERE a.er_id = r.er_id AND a.internal_channel = 'SEO' AND CAST(date_trunc('month', a.date) AS DATE) = r.month)
+    AS allocated,
+  coalesce(o.days, 0) = 0 AS lost
+FROM monthly_retainer r LEFT JOIN organic_active_days o ON o.er_id = r.er_id AND o.month = r.month

@@ -1,0 +1,7 @@
+SELECT a.month, a.er_id, a.last_touch, a.attribution_method, CAST(sum(a.revenue) AS DECIMAL(38, 2)) AS revenue,
+  count(*) AS n_rows, m.cost, CAST(sum(a.revenue) AS DOUBLE) / nullif(m.cost, 0) AS roi,
+  count(DISTINCT a.er_id) AS distinct_businesses, count(DISTINCT a.client_id) AS distinct_customers
+FROM attributed_conversions a
+LEFT JOIN monthly_channel_cost m
+  ON m.er_id = a.er_id AND m.month = a.month AND m.internal_channel = a.last_touch
+GROUP BY a.month, a.er_id, a.last_touch, a.attribution_method, m.cost

@@ -1,0 +1,3 @@
+SELECT er_id, month, count(*) AS n_conversions, count(*) FILTER (WHERE last_touch IS NULL) AS n_unattributed,
+  CAST(sum(revenue) FILTER (WHERE last_touch IS NULL) AS DECIMAL(38, 2)) AS revenue_unattributed
+FROM attributed_conversions GROUP BY ALL

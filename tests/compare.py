@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import math
 
 import duckdb
 import pandas as pd
@@ -27,7 +28,7 @@ def _norm_value(v):
     if v is pd.NaT:
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, pd.Timestamp):
@@ -37,9 +38,19 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalise(rows: list[tuple]) -> list[tuple]:
     out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -52,7 +63,8 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     na, nb = normalise(a), normalise(b)
-    if na == nb:
+    if len(na) == len(nb) and all(len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y))
+                                  for x, y in zip(na, nb)):
         return ""
     sa, sb = set(na), set(nb)
     only_a = [r for r in na if r not in sb][:limit]
