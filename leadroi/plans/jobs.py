@@ -118,7 +118,7 @@ def merge_settled(current: DataFrame | None, new: DataFrame, keys: list[str]) ->
         stored = current.withColumn("_p", F.when(F.col("feed") == "final", 0).otherwise(2))
         tagged = stored.unionByName(tagged.select(*stored.columns))
     best = tagged.groupBy(*keys).agg(F.min("_p").alias("_p"))
-    return tagged.join(best, [*keys, "_p"]).drop("_p")
+    return tagged.join(best, [*keys, "_p"]).select(*new.columns)
 
 
 def settle_feed_job(spark: SparkSession, new: DataFrame, keys: list[str], settled_path: str) -> DataFrame:
