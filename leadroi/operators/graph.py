@@ -4,13 +4,14 @@ The graph is kept bipartite, node to attribute (a phone key, an email or a brows
 id), instead of listing node pairs: a switchboard number on ten thousand customers is
 ten thousand edges, not fifty million.  Components are found by min-label
 propagation: every attribute takes the smallest label of its nodes, every node the
-smallest label of its attributes, until nothing changes.  Each round is two
+smallest label of its attributes, until nothing changes.  Each hop is two
 partially aggregated group-bys; the labels are checkpointed every round so lineage
 stays short and a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,23 +74,43 @@ def identity_attributes(
     return nodes.filter(F.col("er_id").isNotNull() & F.col("node").isNotNull()).distinct(), edges
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` once.
+
+    Writing a checkpoint recomputes the plan unless it is persisted, so it is kept in
+    memory (spilling to disk) while the checkpoint is written, then released.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(er_id, node, component): component is the smallest node text it is connected to.
 
-    Runs one small action per round to test for convergence; raises if the graph has
+    The edge list is checkpointed once, so rounds do not re-read the raw tables.  Each
+    round makes two hops (node to attribute to node, twice) before its labels are
+    checkpointed and tested for change with one small action.  Raises if the graph has
     not settled after ``max_rounds`` rounds rather than return partial components.
     """
-    labels = nodes.select("er_id", "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        attr = edges.join(labels, ["er_id", "node"]).groupBy("er_id", "kind", "value").agg(
+    edges = checkpointed(edges.select("er_id", "node", "kind", "value"))
+    labels = checkpointed(nodes.select("er_id", "node", F.col("node").alias("label")))
+
+    def hop(current: DataFrame) -> DataFrame:
+        attr = edges.join(current, ["er_id", "node"]).groupBy("er_id", "kind", "value").agg(
             F.min("label").alias("attr_label")
         )
         via = edges.join(attr, ["er_id", "kind", "value"]).groupBy("er_id", "node").agg(
             F.min("attr_label").alias("via")
         )
-        new = labels.join(via, ["er_id", "node"], "left").select(
-            "er_id", "node", "label", F.least("label", F.coalesce("via", "label")).alias("next")
-        ).checkpoint()
+        return current.join(via, ["er_id", "node"], "left").select(
+            "er_id", "node", F.least("label", F.coalesce("via", "label")).alias("label")
+        )
+
+    for _ in range(max_rounds):
+        step = hop(hop(labels))
+        new = checkpointed(step.withColumnRenamed("label", "next").join(labels, ["er_id", "node"]))
         changed = new.filter(F.col("next") != F.col("label")).limit(1).count()
         labels = new.select("er_id", "node", F.col("next").alias("label"))
         if changed == 0:
