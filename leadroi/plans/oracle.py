@@ -31,6 +31,10 @@ BLOCKS = [
     "unattributed_conversions", "lead_lag_distribution", "retainer_reconciliation", "facebook_anomaly_rows",
     "shared_phone_keys", "feed_overlap_audit", "gads_feed_settle", "fb_feed_settle", "li_feed_settle",
     "raw_input_validation", "lead_match_rate",
+    "customers_corrected", "call_leads_corrected_collapsed", "form_leads_corrected_collapsed",
+    "sale_email_keys_corrected", "contact_candidates_corrected", "sale_candidates_corrected",
+    "first_lead_per_contact_corrected", "first_lead_per_sale_corrected", "conversions_corrected",
+    "monthly_channel_cost_corrected", "channel_roi_report_corrected",
 ]
 
 CONTACT_MATCH = "er_id, lead_id, contact_id, lead_ts, client_id, days_lead_to_sale, attribution_method"
@@ -102,6 +106,8 @@ QUERIES: dict[str, tuple[str, str]] = {
     "li_feed_settle": ("li_feed_settle", "*"),
     "raw_input_validation": ("raw_input_validation", "*"),
     "lead_match_rate": ("lead_match_rate", "*"),
+    "channel_roi_report_corrected": ("channel_roi_report_corrected", "*"),
+    "channel_roi_report_corrected_job": ("channel_roi_report_corrected", "*"),
     # Jobs and streams return the same rows as the queries they store or maintain.
     "channel_roi_report_job": ("channel_roi_report", "*"),
     "ledger_conversions_job": ("contact_revenue", "*"),

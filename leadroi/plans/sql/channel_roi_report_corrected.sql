@@ -1,0 +1,13 @@
+SELECT a.er_id, a.last_touch, a.attribution_method, CAST(sum(a.revenue) AS DECIMAL(38, 2)) AS revenue,
+  count(*) AS n_rows, m.cost, CAST(sum(a.revenue) AS DOUBLE) / nullif(m.cost, 0) AS roi,
+  count(DISTINCT a.er_id) AS distinct_businesses, count(DISTINCT a.client_id) AS distinct_customers
+FROM (SELECT c.er_id, c.client_id, c.attribution_method, c.revenue, c.month, s.label AS last_touch
+      FROM (SELECT *, timezone('UTC', timezone('Australia/Melbourne', lead_ts)) AS lead_instant
+            FROM conversions_corrected) c
+      ASOF LEFT JOIN (SELECT client_id, start_time, min(session_channel) AS label
+                      FROM session_channels WHERE start_time IS NOT NULL GROUP BY ALL) s
+        ON s.client_id = c.client_id AND c.lead_instant >= s.start_time) a
+LEFT JOIN monthly_channel_cost_corrected m
+  ON m.er_id = a.er_id AND m.month = a.month AND m.internal_channel = a.last_touch
+WHERE a.month = DATE '2022-06-01'
+GROUP BY a.er_id, a.last_touch, a.attribution_method, m.cost

@@ -1,0 +1,22 @@
+SELECT er_id, internal_channel, CAST(date_trunc('month', date) AS DATE) AS month, sum(cost) AS cost
+FROM (
+  SELECT er_id, date, internal_channel, cost FROM google_daily_cost_corrected
+  UNION ALL SELECT er_id, date, internal_channel, cost FROM facebook_daily_cost
+  UNION ALL SELECT er_id, date, internal_channel, cost FROM linkedin_daily_cost_corrected
+  UNION ALL
+  SELECT DISTINCT d.er_id, d.date, d.internal_channel, CAST(r.amount AS DOUBLE) / nullif(o.days, 0) AS cost
+  FROM daily_channel_sessions_corrected d
+  JOIN tenants t ON t.er_id = d.er_id
+  LEFT JOIN (SELECT e.er_id, CAST(date_trunc('month', i."Date") AS DATE) AS month, sum(i.TotalAmount) AS amount
+             FROM acc_invoices i JOIN tenant_entries e ON e.kind = 'agency_contact' AND e.entry = i.ContactID
+             WHERE i.uid = '5f0c2a9e-0d3b-4c71-9a6e-2b8d41c7e013'
+               AND i.ProductCode IN ('P-SEO01', 'P-SEO02', 'P-SEO03', 'P-NET01', 'P-NET02', 'P-NET02.1')
+               AND i.Status IN ('PAID', 'AUTHORISED')
+             GROUP BY ALL) r
+    ON r.er_id = d.er_id AND r.month = CAST(date_trunc('month', d.date) AS DATE) AND d.internal_channel = 'SEO'
+  LEFT JOIN organic_active_days o
+    ON o.er_id = d.er_id AND o.month = CAST(date_trunc('month', d.date) AS DATE) AND d.internal_channel = 'SEO'
+  WHERE NOT (d.internal_channel IN ('Google Ads', 'Display') AND t.aw_id IS NOT NULL)
+    AND NOT (d.internal_channel = 'Facebook Ads' AND t.fa_ppc_id IS NOT NULL)
+    AND NOT (d.internal_channel = 'LinkedIn' AND t.li_id IS NOT NULL)
+) GROUP BY ALL
