@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadroi.functions import text
+from leadroi.functions import phones, text
 from leadroi.functions.ranking import first_per_group, nulls_last
 from leadroi.operators import identity
 from leadroi.operators.identity import FIRST_INVOICE_STATUSES, REVENUE_SOURCES
@@ -168,34 +168,87 @@ def best_lead_per_key(leads: DataFrame, key: str, for_sales: bool) -> DataFrame:
     return best
 
 
-def first_leads_for_contacts(
-    customers_phones: DataFrame, customers_emails: DataFrame, calls: DataFrame, forms: DataFrame
-) -> DataFrame:
-    """Winner per (er_id, contact_id) without listing every pair."""
-    c = best_lead_per_key(calls.withColumn("attribution_method", F.lit(PHONE)), "caller", False)
-    fe = best_lead_per_key(forms, "email", False)
-    fp = best_lead_per_key(forms, "phone", False)
-    cands = stack(
-        contact_pairs(customers_phones, c, "caller", "phone", None),
-        contact_pairs(customers_emails, fe, "email", "email", None),
-        contact_pairs(customers_phones, fp, "phone", "phone", None),
+def customer_keys(contacts: DataFrame, org_bridge: DataFrame, first_inv: DataFrame, settings: Settings) -> DataFrame:
+    """(er_id, contact_id, kind, key, first_invoice_date): every phone and email key of
+    every invoiced customer of every tenant, from one pass over the customers.
+
+    Phones follow rule A (corrected: rule C); emails are taken as stored and must be
+    non-NULL (corrected: normalised, blanks dropped).
+    """
+    members = contacts.join(org_bridge.withColumnRenamed("external_id", "uid"), "uid")
+    raw = members.select(
+        "er_id", "uid", F.col("ContactID").alias("contact_id"),
+        F.explode(F.array(
+            *[F.struct(F.lit("phone").alias("kind"), F.col(c).alias("raw")) for c in identity.CONTACT_PHONE_COLUMNS],
+            F.struct(F.lit("email").alias("kind"), F.col("EmailAddress").alias("raw")),
+        )).alias("k"),
+    ).select("er_id", "uid", "contact_id", "k.kind", "k.raw")
+    is_phone = F.col("kind") == "phone"
+    raw_ok = F.col("raw").isNotNull()
+    if settings.corrected:
+        phone_ok = raw_ok & (F.col("raw") != "") & phones.has_digit(F.col("raw"))
+        key = F.when(is_phone, phones.rule_c(F.col("raw"))).otherwise(text.normal_email(F.col("raw")))
+    else:
+        phone_ok = raw_ok & (F.col("raw") != "")
+        key = F.when(is_phone, phones.rule_a(F.col("raw"))).otherwise(F.col("raw"))
+    keyed = raw.filter(F.when(is_phone, phone_ok).otherwise(raw_ok)).select(
+        "er_id", "uid", "contact_id", "kind", key.alias("key")
+    ).filter(F.col("key").isNotNull())
+    return keyed.join(first_inv, ["uid", "contact_id"]).select(
+        "er_id", "contact_id", "kind", "key", "first_invoice_date"
+    ).distinct()
+
+
+def sale_keys(sale_phones: DataFrame, sale_emails: DataFrame) -> DataFrame:
+    """Sale rows with (kind, key): phone keys and email keys stacked."""
+    return sale_phones.select(*identity.SALE_COLUMNS, F.lit("phone").alias("kind"), F.col("phone").alias("key")).unionByName(
+        sale_emails.select(*identity.SALE_COLUMNS, F.lit("email").alias("kind"), F.col("email").alias("key"))
     )
-    return first_lead_per_contact(cands)
 
 
-def first_leads_for_sales(
-    sale_phones: DataFrame, sale_emails: DataFrame, calls_collapsed: DataFrame, forms_collapsed: DataFrame
-) -> DataFrame:
+def lead_keys(calls: DataFrame, forms: DataFrame) -> DataFrame:
+    """Calls keyed by caller and forms keyed by phone and by email, stacked.
+
+    Columns: er_id, kind, key, [lead_id], lead_ts, lead_utc, client_id, attribution_method.
+    """
+    common = [c for c in ("lead_id", "lead_ts", "lead_utc", "client_id") if c in calls.columns]
+    c = calls.select("er_id", F.lit("phone").alias("kind"), F.col("caller").alias("key"), *common,
+                     F.lit(PHONE).alias("attribution_method"))
+    f = forms.select("er_id", *common, "attribution_method", F.explode(F.array(
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("key")),
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("key")),
+    )).alias("k")).select("er_id", "k.kind", "k.key", *common, "attribution_method")
+    return c.unionByName(f).filter(F.col("key").isNotNull())
+
+
+def _best_per_key(keys: DataFrame, for_sales: bool) -> DataFrame:
+    order = _lead_order_sale() if for_sales else _lead_order_contact()
+    payload = [c for c in ("lead_id", "lead_ts", "lead_utc", "client_id", "attribution_method") if c in keys.columns]
+    return first_per_group(keys, ["er_id", "kind", "key"], order, payload)
+
+
+def first_leads_for_contacts(cust_keys: DataFrame, calls: DataFrame, forms: DataFrame) -> DataFrame:
+    """Winner per (er_id, contact_id) without listing every pair.
+
+    Leads are reduced to the best per (tenant, kind, key) and joined once to the
+    customers' keys on equality, with the date condition as residual.
+    """
+    best = _best_per_key(lead_keys(calls, forms), for_sales=False)
+    cands = match_leads(best, cust_keys.withColumnRenamed("key", "_ck").withColumnRenamed("kind", "_kind_t"),
+                        "key", "_ck", "first_invoice_date",
+                        ["lead_id", "lead_ts", "lead_utc", "client_id", "attribution_method", "kind"])
+    cands = cands.filter(F.col("kind") == F.col("_kind_t"))
+    return first_lead_per_contact(cands.select(*CONTACT_MATCH, "lead_utc"))
+
+
+def first_leads_for_sales(s_keys: DataFrame, calls_collapsed: DataFrame, forms_collapsed: DataFrame) -> DataFrame:
     """Winner per (er_id, sale_id) without listing every pair."""
-    c = best_lead_per_key(calls_collapsed.withColumn("attribution_method", F.lit(PHONE)), "caller", True)
-    fe = best_lead_per_key(forms_collapsed, "email", True)
-    fp = best_lead_per_key(forms_collapsed, "phone", True)
-    cands = stack(
-        sale_pairs(sale_phones, c, "caller", "phone", None),
-        sale_pairs(sale_emails, fe, "email", "email", None),
-        sale_pairs(sale_phones, fp, "phone", "phone", None),
-    )
-    return first_lead_per_sale(cands)
+    best = _best_per_key(lead_keys(calls_collapsed, forms_collapsed), for_sales=True)
+    cands = match_leads(best, s_keys.withColumnRenamed("key", "_sk").withColumnRenamed("kind", "_kind_t"),
+                        "key", "_sk", "sale_date",
+                        ["lead_ts", "lead_utc", "client_id", "attribution_method", "kind"])
+    cands = cands.filter(F.col("kind") == F.col("_kind_t"))
+    return first_lead_per_sale(cands.select(*SALE_MATCH, "lead_utc"))
 
 
 # --------------------------------------------------------------------------- revenue

@@ -63,7 +63,8 @@ class Pipeline:
 
     @cached_property
     def form_leads_collapsed(self) -> DataFrame:
-        return identity.form_leads(self.t.web_forms, self.s, collapsed=True)
+        """Derived from form_leads, so both share one shuffle of the forms."""
+        return identity.collapse(self.form_leads, self.s)
 
     @cached_property
     def call_leads(self) -> DataFrame:
@@ -71,7 +72,8 @@ class Pipeline:
 
     @cached_property
     def call_leads_collapsed(self) -> DataFrame:
-        return identity.call_leads(self.t.tracked_calls, self.call_bridge, self.s, collapsed=True)
+        """Derived from call_leads, so both share one shuffle of the calls."""
+        return identity.collapse(self.call_leads, self.s)
 
     @cached_property
     def first_invoice(self) -> DataFrame:
@@ -124,15 +126,21 @@ class Pipeline:
         return matching.stack(self.match_calls_to_sales, self.match_form_emails_to_sales,
                               self.match_form_phones_to_sales)
 
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        return matching.customer_keys(self.t.acc_contacts, self.org_bridge, self.first_invoice, self.s)
+
+    @cached_property
+    def sale_keys(self) -> DataFrame:
+        return matching.sale_keys(self.sale_phone_keys, self.sale_email_keys)
+
     @cached_property
     def first_lead_per_contact(self) -> DataFrame:
-        return matching.first_leads_for_contacts(self.customer_phones, self.customer_emails,
-                                                 self.call_leads, self.form_leads)
+        return matching.first_leads_for_contacts(self.customer_keys, self.call_leads, self.form_leads)
 
     @cached_property
     def first_lead_per_sale(self) -> DataFrame:
-        return matching.first_leads_for_sales(self.sale_phone_keys, self.sale_email_keys,
-                                              self.call_leads_collapsed, self.form_leads_collapsed)
+        return matching.first_leads_for_sales(self.sale_keys, self.call_leads_collapsed, self.form_leads_collapsed)
 
     @cached_property
     def contact_revenue(self) -> DataFrame:
