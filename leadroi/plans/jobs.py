@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.operators import audits, report
+from leadroi.operators import attribution, audits, report, spend
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
 from leadroi.sources.tables import read_tables
@@ -57,7 +58,6 @@ def channel_cost_job(spark: SparkSession, folder: str, out_dir: str,
     """Daily cost ledger and monthly channel cost, both stored; returns (ledger, monthly)."""
     p = Pipeline(read_tables(spark, folder), settings or Settings())
     ledger = write_table(p.daily_cost_ledger, f"{out_dir}/daily_cost_ledger")
-    from leadroi.operators import spend
     monthly = write_table(spend.monthly_channel_cost(ledger), f"{out_dir}/monthly_channel_cost")
     return ledger, monthly
 
@@ -65,7 +65,6 @@ def channel_cost_job(spark: SparkSession, folder: str, out_dir: str,
 def _stored_inputs(spark: SparkSession, folder: str, out_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Attributed conversions and monthly cost, each written once and read back."""
     p = Pipeline(read_tables(spark, folder), settings)
-    from leadroi.operators import attribution, spend
     ledger_conv = write_table(p.contact_revenue, f"{out_dir}/ledger_conversions")
     upload_conv = write_table(p.first_lead_per_sale, f"{out_dir}/upload_conversions")
     conv = attribution.conversions(ledger_conv, upload_conv)
@@ -127,7 +126,6 @@ def settle_feed_job(spark: SparkSession, new: DataFrame, keys: list[str], settle
     Each merge writes a new version (``version=N``) beside the previous ones, because
     a table cannot be overwritten while it is being read; readers take the newest.
     """
-    from pyspark.errors import AnalysisException
     try:
         stored = spark.read.parquet(settled_path)
         version = stored.agg(F.max("version")).first()[0]

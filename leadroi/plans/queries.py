@@ -10,9 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadroi.operators import audits, graph, identity, matching, report, spend
+from leadroi.operators import audits, graph, identity, matching, report
 from leadroi.plans import jobs
 from leadroi.streaming import jobs as stream_jobs
 from leadroi.streaming.jobs import StreamPaths
@@ -250,10 +249,6 @@ def channel_roi_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return corrected(spark, folder).channel_roi_report()
 
 
-def roi_report_all_months_pure(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline(spark, folder).roi_report_all_months
-
-
 def channel_spend_vs_conversions(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
     return report.channel_spend_vs_conversions(p.attributed_conversions, p.monthly_channel_cost)
@@ -354,7 +349,8 @@ def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.channel_cost_job(spark, folder, _out(spark, folder, "cost"))[1]
 
 
-def roi_report_all_months_job(spark: SparkSession, folder: str) -> DataFrame:
+def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of the report for every lead month, written partitioned by month."""
     return jobs.roi_report_all_months_job(spark, folder, _out(spark, folder, "backfill"))
 
 
@@ -386,8 +382,3 @@ def stream_google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
-
-
-def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill of the report for every lead month, written partitioned by month."""
-    return roi_report_all_months_job(spark, folder)

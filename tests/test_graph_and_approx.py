@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from builders import tables, ts
+from builders import tables
 from leadroi.operators import audits, graph, report
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import CORRECTED, Settings
