@@ -127,7 +127,7 @@ def accepted(tables, name: str) -> DataFrame:
     return df.filter(reason.isNull())
 
 
-def lead_match_rate(
+def lead_outcomes(
     call_leads: DataFrame,
     form_leads: DataFrame,
     customer_phones: DataFrame,
@@ -135,12 +135,13 @@ def lead_match_rate(
     sale_phones: DataFrame,
     sale_emails: DataFrame,
 ) -> DataFrame:
-    """Leads per tenant, month and method; how many convert, and how many came too late.
+    """Every lead with whether it converts and whether it came too late.
 
-    For every (tenant, key) the latest conversion day is computed once (an aggregate,
-    so shared keys do not multiply rows).  A lead is matched when some key of it
-    reaches a conversion on or after its day, and too late when its keys reach only
-    earlier conversions.
+    Columns: er_id, lead_id, attribution_method, lead_ts, client_id, matched (0/1),
+    reached_before (0/1).  For every (tenant, key) the latest conversion day is
+    computed once (an aggregate, so shared keys do not multiply rows).  A lead is
+    matched when some key of it reaches a conversion on or after its day, and too late
+    when its keys reach only earlier conversions.
     """
     def latest(df: DataFrame, kind: str, key: str, day: str) -> DataFrame:
         return df.select("er_id", F.lit(kind).alias("kind"), F.col(key).alias("key"), F.col(day).alias("day"))
@@ -153,25 +154,29 @@ def lead_match_rate(
         .groupBy("er_id", "kind", "key").agg(F.max("day").alias("latest_day"))
     )
     calls = call_leads.select(
-        "er_id", "lead_id", F.lit("Phone").alias("attribution_method"), "lead_ts",
+        "er_id", "lead_id", F.lit("Phone").alias("attribution_method"), "lead_ts", "client_id",
         F.lit("phone").alias("kind"), F.col("caller").alias("key"),
     )
     forms = form_leads.select(
-        "er_id", "lead_id", "attribution_method", "lead_ts",
+        "er_id", "lead_id", "attribution_method", "lead_ts", "client_id",
         F.explode(F.array(
             F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("key")),
             F.struct(F.lit("email").alias("kind"), F.col("email").alias("key")),
         )).alias("k"),
-    ).select("er_id", "lead_id", "attribution_method", "lead_ts", "k.kind", "k.key")
-    leads = calls.unionByName(forms)
-    reached = leads.join(targets, ["er_id", "kind", "key"], "left")
+    ).select("er_id", "lead_id", "attribution_method", "lead_ts", "client_id", "k.kind", "k.key")
+    reached = calls.unionByName(forms).join(targets, ["er_id", "kind", "key"], "left")
     day = F.to_date("lead_ts")
-    per_lead = reached.groupBy("er_id", "lead_id", "attribution_method").agg(
+    return reached.groupBy("er_id", "lead_id", "attribution_method").agg(
         F.min("lead_ts").alias("lead_ts"),
+        F.min("client_id").alias("client_id"),
         F.max(F.when(F.col("latest_day") >= day, 1).otherwise(0)).alias("matched"),
         F.max(F.when(F.col("latest_day") < day, 1).otherwise(0)).alias("reached_before"),
     )
-    return per_lead.groupBy("er_id", month_start(F.col("lead_ts")).alias("month"), "attribution_method").agg(
+
+
+def lead_match_rate(outcomes: DataFrame) -> DataFrame:
+    """Leads per tenant, month and method; how many convert, and how many came too late."""
+    return outcomes.groupBy("er_id", month_start(F.col("lead_ts")).alias("month"), "attribution_method").agg(
         F.count(F.lit(1)).alias("n_leads"),
         F.sum("matched").cast("bigint").alias("n_matched"),
         F.sum(F.when((F.col("matched") == 0) & (F.col("reached_before") == 1), 1).otherwise(0))
@@ -179,6 +184,20 @@ def lead_match_rate(
     )
 
 
+def lead_funnel_by_channel(outcomes: DataFrame, touch: DataFrame) -> DataFrame:
+    """Leads and converting leads per tenant, lead month, the visitor's last-touch
+    channel (NULL when the visitor is unknown) and method, with the conversion rate.
+
+    It shows which channels bring leads that convert, including leads that never do,
+    which the return report cannot show because it starts from conversions.
+    """
+    labelled = outcomes.join(touch.select("client_id", "last_touch"), "client_id", "left")
+    grouped = labelled.groupBy(
+        "er_id", month_start(F.col("lead_ts")).alias("month"), "last_touch", "attribution_method"
+    ).agg(F.count(F.lit(1)).alias("n_leads"), F.sum("matched").cast("bigint").alias("n_converted"))
+    return grouped.withColumn("conversion_rate", F.col("n_converted") / F.col("n_leads"))
+
+
 def distinct_visitors_approx(labelled: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct visitors and exact sessions per UTC month and session channel."""
     rows = labelled.filter(F.col("start_time").isNotNull())

@@ -34,7 +34,7 @@ BLOCKS = [
     "customers_corrected", "call_leads_corrected_collapsed", "form_leads_corrected_collapsed",
     "sale_email_keys_corrected", "contact_candidates_corrected", "sale_candidates_corrected",
     "first_lead_per_contact_corrected", "first_lead_per_sale_corrected", "conversions_corrected",
-    "monthly_channel_cost_corrected", "channel_roi_report_corrected",
+    "monthly_channel_cost_corrected", "channel_roi_report_corrected", "lead_funnel_by_channel",
 ]
 
 CONTACT_MATCH = "er_id, lead_id, contact_id, lead_ts, client_id, days_lead_to_sale, attribution_method"
@@ -108,6 +108,7 @@ QUERIES: dict[str, tuple[str, str]] = {
     "lead_match_rate": ("lead_match_rate", "*"),
     "channel_roi_report_corrected": ("channel_roi_report_corrected", "*"),
     "channel_roi_report_corrected_job": ("channel_roi_report_corrected", "*"),
+    "lead_funnel_by_channel": ("lead_funnel_by_channel", "*"),
     # Jobs and streams return the same rows as the queries they store or maintain.
     "channel_roi_report_job": ("channel_roi_report", "*"),
     "ledger_conversions_job": ("contact_revenue", "*"),

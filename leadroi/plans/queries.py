@@ -302,10 +302,19 @@ def raw_input_validation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.raw_input_validation(read_tables(spark, folder))
 
 
+def _lead_outcomes(p: Pipeline) -> DataFrame:
+    return audits.lead_outcomes(p.call_leads, p.form_leads, p.customer_phones, p.customer_emails,
+                                p.sale_phone_keys, p.sale_email_keys)
+
+
 def lead_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.lead_match_rate(_lead_outcomes(pipeline(spark, folder)))
+
+
+def lead_funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads and converting leads per tenant, month, last-touch channel and method."""
     p = pipeline(spark, folder)
-    return audits.lead_match_rate(p.call_leads, p.form_leads, p.customer_phones, p.customer_emails,
-                                  p.sale_phone_keys, p.sale_email_keys)
+    return audits.lead_funnel_by_channel(_lead_outcomes(p), p.last_touch)
 
 
 def distinct_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:

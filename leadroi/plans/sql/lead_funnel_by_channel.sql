@@ -1,0 +1,20 @@
+SELECT l.er_id, CAST(date_trunc('month', l.lead_ts) AS DATE) AS month, t.last_touch, l.attribution_method,
+  count(*) AS n_leads,
+  count(*) FILTER (WHERE l.matched) AS n_converted,
+  CAST(count(*) FILTER (WHERE l.matched) AS DOUBLE) / count(*) AS conversion_rate
+FROM (
+  SELECT er_id, lead_id, attribution_method, min(lead_ts) AS lead_ts, min(client_id) AS client_id,
+    bool_or(EXISTS (SELECT 1 FROM contact_candidates c WHERE c.er_id = x.er_id AND c.lead_id = x.lead_id
+                      AND c.attribution_method = x.attribution_method)
+         OR EXISTS (SELECT 1 FROM sale_phone_keys s WHERE s.er_id = x.er_id AND s.phone = x.phone
+                      AND s.sale_date >= CAST(x.lead_ts AS DATE))
+         OR EXISTS (SELECT 1 FROM sale_email_keys s WHERE s.er_id = x.er_id AND s.email = x.email
+                      AND s.sale_date >= CAST(x.lead_ts AS DATE))) AS matched
+  FROM (SELECT er_id, lead_id, 'Phone' AS attribution_method, lead_ts, client_id, caller AS phone, NULL AS email
+        FROM call_leads
+        UNION ALL
+        SELECT er_id, lead_id, attribution_method, lead_ts, client_id, phone, email FROM form_leads) x
+  GROUP BY er_id, lead_id, attribution_method
+) l
+LEFT JOIN last_touch t ON t.client_id = l.client_id
+GROUP BY ALL
