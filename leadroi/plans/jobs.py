@@ -62,9 +62,14 @@ def channel_cost_job(spark: SparkSession, folder: str, out_dir: str,
     return ledger, monthly
 
 
-def _stored_inputs(spark: SparkSession, folder: str, out_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Attributed conversions and monthly cost, each written once and read back."""
+def _stored_inputs(spark: SparkSession, folder: str, out_dir: str, settings: Settings,
+                   month: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """Attributed conversions and monthly cost, each written once and read back.
+
+    With ``month`` the cost ledger is built from that month's cost inputs only.
+    """
     p = Pipeline(read_tables(spark, folder), settings)
+    cost_side = Pipeline(p.cost_inputs_for_month(month), settings) if month else p
     ledger_conv = write_table(p.contact_revenue, f"{out_dir}/ledger_conversions")
     upload_conv = write_table(p.first_lead_per_sale, f"{out_dir}/upload_conversions")
     conv = attribution.conversions(ledger_conv, upload_conv)
@@ -73,7 +78,7 @@ def _stored_inputs(spark: SparkSession, folder: str, out_dir: str, settings: Set
     else:
         attributed = attribution.attributed_conversions(conv, p.last_touch)
     attributed = write_table(attributed, f"{out_dir}/attributed_conversions")
-    ledger = write_table(p.daily_cost_ledger, f"{out_dir}/daily_cost_ledger")
+    ledger = write_table(cost_side.daily_cost_ledger, f"{out_dir}/daily_cost_ledger")
     monthly = write_table(spend.monthly_channel_cost(ledger), f"{out_dir}/monthly_channel_cost")
     return attributed, monthly
 
@@ -86,7 +91,7 @@ def channel_roi_report_job(spark: SparkSession, folder: str, out_dir: str,
     """
     settings = settings or Settings()
     month = month or settings.month
-    attributed, monthly = _stored_inputs(spark, folder, out_dir, settings)
+    attributed, monthly = _stored_inputs(spark, folder, out_dir, settings, month)
     rows = report.channel_roi_report(attributed, monthly, month).withColumn("month", F.lit(month).cast("date"))
     path = f"{out_dir}/channel_roi_report"
     write_table(rows, path, ["month"])

@@ -7,9 +7,11 @@ reuses identical sub-plans (shared scans and exchanges) within one query.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadroi.operators import attribution, identity, matching, report, spend
 from leadroi.settings import Settings
@@ -215,9 +217,34 @@ class Pipeline:
         return attribution.attributed_conversions_asof(self.conversions, self.session_channels, self.s)
 
     # ---------------------------------------------------------------- report
+    def cost_inputs_for_month(self, month: dt.date) -> Tables:
+        """The raw tables with every cost input cut to one month.
+
+        A month's channel cost depends only on that month's feed, traffic and retainer
+        rows, so these range filters give the same monthly cost while letting the
+        Parquet scans skip other months (the filters are on stored columns).
+        """
+        start = dt.date(month.year, month.month, 1)
+        end = dt.date(start.year + start.month // 12, start.month % 12 + 1, 1)
+        lo, hi = F.lit(start), F.lit(end)
+        return self.t.replace(
+            gads_daily=self.t.gads_daily.filter((F.col("segmentsDate") >= lo) & (F.col("segmentsDate") < hi)),
+            fb_daily=self.t.fb_daily.filter((F.col("date_start") >= lo) & (F.col("date_start") < hi)),
+            li_daily=self.t.li_daily.filter((F.col("start_year") == start.year)
+                                            & (F.col("start_month") == start.month)),
+            ga_traffic=self.t.ga_traffic.filter(
+                (F.col("dateHourMinute") >= start.strftime("%Y%m")) & (F.col("dateHourMinute") < end.strftime("%Y%m"))
+            ),
+            acc_invoices=self.t.acc_invoices.filter((F.col("Date") >= lo) & (F.col("Date") < hi)),
+        )
+
+    def monthly_channel_cost_for(self, month: dt.date) -> DataFrame:
+        """Monthly channel cost of one month, reading only that month's cost inputs."""
+        return Pipeline(self.cost_inputs_for_month(month), self.s).monthly_channel_cost
+
     def channel_roi_report(self, month=None) -> DataFrame:
-        return report.channel_roi_report(self.attributed_conversions, self.monthly_channel_cost,
-                                         month or self.s.month)
+        month = month or self.s.month
+        return report.channel_roi_report(self.attributed_conversions, self.monthly_channel_cost_for(month), month)
 
     @cached_property
     def roi_report_all_months(self) -> DataFrame:

@@ -21,3 +21,12 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     p = Pipeline(read_tables(spark, f"{data_dir}/sf0.001"), Settings())
     plan = _plan(p.google_daily_cost)
     assert "ReadSchema: struct<customerId:string,segmentsDate:date,campaignAdvertisingChannelType" in plan
+
+
+def test_report_reads_one_month_of_cost_inputs(spark, data_dir):
+    p = Pipeline(read_tables(spark, f"{data_dir}/sf0.001"), Settings())
+    plan = _plan(p.channel_roi_report())
+    assert "GreaterThanOrEqual(segmentsDate,2022-06-01)" in plan
+    assert "GreaterThanOrEqual(date_start,2022-06-01)" in plan
+    assert "EqualTo(start_month,6)" in plan
+    assert "GreaterThanOrEqual(dateHourMinute,202206)" in plan
