@@ -77,9 +77,16 @@ def identity_attributes(
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint that computes ``df`` once.
 
+    Checkpoints go to the shared folder the session names in ``spark.checkpoint.dir``.
     Writing a checkpoint recomputes the plan unless it is persisted, so it is kept in
     memory (spilling to disk) while the checkpoint is written, then released.
     """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(folder)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     saved = df.checkpoint(eager=True)
     df.unpersist()
