@@ -21,19 +21,29 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.format(fmt).load(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 
-    Every Parquet file in ``folder`` whose name starts with the table name is a batch of
-    rows; new files dropped into the folder later are picked up by the running query.
+    When the table is a folder (``<folder>/<name>`` or ``<folder>/<name>.parquet``),
+    every Parquet file in it is a batch of rows.  Otherwise every Parquet file directly
+    in ``folder`` whose name starts with the table name is.  Files added later are
+    picked up by the running query.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    base = folder.rstrip("/")
+    for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
+        if _is_dir(spark, candidate):
+            return reader.option("pathGlobFilter", "*.parquet").parquet(candidate)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
 @dataclass
