@@ -1,8 +1,9 @@
 """Streaming tables equal the batch results, across restarts, late rows and duplicates."""
 
 import os
+from decimal import Decimal
 
-from builders import tables, ts, write_tables
+from builders import d, tables, ts, write_tables
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
 from leadroi.streaming import jobs
@@ -62,3 +63,46 @@ def test_last_touch_stream_keeps_latest_session(spark, scratch):
     _drop(spark, source, "web_sessions", s2, 2)
     (row,) = jobs.last_touch_stream(spark, source, paths).collect()
     assert (row.last_touch, row.start_time) == ("Direct", ts("2022-06-20 00:00"))
+
+
+def _gads(cid, day, clicks, micros, feed="final"):
+    return dict(customerId="1001", segmentsDate=d(day), campaignAdvertisingChannelType="SEARCH", campaignName="Brand",
+                campaignId=cid, metricsClicks=clicks, metricsCostMicros=micros, feed=feed)
+
+
+def test_search_cost_counts_each_row_once_across_restarts(spark, scratch):
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    write_tables(spark, f"{scratch}/dims", tables(spark, tenants=[dict(er_id="T1", aw_id="1001")]))
+    paths = StreamPaths(f"{scratch}/state")
+    first = [_gads(1, "2022-06-01", 10, 1_500_000), _gads(1, "2022-06-02", 5, 750_000)]
+    _drop(spark, source, "gads_daily", first, 1)
+    jobs.google_daily_cost_stream(spark, source, f"{scratch}/dims", paths)
+    # The recent feed restates an old day after a stop; it adds to that day.
+    late = [_gads(1, "2022-06-01", 2, 750_000, feed="window")]
+    _drop(spark, source, "gads_daily", late, 2)
+    jobs.google_daily_cost_stream(spark, source, f"{scratch}/dims", paths)
+    got = jobs.google_daily_cost_stream(spark, source, f"{scratch}/dims", paths)
+    rows = {r.date.isoformat(): (r.sessions_clicks, r.cost) for r in got.collect()}
+    assert rows == {"2022-06-01": (12, 3.0), "2022-06-02": (5, 1.0)}
+
+
+def test_conversions_stream_revises_winner_and_revenue(spark, scratch):
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    tenant = dict(er_id="T1", xe_id="org-1", wj_id="45")
+    write_tables(spark, f"{scratch}/dims", tables(spark, tenants=[tenant]))
+    paths = StreamPaths(f"{scratch}/state")
+    contact = [dict(uid="org-1", ContactID="C1", phone_number_mobile="61411222333")]
+    invoice = [dict(InvoiceID="I1", uid="org-1", ContactID="C1", Date=d("2022-07-01"), Source="Invoices",
+                    Status="PAID", TotalAmount=Decimal("100"))]
+    call = [_call("L2", "61411222333", "2022-06-20 00:00", client="2.2")]
+    for name, rows in (("acc_contacts", contact), ("acc_invoices", invoice), ("tracked_calls", call)):
+        _drop(spark, source, name, rows, 1)
+    (row,) = jobs.conversions_stream(spark, source, f"{scratch}/dims", paths).collect()
+    assert (row.client_id, row.revenue) == ("2.2", Decimal("100.00"))
+    # An earlier call arrives late and a second invoice is booked: both change the row.
+    _drop(spark, source, "tracked_calls", [_call("L1", "61411222333", "2022-06-01 00:00", client="1.1")], 2)
+    _drop(spark, source, "acc_invoices", [dict(invoice[0], InvoiceID="I2", TotalAmount=Decimal("50"))], 2)
+    (row,) = jobs.conversions_stream(spark, source, f"{scratch}/dims", paths).collect()
+    assert (row.client_id, row.revenue) == ("1.1", Decimal("150.00"))
