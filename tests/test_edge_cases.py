@@ -1,4 +1,7 @@
-"""One small case per surprising rule of the report."""
+"""One small case per surprising rule of the report.
+
+All tenants, customers, phone numbers, emails and events here are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal

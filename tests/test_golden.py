@@ -4,6 +4,8 @@ Call L1 falls on 1 June in Melbourne and beats form F1 for customer C1, whose re
 is 1000 - 100.  Google cost is 150000000 micros / 750000.  C2 matches form F2 by
 email; its two customer rows double its 500 in reference mode.  The 300 retainer is
 spread over the two organic days of June.
+
+All rows are made up for the test.
 """
 
 import datetime as dt

@@ -40,3 +40,18 @@ def test_quarantine_counts_match_validation(spark, data_dir, scratch):
     stored = spark.read.parquet(f"{scratch}/quarantine")
     by_table = {r.table_name: r["count"] for r in stored.groupBy("table_name").count().collect()}
     assert {k: v for k, v in counts.items() if v} == by_table
+
+
+def test_settled_row_arriving_later_replaces_recent_row(spark, scratch):
+    from builders import d, table
+    # Made-up campaign-day rows: first only the recent feed has the day, then the settled feed.
+    def row(feed, clicks):
+        return dict(customerId="1", segmentsDate=d("2022-06-01"), campaignAdvertisingChannelType="SEARCH",
+                    campaignName="C", campaignId=7, metricsClicks=clicks, metricsCostMicros=0, feed=feed)
+    keys = audits.GADS_KEY
+    first = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("window", 3)]), keys, f"{scratch}/g")
+    assert [(r.feed, r.metricsClicks) for r in first.collect()] == [("window", 3)]
+    second = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("final", 4)]), keys, f"{scratch}/g")
+    assert [(r.feed, r.metricsClicks) for r in second.collect()] == [("final", 4)]
+    third = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("window", 9)]), keys, f"{scratch}/g")
+    assert [(r.feed, r.metricsClicks) for r in third.collect()] == [("final", 4)]

@@ -1,4 +1,7 @@
-"""Phone key rules on the formats customers, sales and forms are typed in."""
+"""Phone key rules on the formats customers, sales and forms are typed in.
+
+All tenants, customers, phone numbers, emails and events here are made up for the test.
+"""
 
 import pytest
 from pyspark.sql import functions as F

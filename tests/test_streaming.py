@@ -1,4 +1,7 @@
-"""Streaming tables equal the batch results, across restarts, late rows and duplicates."""
+"""Streaming tables equal the batch results, across restarts, late rows and duplicates.
+
+All tenants, customers, phone numbers, emails and events here are made up for the test.
+"""
 
 import os
 from decimal import Decimal
