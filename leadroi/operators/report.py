@@ -107,3 +107,17 @@ def lead_lag_quantiles_approx(population: DataFrame, accuracy: int = 10000) -> D
         "er_id", "attribution_method", "n",
         F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
     )
+
+
+def campaign_monthly_cost(ledger: DataFrame) -> DataFrame:
+    """Monthly clicks, cost and cost per click per tenant, channel and campaign.
+
+    The campaign view of the ledger, for checking which campaigns carry a channel's
+    cost; analytics rows name the channel as their campaign.
+    """
+    g = ledger.groupBy(
+        "er_id", "internal_channel", "campaign", "campaign_id", F.trunc("date", "month").alias("month")
+    ).agg(F.sum("sessions_clicks").alias("clicks"), F.sum("cost").alias("cost"))
+    cpc = F.when(F.col("clicks") != 0, F.col("cost") / F.col("clicks"))
+    return g.select("er_id", "internal_channel", "campaign", "campaign_id", "month", "clicks", "cost",
+                    cpc.alias("cost_per_click"))

@@ -35,6 +35,7 @@ BLOCKS = [
     "sale_email_keys_corrected", "contact_candidates_corrected", "sale_candidates_corrected",
     "first_lead_per_contact_corrected", "first_lead_per_sale_corrected", "conversions_corrected",
     "monthly_channel_cost_corrected", "channel_roi_report_corrected", "lead_funnel_by_channel",
+    "campaign_monthly_cost",
 ]
 
 CONTACT_MATCH = "er_id, lead_id, contact_id, lead_ts, client_id, days_lead_to_sale, attribution_method"
@@ -109,6 +110,7 @@ QUERIES: dict[str, tuple[str, str]] = {
     "channel_roi_report_corrected": ("channel_roi_report_corrected", "*"),
     "channel_roi_report_corrected_job": ("channel_roi_report_corrected", "*"),
     "lead_funnel_by_channel": ("lead_funnel_by_channel", "*"),
+    "campaign_monthly_cost": ("campaign_monthly_cost", "*"),
     # Jobs and streams return the same rows as the queries they store or maintain.
     "channel_roi_report_job": ("channel_roi_report", "*"),
     "ledger_conversions_job": ("contact_revenue", "*"),

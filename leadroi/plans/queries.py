@@ -391,3 +391,8 @@ def stream_google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
+
+
+def campaign_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly clicks, cost and cost per click per tenant, channel and campaign."""
+    return report.campaign_monthly_cost(pipeline(spark, folder).daily_cost_ledger)

@@ -1,0 +1,4 @@
+SELECT er_id, internal_channel, campaign, campaign_id, CAST(date_trunc('month', date) AS DATE) AS month,
+  CAST(sum(sessions_clicks) AS BIGINT) AS clicks, sum(cost) AS cost,
+  sum(cost) / nullif(sum(sessions_clicks), 0) AS cost_per_click
+FROM daily_cost_ledger GROUP BY ALL
