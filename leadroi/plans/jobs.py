@@ -105,7 +105,8 @@ def roi_report_all_months_job(spark: SparkSession, folder: str, out_dir: str,
     attributed, monthly = _stored_inputs(spark, folder, out_dir, settings or Settings())
     path = f"{out_dir}/roi_report_all_months"
     write_table(report.roi_report_all_months(attributed, monthly), path, ["month"])
-    stored = spark.read.parquet(path)
+    months = attributed.select("month").distinct()
+    stored = spark.read.parquet(path).join(months, "month", "left_semi")
     return stored.select("month", *report.REPORT)
 
 

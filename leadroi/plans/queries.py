@@ -281,16 +281,25 @@ def feed_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.feed_overlap_audit(t.gads_daily, t.li_daily)
 
 
+def _settled(spark: SparkSession, folder: str, name: str, keys: list[str]) -> DataFrame:
+    """Merge a feed table into a settled table of this run and return the settled rows."""
+    path = f"{_out(spark, folder, 'settled')}/{name}-{uuid.uuid4().hex}"
+    return jobs.settle_feed_job(spark, getattr(read_tables(spark, folder), name), keys, path)
+
+
 def gads_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.gads_feed_settle(read_tables(spark, folder).gads_daily)
+    """Search-ads feed merged into a settled table: one row per campaign-day, settled first."""
+    return _settled(spark, folder, "gads_daily", audits.GADS_KEY)
 
 
 def fb_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.fb_feed_settle(read_tables(spark, folder).fb_daily)
+    """Social-ads feed merged into a settled table: settled rows of a campaign-day win."""
+    return _settled(spark, folder, "fb_daily", audits.FB_KEY)
 
 
 def li_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.li_feed_settle(read_tables(spark, folder).li_daily)
+    """Professional-network feed merged into a settled table: one row per campaign-day."""
+    return _settled(spark, folder, "li_daily", audits.LI_KEY)
 
 
 def retainer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +308,8 @@ def retainer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_input_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.raw_input_validation(read_tables(spark, folder))
+    """Rows and rejected rows per checked table; rejected rows are written to a quarantine table."""
+    return jobs.quarantine_job(spark, folder, _out(spark, folder, f"validation-{uuid.uuid4().hex}"))
 
 
 def _lead_outcomes(p: Pipeline) -> DataFrame:
