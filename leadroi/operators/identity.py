@@ -45,18 +45,16 @@ def all_substrings(lists: DataFrame) -> DataFrame:
     return pos.select("er_id", F.substring("id_list", F.col("pos"), F.col("len")).alias("external_id")).distinct()
 
 
-def substring_bridge(ids: DataFrame, lists: DataFrame) -> DataFrame:
-    """(er_id, external_id) for every list text that contains the id as a substring.
+def substring_cuts(ids: DataFrame, lists: DataFrame) -> DataFrame:
+    """(er_id, external_id): the substrings of each list text whose lengths occur among the ids.
 
-    The substring test is turned into an equi-join: each list is cut into its
-    substrings of exactly the lengths that occur among the ids (an equi-join on the
-    length picks those), and the ids join the substrings on equality.  No nested loop
-    or cartesian product is planned, and the work grows with the total list length
-    times the number of distinct id lengths, not with ids times tenants.
+    Facts joined to these on equality reach every tenant whose list contains them,
+    so the substring test becomes an equi-join: no nested loop or cartesian product,
+    and the work grows with the total list length times the number of distinct id
+    lengths, not with ids times tenants.  The ids are read once, for their lengths.
     """
-    ids = ids.select(F.col("external_id")).filter(F.col("external_id").isNotNull()).distinct()
-    lengths = ids.select(F.length("external_id").alias("len")).distinct()
-    cuts = (
+    lengths = ids.select(F.length("external_id").alias("len")).filter(F.col("len").isNotNull()).distinct()
+    return (
         lists.select("er_id", "id_list", F.explode(F.sequence(F.lit(0), F.length("id_list"))).alias("len"))
         .join(lengths, "len")
         .select(
@@ -68,7 +66,12 @@ def substring_bridge(ids: DataFrame, lists: DataFrame) -> DataFrame:
         .select("er_id", F.substring(F.col("id_list"), F.col("pos"), F.col("len")).alias("external_id"))
         .distinct()
     )
-    return ids.join(cuts, "external_id").select("er_id", "external_id").distinct()
+
+
+def substring_bridge(ids: DataFrame, lists: DataFrame) -> DataFrame:
+    """(er_id, external_id) for every seen id and every list text that contains it."""
+    ids = ids.select(F.col("external_id")).filter(F.col("external_id").isNotNull()).distinct()
+    return ids.join(substring_cuts(ids, lists), "external_id").select("er_id", "external_id").distinct()
 
 
 def list_entries(lists: DataFrame, delimiter: str = ",") -> DataFrame:
@@ -83,12 +86,22 @@ def membership_bridge(ids: DataFrame, lists: DataFrame, delimiter: str = ",") ->
     return ids.join(entries, "external_id").select("er_id", "external_id").distinct()
 
 
-def bridge(ids: DataFrame, tenants: DataFrame, kind: str, settings: Settings) -> DataFrame:
-    """Tenant lookup for one kind of external id, by substring or, corrected, by membership."""
+def bridge(ids: DataFrame, tenants: DataFrame, kind: str, settings: Settings, seen_only: bool = True) -> DataFrame:
+    """Tenant lookup for one kind of external id, by substring or, corrected, by membership.
+
+    With ``seen_only`` the rows are limited to ids that occur in ``ids``.  Without it
+    the lookup may hold extra (er_id, external_id) rows that no fact carries, which an
+    equi-join from the facts never meets; it then reads the facts only for the id
+    lengths (substring mode) or not at all (membership mode).
+    """
     lists = tenant_lists(tenants, kind)
     if settings.corrected:
-        return membership_bridge(ids, lists, settings.list_delimiter)
-    return substring_bridge(ids, lists)
+        if seen_only:
+            return membership_bridge(ids, lists, settings.list_delimiter)
+        return list_entries(lists, settings.list_delimiter)
+    if seen_only:
+        return substring_bridge(ids, lists)
+    return substring_cuts(ids.filter(F.col("external_id").isNotNull()), lists)
 
 
 def organisation_ids(contacts: DataFrame) -> DataFrame:

@@ -30,17 +30,17 @@ class Pipeline:
     @cached_property
     def org_bridge(self) -> DataFrame:
         return identity.bridge(identity.organisation_ids(self.t.acc_contacts), self.t.tenants,
-                               identity.ORGANISATION, self.s)
+                               identity.ORGANISATION, self.s, seen_only=False)
 
     @cached_property
     def call_bridge(self) -> DataFrame:
         return identity.bridge(identity.call_account_ids(self.t.tracked_calls), self.t.tenants,
-                               identity.CALL_ACCOUNT, self.s)
+                               identity.CALL_ACCOUNT, self.s, seen_only=False)
 
     @cached_property
     def agency_bridge(self) -> DataFrame:
         return identity.bridge(identity.agency_contact_ids(self.t.acc_invoices, self.s), self.t.tenants,
-                               identity.AGENCY_CONTACT, self.s)
+                               identity.AGENCY_CONTACT, self.s, seen_only=False)
 
     @cached_property
     def tenant_bridge(self) -> DataFrame:
