@@ -137,7 +137,7 @@ def tenant_bridge(
 def contact_phone_keys(contacts: DataFrame, settings: Settings) -> DataFrame:
     """(uid, contact_id, phone): distinct phone keys of accounting customers.
 
-    Reference rule A normalises only all-digit values; corrected mode applies rule C
+    The original rule A normalises only all-digit values; corrected mode applies rule C
     and drops values without a digit.
     """
     long = melt(contacts, ["uid", "ContactID"], CONTACT_PHONE_COLUMNS).filter(F.col("raw") != "")
@@ -176,7 +176,7 @@ def sale_phone_keys(sales: DataFrame, settings: Settings) -> DataFrame:
 def sale_email_keys(sales: DataFrame, settings: Settings) -> DataFrame:
     """One row per sale row and non-blank email column.
 
-    The reference keeps the value as typed; corrected mode lower-cases and trims it,
+    The original rules keep the value as typed; corrected mode lower-cases and trims it,
     and drops values that are blank afterwards.
     """
     ids = ["uid", "er_id", "client_name", "sale_date", "revenue"]
@@ -193,7 +193,7 @@ def form_rows(forms: DataFrame, settings: Settings) -> DataFrame:
     """Form submissions with their derived keys, one row per submission row.
 
     Columns: er_id, lead_id, phone, email, attribution_method, client_id, lead_utc.
-    The reference keeps only forms whose caller has a digit, keys the phone by rule C
+    The original rules keep only forms whose caller has a digit, keys the phone by rule C
     and trims spaces from the email; corrected mode also keeps email-only forms and
     normalises the email.
     """
@@ -237,7 +237,7 @@ def call_rows(calls: DataFrame, call_bridge: DataFrame, settings: Settings) -> D
     """Tracked calls of known tenants with their keys: er_id, lead_id, caller, client_id, lead_utc.
 
     ``call_bridge`` maps call accounts to tenants (external_id = account).  The
-    reference keeps the caller and client id raw and drops only NULL, '' and
+    original rules keep the caller and client id raw and drop only NULL, '' and
     'anonymous' callers; corrected mode keys callers by rule C and strips the
     client-id prefix.
     """

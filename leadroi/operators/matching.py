@@ -261,9 +261,9 @@ def contact_revenue(
     invoices: DataFrame,
     settings: Settings,
 ) -> DataFrame:
-    """Lifetime invoiced revenue of each first lead's customer (``org_bridge`` is used in reference mode).
+    """Lifetime invoiced revenue of each first lead's customer (``org_bridge`` is used in original mode).
 
-    Reference: invoices of the ContactID in any organisation with status PAID,
+    Original rules: invoices of the ContactID in any organisation with status PAID,
     AUTHORISED or '' (a NULL status never counts), multiplied by the number of tenant
     rows and customer rows the original joins produce.  Corrected: only the tenant's
     own organisations (exact list membership), the first-invoice status test, and

@@ -90,7 +90,7 @@ def li_date():
 def linkedin_daily_cost(li: DataFrame, campaigns: DataFrame, tenants: DataFrame, settings: Settings) -> DataFrame:
     """Professional-network clicks and cost per tenant, day and campaign.
 
-    Reference: every row of both feeds is a stats row, and its cost is looked up from
+    Original rules: every row of both feeds is a stats row, and its cost is looked up from
     the settled feed only, so overlap days count their settled cost twice.
     Corrected: each campaign-day counts once (settled first) with its own cost.
     """

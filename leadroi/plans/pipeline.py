@@ -207,7 +207,7 @@ class Pipeline:
 
     @cached_property
     def attributed_conversions(self) -> DataFrame:
-        """Latest-ever session in reference mode; as-of the lead in corrected mode."""
+        """Latest-ever session in original mode; as-of the lead in corrected mode."""
         if self.s.corrected:
             return self.attributed_conversions_asof
         return attribution.attributed_conversions(self.conversions, self.last_touch)

@@ -1,7 +1,7 @@
 """Named queries over a folder of raw tables.
 
 Each function takes a SparkSession and the folder holding the twelve Parquet tables,
-and returns a DataFrame with the columns documented in the README.  Reference-mode
+and returns a DataFrame with the columns documented in the README.  Original-mode
 queries reproduce the original report's rules; ``*_corrected`` ones apply the fixes.
 """
 
@@ -108,7 +108,7 @@ def match_form_emails_to_contacts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def match_form_emails_to_contacts_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference customers and membership, with corrected form leads and normalised emails on both sides."""
+    """Original customers and membership, with corrected form leads and normalised emails on both sides."""
     ref = pipeline(spark, folder)
     fixed = Settings(mode=CORRECTED)
     forms = identity.form_leads(ref.t.web_forms, fixed)

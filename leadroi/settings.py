@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
-REFERENCE = "reference"
+ORIGINAL = "original"
 CORRECTED = "corrected"
 
 # Organisation id of the agency's own books, and the product codes of its SEO retainers.
@@ -17,11 +17,11 @@ RETAINER_PRODUCT_CODES = ("P-SEO01", "P-SEO02", "P-SEO03", "P-NET01", "P-NET02",
 class Settings:
     """Parameters of one report run.
 
-    mode: ``reference`` keeps the original report's matching and costing rules, quirks
+    mode: ``original`` keeps the original report's matching and costing rules, quirks
     included; ``corrected`` applies the fixes documented in the README.
     """
 
-    mode: str = REFERENCE
+    mode: str = ORIGINAL
     time_zone: str = "Australia/Melbourne"
     cost_divisor: float = 0.75
     agency_uid: str = AGENCY_UID
@@ -30,7 +30,7 @@ class Settings:
     month: dt.date = dt.date(2022, 6, 1)
 
     def __post_init__(self) -> None:
-        if self.mode not in (REFERENCE, CORRECTED):
+        if self.mode not in (ORIGINAL, CORRECTED):
             raise ValueError(f"unknown mode {self.mode!r}")
         if self.cost_divisor <= 0:
             raise ValueError("cost_divisor must be positive")

@@ -2,7 +2,7 @@
 
 Call L1 falls on 1 June in Melbourne and beats form F1 for customer C1, whose revenue
 is 1000 - 100.  Google cost is 150000000 micros / 750000.  C2 matches form F2 by
-email; its two customer rows double its 500 in reference mode.  The 300 retainer is
+email; its two customer rows double its 500 in original mode.  The 300 retainer is
 spread over the two organic days of June.
 
 All rows are made up for the test.
@@ -72,7 +72,7 @@ def _rows(df):
     return out
 
 
-def test_reference_mode(golden):
+def test_original_mode(golden):
     got = _rows(Pipeline(golden, SETTINGS).channel_roi_report())
     assert got == [
         ("T1", "Google Ads", "Phone", Decimal("900.00"), 1, 200.0, 4.5, 1, 1),

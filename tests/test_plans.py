@@ -1,7 +1,7 @@
 """The report plan stays on Spark's own operators."""
 
 from leadroi.plans.pipeline import Pipeline
-from leadroi.settings import CORRECTED, Settings
+from leadroi.settings import CORRECTED, ORIGINAL, Settings
 from leadroi.sources.tables import read_tables
 
 
@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_no_python_udf_or_cartesian_product(spark, data_dir):
-    for mode in ("reference", CORRECTED):
+    for mode in (ORIGINAL, CORRECTED):
         p = Pipeline(read_tables(spark, f"{data_dir}/sf0.001"), Settings(mode=mode))
         plan = _plan(p.channel_roi_report())
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
