@@ -28,44 +28,54 @@ FIRST_SALE = ["er_id", "sale_id", "client_name", "sale_date", "revenue", "lead_t
 
 
 def pipeline(spark: SparkSession, folder: str, settings: Settings | None = None) -> Pipeline:
+    """The report graph over the tables of ``folder`` (original rules unless told otherwise)."""
     return Pipeline(read_tables(spark, folder), settings or Settings())
 
 
 def corrected(spark: SparkSession, folder: str) -> Pipeline:
+    """The report graph with every corrected rule."""
     return pipeline(spark, folder, Settings(mode=CORRECTED))
 
 
 # ------------------------------------------------------------------ identity
 
 def tenant_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """(er_id, id_kind, external_id): tenants whose id list text contains each seen external id."""
     return pipeline(spark, folder).tenant_bridge
 
 
 def tenant_bridge_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenant lookup by exact membership in the comma-separated id lists."""
     return corrected(spark, folder).tenant_bridge
 
 
 def contact_phone_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (uid, contact_id, phone) keys of accounting customers, phone rule A."""
     return pipeline(spark, folder).contact_phone_keys
 
 
 def contact_phone_keys_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer phone keys by the digit-extracting rule C."""
     return corrected(spark, folder).contact_phone_keys
 
 
 def sale_phone_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per uploaded sale row and phone column, keyed by rule B."""
     return pipeline(spark, folder).sale_phone_keys
 
 
 def sale_phone_keys_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale phone keys where the 61 prefix needs a nine-digit national number."""
     return corrected(spark, folder).sale_phone_keys
 
 
 def sale_email_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per uploaded sale row and non-blank email column, email as typed."""
     return pipeline(spark, folder).sale_email_keys
 
 
 def first_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest qualifying invoice date per accounting customer."""
     return pipeline(spark, folder).first_invoice
 
 
@@ -74,36 +84,44 @@ CALL_LEAD = ["er_id", "lead_id", "caller", "client_id", "lead_ts"]
 
 
 def form_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Form submissions as leads at their earliest local time."""
     return pipeline(spark, folder).form_leads.select(*FORM_LEAD)
 
 
 def form_leads_collapsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Form leads without the submission id; repeats collapse to the earliest."""
     return pipeline(spark, folder).form_leads_collapsed.select(*[c for c in FORM_LEAD if c != "lead_id"])
 
 
 def form_leads_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Form leads keeping email-only submissions, emails normalised."""
     return corrected(spark, folder).form_leads.select(*FORM_LEAD)
 
 
 def call_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked calls of known tenants as leads at their earliest local time."""
     return pipeline(spark, folder).call_leads.select(*CALL_LEAD)
 
 
 def call_leads_collapsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Call leads without the call id; repeat calls collapse to the earliest."""
     return pipeline(spark, folder).call_leads_collapsed.select(*[c for c in CALL_LEAD if c != "lead_id"])
 
 
 def call_leads_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Call leads by exact account membership, callers keyed by rule C."""
     return corrected(spark, folder).call_leads.select(*CALL_LEAD)
 
 
 # ------------------------------------------------------------------ matching
 
 def match_calls_to_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-customer pairs on phone key, lead day on or before the first invoice."""
     return pipeline(spark, folder).match_calls_to_contacts.select(*CONTACT_MATCH)
 
 
 def match_form_emails_to_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form-customer pairs on email, lead day on or before the first invoice."""
     return pipeline(spark, folder).match_form_emails_to_contacts.select(*CONTACT_MATCH)
 
 
@@ -117,38 +135,47 @@ def match_form_emails_to_contacts_corrected(spark: SparkSession, folder: str) ->
 
 
 def match_form_phones_to_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form-customer pairs on phone key, lead day on or before the first invoice."""
     return pipeline(spark, folder).match_form_phones_to_contacts.select(*CONTACT_MATCH)
 
 
 def match_calls_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed call-sale pairs on phone key, lead day on or before the sale."""
     return pipeline(spark, folder).match_calls_to_sales.select(*SALE_MATCH)
 
 
 def match_form_emails_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed form-sale pairs on email, lead day on or before the sale."""
     return pipeline(spark, folder).match_form_emails_to_sales.select(*SALE_MATCH)
 
 
 def match_form_phones_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed form-sale pairs on phone key, lead day on or before the sale."""
     return pipeline(spark, folder).match_form_phones_to_sales.select(*SALE_MATCH)
 
 
 def contact_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """All ledger-path lead-customer pairs, stacked."""
     return pipeline(spark, folder).contact_candidates.select(*CONTACT_MATCH)
 
 
 def sale_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """All upload-path lead-sale pairs, stacked."""
     return pipeline(spark, folder).sale_candidates.select(*SALE_MATCH)
 
 
 def first_lead_per_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest lead of each tenant's accounting customer."""
     return pipeline(spark, folder).first_lead_per_contact.select(*FIRST_CONTACT)
 
 
 def first_lead_per_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest lead of each tenant's uploaded sale, with the sale's revenue."""
     return pipeline(spark, folder).first_lead_per_sale.select(*FIRST_SALE)
 
 
 def contact_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each first lead with its customer's lifetime revenue, original counting rules."""
     return pipeline(spark, folder).contact_revenue.select(*FIRST_CONTACT, "revenue")
 
 
@@ -164,119 +191,147 @@ def contact_revenue_corrected(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ spend
 
 def google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Search-ads clicks and marked-up cost per tenant, day, channel and campaign."""
     return pipeline(spark, folder).google_daily_cost
 
 
 def google_daily_cost_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Search-ads daily cost with settled rows replacing recent ones."""
     return corrected(spark, folder).google_daily_cost
 
 
 def facebook_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Social-ads daily clicks and cost from the most frequent values per campaign-day."""
     return pipeline(spark, folder).facebook_daily_cost
 
 
 def linkedin_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Professional-network daily clicks and cost, cost from the settled feed."""
     return pipeline(spark, folder).linkedin_daily_cost
 
 
 def linkedin_daily_cost_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Professional-network daily cost with each campaign-day counted once."""
     return corrected(spark, folder).linkedin_daily_cost
 
 
 def daily_channel_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Analytics sessions per tenant, day and internal channel (rule set T)."""
     return pipeline(spark, folder).daily_channel_sessions
 
 
 def daily_channel_sessions_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily channel sessions where a missing ad network does not block Google Ads."""
     return corrected(spark, folder).daily_channel_sessions
 
 
 def monthly_retainer(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly SEO retainer each tenant paid the agency."""
     return pipeline(spark, folder).monthly_retainer
 
 
 def organic_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days per tenant and month with organic traffic."""
     return pipeline(spark, folder).organic_active_days
 
 
 def retainer_daily_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily channel sessions with the month's retainer spread over organic days."""
     return pipeline(spark, folder).retainer_daily_allocation
 
 
 def analytics_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Analytics channel rows for channels the tenant has no ad feed for."""
     return pipeline(spark, folder).analytics_fallback
 
 
 def daily_cost_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Search, social, professional-network and analytics cost rows, stacked."""
     return pipeline(spark, folder).daily_cost_ledger
 
 
 def monthly_channel_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per tenant, internal channel and month."""
     return pipeline(spark, folder).monthly_channel_cost
 
 
 def channel_cost_per_click(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly clicks, cost and cost per click per tenant and channel."""
     return report.channel_cost_per_click(pipeline(spark, folder).daily_cost_ledger)
 
 
 # ------------------------------------------------------------------ attribution and report
 
 def session_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor session with its session channel and last-touch label."""
     return pipeline(spark, folder).session_channels
 
 
 def last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's latest session ever and its last-touch label."""
     return pipeline(spark, folder).last_touch
 
 
 def conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger and upload conversions with revenue, booked to the lead's local month."""
     return pipeline(spark, folder).conversions.select(*CONVERSION)
 
 
 def attributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions with the last-touch label of the visitor's latest session."""
     return pipeline(spark, folder).attributed_conversions
 
 
 def attributed_conversions_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions with the channel of the visitor's latest session at or before the lead."""
     return pipeline(spark, folder).attributed_conversions_asof
 
 
 def channel_roi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, conversions, cost and return per tenant, channel and method for June 2022."""
     return pipeline(spark, folder).channel_roi_report()
 
 
 def channel_roi_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The return report with every corrected rule applied."""
     return corrected(spark, folder).channel_roi_report()
 
 
 def channel_spend_vs_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, conversions and revenue per tenant, channel and month, spend-only channels included."""
     p = pipeline(spark, folder)
     return report.channel_spend_vs_conversions(p.attributed_conversions, p.monthly_channel_cost)
 
 
 def unattributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and revenue per tenant and month with no known visitor channel."""
     return report.unattributed_conversions(pipeline(spark, folder).attributed_conversions)
 
 
 def lead_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of conversions per tenant, method and days from lead to conversion."""
     return report.lead_lag_distribution(pipeline(spark, folder).lead_lag_population)
 
 
 def lead_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of days from lead to conversion."""
     return report.lead_lag_quantiles_approx(pipeline(spark, folder).lead_lag_population)
 
 
 # ------------------------------------------------------------------ corrected parts, audits and analyses
 
 def facebook_anomaly_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Social-ads rows whose clicks or spend differ from their campaign-day's mode."""
     return audits.facebook_anomaly_rows(read_tables(spark, folder).fb_daily)
 
 
 def shared_phone_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone keys held by two or more customers of one organisation."""
     return audits.shared_phone_keys(pipeline(spark, folder).contact_phone_keys)
 
 
 def feed_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform and day, keys in both feeds and how many were restated."""
     t = read_tables(spark, folder)
     return audits.feed_overlap_audit(t.gads_daily, t.li_daily)
 
@@ -303,6 +358,7 @@ def li_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retainer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each retainer month: organic days, allocated SEO cost, and whether it was lost."""
     p = pipeline(spark, folder)
     return audits.retainer_reconciliation(p.monthly_retainer, p.organic_active_days, p.retainer_daily_allocation)
 
@@ -318,6 +374,7 @@ def _lead_outcomes(p: Pipeline) -> DataFrame:
 
 
 def lead_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads per tenant, month and method, with how many convert or came too late."""
     return audits.lead_match_rate(_lead_outcomes(pipeline(spark, folder)))
 
 
@@ -328,6 +385,7 @@ def lead_funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct visitors and exact sessions per month and session channel."""
     return audits.distinct_visitors_approx(pipeline(spark, folder).session_channels)
 
 
@@ -348,23 +406,28 @@ def _out(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def channel_roi_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole report job for June 2022, stored and read back."""
     return jobs.channel_roi_report_job(spark, folder, _out(spark, folder, "report"))
 
 
 def channel_roi_report_corrected_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole corrected report job for June 2022, stored and read back."""
     return jobs.channel_roi_report_job(spark, folder, _out(spark, folder, "report_corrected"),
                                        Settings(mode=CORRECTED))
 
 
 def ledger_conversions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger-path conversions, stored and read back."""
     return jobs.ledger_conversions_job(spark, folder, _out(spark, folder, "ledger")).select(*FIRST_CONTACT, "revenue")
 
 
 def upload_conversions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload-path conversions, stored and read back."""
     return jobs.upload_conversions_job(spark, folder, _out(spark, folder, "upload")).select(*FIRST_SALE)
 
 
 def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost ledger and monthly channel cost stored; returns the monthly cost."""
     return jobs.channel_cost_job(spark, folder, _out(spark, folder, "cost"))[1]
 
 
@@ -392,14 +455,17 @@ def stream_form_leads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's latest session, kept by a streaming upsert."""
     return stream_jobs.last_touch_stream(spark, folder, _stream_paths(spark, folder, "last_touch"))
 
 
 def stream_google_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Search-ads daily cost, kept by a streaming upsert."""
     return stream_jobs.google_daily_cost_stream(spark, folder, folder, _stream_paths(spark, folder, "google"))
 
 
 def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed conversions kept current while all facts arrive as streams."""
     return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
 
 
