@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from compare import normalise
+from compare import diff, normalise
 from leadroi.operators import audits
 from leadroi.plans import jobs
 from leadroi.plans.pipeline import Pipeline
@@ -55,3 +55,13 @@ def test_settled_row_arriving_later_replaces_recent_row(spark, scratch):
     assert [(r.feed, r.metricsClicks) for r in second.collect()] == [("final", 4)]
     third = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("window", 9)]), keys, f"{scratch}/g")
     assert [(r.feed, r.metricsClicks) for r in third.collect()] == [("final", 4)]
+
+
+def test_backfill_month_equals_single_month_report(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    backfill = jobs.roi_report_all_months_job(spark, folder, scratch)
+    p = Pipeline(read_tables(spark, folder), Settings())
+    for month in (dt.date(2022, 6, 1), dt.date(2021, 11, 1)):
+        one = backfill.filter(F.col("month") == month).drop("month")
+        alone = p.channel_roi_report(month)
+        assert diff([tuple(r) for r in one.collect()], [tuple(r) for r in alone.collect()]) == ""
