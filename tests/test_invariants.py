@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from compare import normalise
+from compare import diff, normalise
 
 from leadroi.functions.ranking import nulls_last
 from leadroi.plans.pipeline import Pipeline
@@ -55,14 +55,14 @@ def test_ledger_total_equals_monthly_total(p):
 
 
 def test_result_does_not_depend_on_partitioning(spark, data_dir, p):
-    before = normalise([tuple(r) for r in p.channel_roi_report().collect()])
+    before = [tuple(r) for r in p.channel_roi_report().collect()]
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         again = Pipeline(read_tables(spark, f"{data_dir}/sf0.01"), Settings()).channel_roi_report()
-        after = normalise([tuple(r) for r in again.collect()])
+        after = [tuple(r) for r in again.collect()]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert before == after
+    assert diff(before, after) == ""
 
 
 def test_repeated_customer_rows_do_not_change_corrected_revenue(spark, data_dir):

@@ -14,12 +14,12 @@ from leadroi.sources.tables import read_tables
 
 def test_report_job_equals_report_and_rerun_replaces_month(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
-    want = normalise([tuple(r) for r in Pipeline(read_tables(spark, folder), Settings()).channel_roi_report().collect()])
+    want = [tuple(r) for r in Pipeline(read_tables(spark, folder), Settings()).channel_roi_report().collect()]
     first = jobs.channel_roi_report_job(spark, folder, scratch)
-    assert normalise([tuple(r) for r in first.collect()]) == want
+    assert diff([tuple(r) for r in first.collect()], want) == ""
     may = jobs.channel_roi_report_job(spark, folder, scratch, month=dt.date(2022, 5, 1))
     again = jobs.channel_roi_report_job(spark, folder, scratch)
-    assert normalise([tuple(r) for r in again.collect()]) == want
+    assert diff([tuple(r) for r in again.collect()], want) == ""
     stored = spark.read.parquet(f"{scratch}/channel_roi_report")
     assert stored.filter(F.col("month") == dt.date(2022, 6, 1)).count() == len(want)
     assert stored.filter(F.col("month") == dt.date(2022, 5, 1)).count() == may.count()
