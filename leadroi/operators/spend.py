@@ -8,6 +8,8 @@ on measured sizes).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ from leadroi.functions.timeutil import yyyymmdd
 from leadroi.settings import Settings
 
 DAILY_COST = ["er_id", "date", "internal_channel", "campaign", "campaign_id", "sessions_clicks", "cost"]
+EXACT = "decimal(38,6)"
+
+
+def money(amount, divisor: float, settings: Settings):
+    """``amount / divisor`` as double, or as exact decimal(38,6) with ``exact_money``."""
+    if settings.exact_money:
+        return (amount.cast("decimal(38,6)") / F.lit(Decimal(str(divisor)))).cast(EXACT)
+    return amount.cast("double") / F.lit(divisor)
 FINAL = "final"
 WINDOW = "window"
 # Search-ads channel types kept, and their internal channel names.
@@ -57,7 +67,7 @@ def google_daily_cost(gads: DataFrame, tenants: DataFrame, settings: Settings) -
         F.col("campaignName").alias("campaign"),
         F.col("campaignId").cast("string").alias("campaign_id"),
     ).agg(F.sum("metricsClicks").alias("sessions_clicks"), F.sum("metricsCostMicros").alias("micros"))
-    cost = F.col("micros").cast("double") / F.lit(1_000_000 * settings.cost_divisor)
+    cost = money(F.col("micros"), 1_000_000 * settings.cost_divisor, settings)
     return grouped.select(*DAILY_COST[:-1], cost.alias("cost"))
 
 
@@ -77,7 +87,7 @@ def facebook_daily_cost(fb: DataFrame, tenants: DataFrame, settings: Settings) -
         F.col("campaign_name").alias("campaign"),
         F.col("campaign_id").cast("string").alias("campaign_id"),
     ).agg(F.mode("clicks", True).alias("sessions_clicks"), F.mode("spend", True).alias("spend"))
-    cost = F.col("spend").cast("double") / F.lit(settings.cost_divisor)
+    cost = money(F.col("spend"), settings.cost_divisor, settings)
     return grouped.select(*DAILY_COST[:-1], cost.alias("cost"))
 
 
@@ -118,7 +128,7 @@ def linkedin_daily_cost(li: DataFrame, campaigns: DataFrame, tenants: DataFrame,
         "campaign",
         F.col("campaign_num").cast("bigint").cast("string").alias("campaign_id"),
     ).agg(F.sum("clicks").alias("sessions_clicks"), F.sum("looked_up").alias("spend"))
-    cost = F.col("spend").cast("double") / F.lit(settings.cost_divisor)
+    cost = money(F.col("spend"), settings.cost_divisor, settings)
     return grouped.select(*DAILY_COST[:-1], cost.alias("cost"))
 
 
@@ -169,7 +179,8 @@ def organic_active_days(ga: DataFrame, tenants: DataFrame) -> DataFrame:
     )
 
 
-def retainer_daily_allocation(sessions: DataFrame, retainer: DataFrame, days: DataFrame) -> DataFrame:
+def retainer_daily_allocation(sessions: DataFrame, retainer: DataFrame, days: DataFrame,
+                              settings: Settings | None = None) -> DataFrame:
     """Spread each month's retainer evenly over its organic days, on SEO rows only.
 
     The channel test sits in the join condition, so non-SEO rows stay with NULL cost.
@@ -182,7 +193,10 @@ def retainer_daily_allocation(sessions: DataFrame, retainer: DataFrame, days: Da
         s.join(r, (s["er_id"] == r["r_er"]) & (s["month"] == r["r_month"]) & seo, "left")
         .join(d, (s["er_id"] == d["d_er"]) & (s["month"] == d["d_month"]) & seo, "left")
     )
-    cost = F.try_divide(F.col("amount").cast("double"), F.col("days").cast("double"))
+    if settings is not None and settings.exact_money:
+        cost = F.try_divide(F.col("amount").cast("decimal(38,6)"), F.col("days").cast("decimal(20,0)")).cast(EXACT)
+    else:
+        cost = F.try_divide(F.col("amount").cast("double"), F.col("days").cast("double"))
     return joined.select(
         "er_id", "date", "internal_channel",
         F.col("internal_channel").alias("campaign"),

@@ -177,7 +177,7 @@ class Pipeline:
     @cached_property
     def retainer_daily_allocation(self) -> DataFrame:
         return spend.retainer_daily_allocation(self.daily_channel_sessions, self.monthly_retainer,
-                                               self.organic_active_days)
+                                               self.organic_active_days, self.s)
 
     @cached_property
     def analytics_fallback(self) -> DataFrame:
@@ -244,7 +244,8 @@ class Pipeline:
 
     def channel_roi_report(self, month=None) -> DataFrame:
         month = month or self.s.month
-        return report.channel_roi_report(self.attributed_conversions, self.monthly_channel_cost_for(month), month)
+        return report.channel_roi_report(self.attributed_conversions, self.monthly_channel_cost_for(month), month,
+                                         exact=self.s.exact_money)
 
     @cached_property
     def roi_report_all_months(self) -> DataFrame:

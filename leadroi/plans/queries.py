@@ -431,6 +431,13 @@ def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.channel_cost_job(spark, folder, _out(spark, folder, "cost"))[1]
 
 
+def channel_roi_report_dialect_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """The original report as a warehouse computing in exact NUMBER arithmetic returns it:
+    original rules, original column names, cost and return as decimal(38,6), sorted by tenant."""
+    exact = pipeline(spark, folder, Settings(exact_money=True)).channel_roi_report()
+    return report.with_original_names(exact)
+
+
 def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill of the report for every lead month, written partitioned by month."""
     return jobs.roi_report_all_months_job(spark, folder, _out(spark, folder, "backfill"))
