@@ -94,3 +94,11 @@ def test_exact_money_report_agrees_with_double_report(spark, data_dir):
         for a, b in ((r.cost, o.cost), (r.roi, o.roi)):
             assert (a is None) == (b is None)
             assert a is None or abs(float(a) - b) <= 5e-6
+
+
+def test_lag_distribution_adds_up_to_population(p):
+    from leadroi.operators import report
+    dist = report.lead_lag_distribution(p.lead_lag_population)
+    assert dist.filter("days_lead_to_sale < 0").count() == 0
+    assert dist.agg(F.sum("n_conversions")).first()[0] == p.lead_lag_population.count()
+    assert p.lead_lag_population.count() == p.contact_revenue.count() + p.first_lead_per_sale.count()
