@@ -2,10 +2,8 @@
 
 The graph is kept bipartite, node to attribute (a phone key, an email or a browser
 id), instead of listing node pairs: a switchboard number on ten thousand customers is
-ten thousand edges, not fifty million.  Components are found by min-label
-propagation: every attribute takes the smallest label of its nodes, every node the
-smallest label of its attributes, until nothing changes.  Each hop is two
-partially aggregated group-bys; the labels are checkpointed every round so lineage
+ten thousand edges, not fifty million.  Components are found in rounds whose number
+grows with the logarithm of the longest chain; each round is checkpointed, so lineage
 stays short and a lost executor recomputes one round, not all of them.
 """
 
@@ -93,33 +91,43 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return saved
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(er_id, node, component): component is the smallest node text it is connected to.
+def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, root): nodes connected by links (a, b), directly or through others, share a root.
 
-    The edge list is checkpointed once, so rounds do not re-read the raw tables.  Each
-    round makes two hops (node to attribute to node, twice) before its labels are
-    checkpointed and tested for change with one small action.  Raises if the graph has
-    not settled after ``max_rounds`` rounds rather than return partial components.
+    The root is the smallest node of the group.  Every link's ends must be among the nodes.
+    Each node points to a smaller one of its group.  In a round it learns where its
+    neighbours' parents point, passes the smallest on to its own parent, and skips a step
+    towards the root.  Paths shorten by about half each time, so the rounds grow with the
+    logarithm of the longest chain.
     """
-    edges = checkpointed(edges.select("er_id", "node", "kind", "value"))
-    labels = checkpointed(nodes.select("er_id", "node", F.col("node").alias("label")))
-
-    def hop(current: DataFrame) -> DataFrame:
-        attr = edges.join(current, ["er_id", "node"]).groupBy("er_id", "kind", "value").agg(
-            F.min("label").alias("attr_label")
-        )
-        via = edges.join(attr, ["er_id", "kind", "value"]).groupBy("er_id", "node").agg(
-            F.min("attr_label").alias("via")
-        )
-        return current.join(via, ["er_id", "node"], "left").select(
-            "er_id", "node", F.least("label", F.coalesce("via", "label")).alias("label")
+    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct())
+    parents = checkpointed(nodes.select("node", F.col("node").alias("parent")).distinct())
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+        grand = parents.join(above, "parent")
+        around = both.join(grand.select(F.col("node").alias("b"), "grand"), "b").groupBy("a").agg(F.min("grand").alias("near"))
+        seen = grand.join(around.withColumnRenamed("a", "node"), "node", "left")
+        own = seen.select("node", F.least("grand", "near").alias("next"), "parent")
+        passed = seen.filter("near < grand").select(
+            F.col("parent").alias("node"), F.col("near").alias("next"), F.lit(None).cast(parents.schema["parent"].dataType).alias("parent")
         )
+        new = checkpointed(own.union(passed).groupBy("node").agg(F.min("next").alias("next"), F.min("parent").alias("parent")))
+        settled = new.filter("next != parent").isEmpty()
+        parents = new.select("node", F.col("next").alias("parent"))
+        if settled:
+            return parents.withColumnRenamed("parent", "root")
 
-    for _ in range(max_rounds):
-        step = hop(hop(labels))
-        new = checkpointed(step.withColumnRenamed("label", "next").join(labels, ["er_id", "node"]))
-        changed = new.filter(F.col("next") != F.col("label")).limit(1).count()
-        labels = new.select("er_id", "node", F.col("next").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(er_id, node, component): component is the smallest node text it is connected to.
+
+    Attributes are nodes of the graph too, so a number shared by many customers adds one
+    link for each of them and no pairs.
+    """
+    person = F.struct("er_id", F.lit("").alias("kind"), F.col("node").alias("value"))
+    attribute = F.struct("er_id", "kind", "value")
+    links = edges.select(person.alias("a"), attribute.alias("b"))
+    everything = nodes.select(person.alias("node")).union(links.select("b"))
+    roots = linked_groups(everything, links).filter("node.kind = ''")
+    # The empty kind sorts before all others, so the smallest node of a group is a person.
+    return roots.select("node.er_id", F.col("node.value").alias("node"), F.col("root.value").alias("component"))
