@@ -141,7 +141,11 @@ def passes(rules: tuple[Rule, ...] = RULES, prefix: str = "") -> Column:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their own columns only."""
-    return measure(docs, prefix="__rule_").filter(passes(rules, "__rule_")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Spark would move the filter below the measures and work them out there once for every
+    # mention.  It doesn't where the verdict holds a function that isn't deterministic.
+    verdict = passes(rules, "__rule_") & (F.monotonically_increasing_id() >= 0)
+    judged = measure(docs, prefix="__rule_").withColumn("__passes", verdict)
+    return judged.filter("__passes").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
