@@ -123,6 +123,9 @@ def attributed_conversions_asof(
         "client_id", to_utc(F.col("lead_ts"), settings.time_zone).alias("_t"), F.lit(1).alias("_kind"),
         F.lit(0).alias("_r"), F.lit(None).cast("string").alias("_label"), F.struct(*conv.columns).alias("_row"),
     )
+    # Few visitors convert; the windows only need their sessions.
+    visitors = conv.select("client_id").filter(F.col("client_id").isNotNull()).distinct()
+    sessions = sessions.join(visitors, "client_id", "left_semi")
     events = sessions.unionByName(conversions).withColumn("_b", F.date_trunc(bucket, "_t"))
     w1 = (
         Window.partitionBy("client_id", "_b")

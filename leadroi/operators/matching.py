@@ -99,10 +99,16 @@ def _with_method(df: DataFrame, method: str | None) -> DataFrame:
 
 
 def contact_pairs(targets: DataFrame, leads: DataFrame, lead_key: str, target_key: str, method: str | None) -> DataFrame:
-    """ContactMatch rows (plus lead_utc), one per distinct pair."""
+    """ContactMatch rows (plus lead_utc), one per pair.
+
+    A customer id in several organisations of a tenant can have several first invoices; the
+    pair keeps the fewest days.
+    """
     cols = ["lead_id", "lead_ts", "lead_utc", "client_id"] + ([] if method else ["attribution_method"])
     m = _with_method(match_leads(leads, targets, lead_key, target_key, "first_invoice_date", cols), method)
-    return m.select(*CONTACT_MATCH, "lead_utc").distinct()
+    rows = m.select(*CONTACT_MATCH, "lead_utc")
+    pair = [c for c in rows.columns if c != "days_lead_to_sale"]
+    return rows.groupBy(*pair).agg(F.min("days_lead_to_sale").alias("days_lead_to_sale")).select(*rows.columns)
 
 
 def sale_pairs(targets: DataFrame, leads: DataFrame, lead_key: str, target_key: str, method: str | None) -> DataFrame:
@@ -160,14 +166,6 @@ def first_lead_per_sale(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, ["er_id", "sale_id"], order, payload)
 
 
-def best_lead_per_key(leads: DataFrame, key: str, for_sales: bool) -> DataFrame:
-    """The single best lead of each (er_id, key) by the ranking's own order."""
-    order = _lead_order_sale() if for_sales else _lead_order_contact()
-    payload = [c for c in ("lead_id", "lead_ts", "lead_utc", "client_id", "attribution_method") if c in leads.columns]
-    best = first_per_group(leads.filter(F.col(key).isNotNull()), ["er_id", key], order, payload)
-    return best
-
-
 def customer_keys(contacts: DataFrame, org_bridge: DataFrame, first_inv: DataFrame, settings: Settings) -> DataFrame:
     """(er_id, contact_id, kind, key, first_invoice_date): every phone and email key of
     every invoiced customer of every tenant, from one pass over the customers.

@@ -13,7 +13,7 @@ REPORT = [
 ]
 
 
-def _report(attributed: DataFrame, monthly_cost: DataFrame, by_month: bool, exact: bool = False) -> DataFrame:
+def _report(attributed: DataFrame, monthly_cost: DataFrame, by_month: bool) -> DataFrame:
     cost = monthly_cost.select(
         "er_id", "month", F.col("internal_channel").alias("last_touch"), F.col("cost")
     )
@@ -23,18 +23,14 @@ def _report(attributed: DataFrame, monthly_cost: DataFrame, by_month: bool, exac
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("n_rows"),
         F.first("cost").alias("cost"),
-        F.count_distinct("er_id").alias("distinct_businesses"),
+        F.lit(1).cast("long").alias("distinct_businesses"),  # er_id is a grouping key
         F.count_distinct("client_id").alias("distinct_customers"),
     )
-    if exact:
-        roi = F.when(F.col("cost") != 0, (F.col("revenue") / F.col("cost")).cast("decimal(38,6)"))
-    else:
-        roi = F.when(F.col("cost") != 0, F.col("revenue").cast("double") / F.col("cost"))
+    roi = F.when(F.col("cost") != 0, F.col("revenue").cast("double") / F.col("cost"))
     return grouped.select(*keys[:-3], *REPORT[:6], roi.alias("roi"), *REPORT[7:])
 
 
-def channel_roi_report(attributed: DataFrame, monthly_cost: DataFrame, month: dt.date,
-                       exact: bool = False) -> DataFrame:
+def channel_roi_report(attributed: DataFrame, monthly_cost: DataFrame, month: dt.date) -> DataFrame:
     """Revenue, conversions, channel cost and return per tenant, last touch and method.
 
     Only the report filters on the month: ranking and revenue used all history.  A
@@ -42,10 +38,10 @@ def channel_roi_report(attributed: DataFrame, monthly_cost: DataFrame, month: dt
     or missing cost gives a NULL return.  The month filter is applied to both inputs
     before the join, so cost is read for one month only.
     """
-    m = F.lit(month).cast("date")
+    m = F.lit(month.replace(day=1)).cast("date")
     a = attributed.filter(F.col("month") == m)
     c = monthly_cost.filter(F.col("month") == m)
-    return _report(a, c, by_month=False, exact=exact).orderBy("er_id")
+    return _report(a, c, by_month=False).orderBy("er_id")
 
 
 def roi_report_all_months(attributed: DataFrame, monthly_cost: DataFrame) -> DataFrame:
@@ -125,14 +121,3 @@ def campaign_monthly_cost(ledger: DataFrame) -> DataFrame:
     cpc = F.when(F.col("clicks") != 0, F.col("cost") / F.col("clicks"))
     return g.select("er_id", "internal_channel", "campaign", "campaign_id", "month", "clicks", "cost",
                     cpc.alias("cost_per_click"))
-
-
-# Column names of the report as the original statement returns them.
-ORIGINAL_NAMES = {
-    "last_touch": "LastTouch", "revenue": "Revenue", "n_rows": "Rows", "roi": "ROI",
-    "distinct_businesses": "Distinct_Businesses", "distinct_customers": "Distinct_Customers",
-}
-
-
-def with_original_names(report_rows: DataFrame) -> DataFrame:
-    return report_rows.select(*[F.col(c).alias(ORIGINAL_NAMES.get(c, c)) for c in report_rows.columns])

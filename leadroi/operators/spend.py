@@ -8,7 +8,6 @@ on measured sizes).
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,10 @@ from leadroi.functions.timeutil import yyyymmdd
 from leadroi.settings import Settings
 
 DAILY_COST = ["er_id", "date", "internal_channel", "campaign", "campaign_id", "sessions_clicks", "cost"]
-EXACT = "decimal(38,6)"
 
 
 def money(amount, divisor: float, settings: Settings):
-    """``amount / divisor`` as double, or as exact decimal(38,6) with ``exact_money``."""
-    if settings.exact_money:
-        return (amount.cast("decimal(38,6)") / F.lit(Decimal(str(divisor)))).cast(EXACT)
+    """``amount / divisor`` as double."""
     return amount.cast("double") / F.lit(divisor)
 FINAL = "final"
 WINDOW = "window"
@@ -193,10 +189,7 @@ def retainer_daily_allocation(sessions: DataFrame, retainer: DataFrame, days: Da
         s.join(r, (s["er_id"] == r["r_er"]) & (s["month"] == r["r_month"]) & seo, "left")
         .join(d, (s["er_id"] == d["d_er"]) & (s["month"] == d["d_month"]) & seo, "left")
     )
-    if settings is not None and settings.exact_money:
-        cost = F.try_divide(F.col("amount").cast("decimal(38,6)"), F.col("days").cast("decimal(20,0)")).cast(EXACT)
-    else:
-        cost = F.try_divide(F.col("amount").cast("double"), F.col("days").cast("double"))
+    cost = F.try_divide(F.col("amount").cast("double"), F.col("days").cast("double"))
     return joined.select(
         "er_id", "date", "internal_channel",
         F.col("internal_channel").alias("campaign"),

@@ -3,16 +3,14 @@
 Each job reads the raw tables with declared schemas, writes its tables as Parquet
 under ``out_dir`` and returns what it wrote, read back from storage.  Intermediate
 tables are written, not cached: the write cuts the lineage, and a lost executor costs
-a task retry, not a recomputation from the raw inputs.  Month-partitioned tables are
-overwritten per month (dynamic partition overwrite), so rerunning a month replaces
-only that month.
+a task retry, not a recomputation from the raw inputs.  The monthly report has a folder
+for each month, which a rerun replaces, also when the month has no rows any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +29,9 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (whole table, or per partition when partitioned) and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the table at ``path`` by ``df`` and read it back, with the same columns if it is empty too."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or ()).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ledger_conversions_job(spark: SparkSession, folder: str, out_dir: str,
@@ -90,65 +85,49 @@ def channel_roi_report_job(spark: SparkSession, folder: str, out_dir: str,
     The report table is partitioned by month; a rerun for a month replaces it.
     """
     settings = settings or Settings()
-    month = month or settings.month
+    month = (month or settings.month).replace(day=1)
     attributed, monthly = _stored_inputs(spark, folder, out_dir, settings, month)
-    rows = report.channel_roi_report(attributed, monthly, month).withColumn("month", F.lit(month).cast("date"))
-    path = f"{out_dir}/channel_roi_report"
-    write_table(rows, path, ["month"])
-    stored = spark.read.parquet(path).filter(F.col("month") == F.lit(month).cast("date"))
-    return stored.select(*report.REPORT)
+    rows = report.channel_roi_report(attributed, monthly, month)
+    return write_table(rows, f"{out_dir}/channel_roi_report/month={month}").select(*report.REPORT)
 
 
 def roi_report_all_months_job(spark: SparkSession, folder: str, out_dir: str,
                               settings: Settings | None = None) -> DataFrame:
-    """Backfill the report for every lead month; each month's partition is replaced."""
+    """Backfill the report for every lead month; the whole table is replaced."""
     attributed, monthly = _stored_inputs(spark, folder, out_dir, settings or Settings())
     path = f"{out_dir}/roi_report_all_months"
-    write_table(report.roi_report_all_months(attributed, monthly), path, ["month"])
-    months = attributed.select("month").distinct()
-    stored = spark.read.parquet(path).join(months, "month", "left_semi")
-    return stored.select("month", *report.REPORT)
+    return write_table(report.roi_report_all_months(attributed, monthly), path, ["month"]).select("month", *report.REPORT)
 
 
-def merge_settled(current: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert feed rows into a settled table by key.
+def settle_feed_job(spark: SparkSession, new: DataFrame, keys: list[str], path: str, load: str,
+                    restates: bool = True) -> DataFrame:
+    """Add a load of feed rows to the table at ``path`` and return the settled rows of all loads.
 
-    Per key one group of rows is kept, by priority: stored settled rows, new settled
-    rows, stored recent rows, new recent rows.  Merging the same rows twice keeps the
-    stored ones, so a rerun changes nothing; a settled row that arrives later replaces
-    a stored recent one.
+    Each load is stored under its own name; running it again replaces it, so a rerun changes
+    nothing.  Names sort in the order of the loads.  Settled rows of a key win over recent ones.
+    With ``restates`` the latest load of a key holds all its rows and replaces earlier ones;
+    without it, rows of one key may be spread over loads and all are kept.
     """
-    tagged = new.withColumn("_p", F.when(F.col("feed") == "final", 1).otherwise(3))
-    if current is not None:
-        stored = current.withColumn("_p", F.when(F.col("feed") == "final", 0).otherwise(2))
-        tagged = stored.unionByName(tagged.select(*stored.columns))
-    best = tagged.groupBy(*keys).agg(F.min("_p").alias("_p"))
-    return tagged.join(best, [*keys, "_p"]).select(*new.columns)
+    write_table(new, f"{path}/load={load}")
+    loads = spark.read.schema(f"{_ddl(new)}, load string").parquet(path)
+    ranked = loads.withColumn("_p", F.when(F.col("feed") == "final", 1).otherwise(0))
+    rank = F.struct("_p", "load") if restates else F.struct("_p")
+    best = ranked.groupBy(*keys).agg(F.max(rank).alias("_best")).select(*keys, "_best.*")
+    return ranked.join(best, [*keys, *(["_p", "load"] if restates else ["_p"])]).select(*new.columns)
 
 
-def settle_feed_job(spark: SparkSession, new: DataFrame, keys: list[str], settled_path: str) -> DataFrame:
-    """Merge feed rows into the stored settled table at ``settled_path`` and return it.
-
-    Each merge writes a new version (``version=N``) beside the previous ones, because
-    a table cannot be overwritten while it is being read; readers take the newest.
-    """
-    try:
-        stored = spark.read.parquet(settled_path)
-        version = stored.agg(F.max("version")).first()[0]
-        current = stored.filter(F.col("version") == version).drop("version")
-    except AnalysisException:
-        version, current = 0, None
-    merged = merge_settled(current, new, keys)
-    merged.write.mode("overwrite").parquet(f"{settled_path}/version={version + 1}")
-    return spark.read.parquet(settled_path).filter(F.col("version") == version + 1).drop("version")
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def quarantine_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write rejected raw rows with their reason; return the per-table counts."""
+    """Write rejected raw rows with their reason, and the accepted rows of each table; return the counts."""
     tables = read_tables(spark, folder)
     parts = list(audits.quarantine(tables).values())
     rejected = parts[0]
     for p in parts[1:]:
         rejected = rejected.unionByName(p)
     write_table(rejected, f"{out_dir}/quarantine", ["table_name"])
+    for name in audits.rejection_reasons(tables):
+        write_table(audits.accepted(tables, name), f"{out_dir}/accepted/{name}.parquet")
     return audits.raw_input_validation(tables)

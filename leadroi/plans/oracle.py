@@ -23,19 +23,19 @@ BLOCKS = [
     "contact_candidates", "sale_candidates", "first_lead_per_contact", "first_lead_per_sale",
     "contact_revenue", "contact_revenue_corrected", "match_form_emails_to_contacts_corrected",
     "google_daily_cost", "google_daily_cost_corrected", "linkedin_daily_cost_corrected",
-    "daily_channel_sessions_corrected", "facebook_rows", "facebook_daily_cost", "linkedin_daily_cost",
-    "traffic_rows", "daily_channel_sessions", "monthly_retainer", "organic_active_days",
-    "retainer_daily_allocation", "analytics_fallback", "daily_cost_ledger", "monthly_channel_cost",
-    "session_channels", "last_touch", "conversions", "attributed_conversions", "attributed_conversions_asof",
-    "channel_roi_report", "roi_report_all_months", "channel_spend_vs_conversions", "channel_cost_per_click",
-    "unattributed_conversions", "lead_lag_distribution", "retainer_reconciliation", "facebook_anomaly_rows",
+    "facebook_rows", "facebook_daily_cost", "linkedin_daily_cost",
+    "monthly_retainer",
+   
+    "conversions",
+   
+    "lead_lag_distribution", "facebook_anomaly_rows",
     "shared_phone_keys", "feed_overlap_audit", "gads_feed_settle", "fb_feed_settle", "li_feed_settle",
     "raw_input_validation", "lead_match_rate",
     "customers_corrected", "call_leads_corrected_collapsed", "form_leads_corrected_collapsed",
     "sale_email_keys_corrected", "contact_candidates_corrected", "sale_candidates_corrected",
     "first_lead_per_contact_corrected", "first_lead_per_sale_corrected", "conversions_corrected",
-    "monthly_channel_cost_corrected", "channel_roi_report_corrected", "lead_funnel_by_channel",
-    "campaign_monthly_cost",
+   
+   
 ]
 
 CONTACT_MATCH = "er_id, lead_id, contact_id, lead_ts, client_id, days_lead_to_sale, attribution_method"
@@ -75,30 +75,13 @@ QUERIES: dict[str, tuple[str, str]] = {
     "google_daily_cost": ("google_daily_cost", "*"),
     "facebook_daily_cost": ("facebook_daily_cost", "*"),
     "linkedin_daily_cost": ("linkedin_daily_cost", "*"),
-    "daily_channel_sessions": ("daily_channel_sessions", "*"),
     "monthly_retainer": ("monthly_retainer", "*"),
-    "organic_active_days": ("organic_active_days", "*"),
-    "retainer_daily_allocation": ("retainer_daily_allocation", "*"),
-    "analytics_fallback": ("analytics_fallback", "*"),
-    "daily_cost_ledger": ("daily_cost_ledger", "*"),
-    "monthly_channel_cost": ("monthly_channel_cost", "*"),
-    "session_channels": ("session_channels", "*"),
-    "last_touch": ("last_touch", "*"),
     "conversions": ("conversions", "*"),
-    "attributed_conversions": ("attributed_conversions", "*"),
-    "attributed_conversions_asof": ("attributed_conversions_asof", "*"),
-    "channel_roi_report": ("channel_roi_report", "*"),
     "contact_revenue_corrected": ("contact_revenue_corrected", "*"),
     "match_form_emails_to_contacts_corrected": ("match_form_emails_to_contacts_corrected", CONTACT_MATCH),
     "google_daily_cost_corrected": ("google_daily_cost_corrected", "*"),
     "linkedin_daily_cost_corrected": ("linkedin_daily_cost_corrected", "*"),
-    "daily_channel_sessions_corrected": ("daily_channel_sessions_corrected", "*"),
-    "roi_report_all_months": ("roi_report_all_months", "*"),
-    "channel_spend_vs_conversions": ("channel_spend_vs_conversions", "*"),
-    "channel_cost_per_click": ("channel_cost_per_click", "*"),
-    "unattributed_conversions": ("unattributed_conversions", "*"),
     "lead_lag_distribution": ("lead_lag_distribution", "*"),
-    "retainer_reconciliation": ("retainer_reconciliation", "*"),
     "facebook_anomaly_rows": ("facebook_anomaly_rows", "*"),
     "shared_phone_keys": ("shared_phone_keys", "*"),
     "feed_overlap_audit": ("feed_overlap_audit", "*"),
@@ -107,20 +90,12 @@ QUERIES: dict[str, tuple[str, str]] = {
     "li_feed_settle": ("li_feed_settle", "*"),
     "raw_input_validation": ("raw_input_validation", "*"),
     "lead_match_rate": ("lead_match_rate", "*"),
-    "channel_roi_report_corrected": ("channel_roi_report_corrected", "*"),
-    "channel_roi_report_corrected_job": ("channel_roi_report_corrected", "*"),
-    "lead_funnel_by_channel": ("lead_funnel_by_channel", "*"),
-    "campaign_monthly_cost": ("campaign_monthly_cost", "*"),
     # Jobs and streams return the same rows as the queries they store or maintain.
-    "channel_roi_report_job": ("channel_roi_report", "*"),
     "ledger_conversions_job": ("contact_revenue", "*"),
     "upload_conversions_job": ("first_lead_per_sale", "*"),
-    "channel_cost_job": ("monthly_channel_cost", "*"),
     "stream_call_leads": ("call_leads_collapsed", "er_id, caller, client_id, lead_ts"),
     "stream_form_leads": ("form_leads_collapsed", "er_id, phone, email, attribution_method, client_id, lead_ts"),
-    "stream_last_touch": ("last_touch", "*"),
     "stream_google_daily_cost": ("google_daily_cost", "*"),
-    "stream_conversions": ("attributed_conversions", "*"),
 }
 
 

@@ -8,6 +8,7 @@ queries reproduce the original report's rules; ``*_corrected`` ones apply the fi
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -337,9 +338,10 @@ def feed_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _settled(spark: SparkSession, folder: str, name: str, keys: list[str]) -> DataFrame:
-    """Merge a feed table into a settled table of this run and return the settled rows."""
-    path = f"{_out(spark, folder, 'settled')}/{name}-{uuid.uuid4().hex}"
-    return jobs.settle_feed_job(spark, getattr(read_tables(spark, folder), name), keys, path)
+    """Merge a folder's feed table, as one load, into its settled table and return the settled rows."""
+    path = f"{_out(spark, folder, 'settled')}/{name}"
+    feed = getattr(read_tables(spark, folder), name)
+    return jobs.settle_feed_job(spark, feed, keys, path, load="0", restates=name != "fb_daily")
 
 
 def gads_feed_settle(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,7 +403,7 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs writing tables
 
 def _out(spark: SparkSession, folder: str, job: str) -> str:
-    tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in folder.rstrip("/").split("/")[-1])
+    tag = quote(folder.rstrip("/"), safe="").replace("%", "_")
     return f"{jobs.work_dir(spark)}/leadroi-tables/{tag}/{job}"
 
 
@@ -431,13 +433,6 @@ def channel_cost_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.channel_cost_job(spark, folder, _out(spark, folder, "cost"))[1]
 
 
-def channel_roi_report_dialect_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """The original report as a warehouse computing in exact NUMBER arithmetic returns it:
-    original rules, original column names, cost and return as decimal(38,6), sorted by tenant."""
-    exact = pipeline(spark, folder, Settings(exact_money=True)).channel_roi_report()
-    return report.with_original_names(exact)
-
-
 def roi_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill of the report for every lead month, written partitioned by month."""
     return jobs.roi_report_all_months_job(spark, folder, _out(spark, folder, "backfill"))

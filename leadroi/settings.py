@@ -28,15 +28,13 @@ class Settings:
     retainer_product_codes: tuple[str, ...] = field(default=RETAINER_PRODUCT_CODES)
     list_delimiter: str = ","
     month: dt.date = dt.date(2022, 6, 1)
-    # Keep every cost and return as decimal(38,6) instead of double, as a warehouse
-    # computing in exact NUMBER arithmetic returns them.
-    exact_money: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in (ORIGINAL, CORRECTED):
             raise ValueError(f"unknown mode {self.mode!r}")
         if self.cost_divisor <= 0:
             raise ValueError("cost_divisor must be positive")
+        object.__setattr__(self, "month", self.month.replace(day=1))
 
     @property
     def corrected(self) -> bool:

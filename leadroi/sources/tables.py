@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
     When the table is a folder (``<folder>/<name>`` or ``<folder>/<name>.parquet``),
     every Parquet file in it is a batch of rows.  Otherwise every Parquet file directly
-    in ``folder`` whose name starts with the table name is.  Files added later are
+    in ``folder`` named after the table is, with or without a part after a hyphen or dot.  Files added later are
     picked up by the running query.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -43,7 +43,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
         if _is_dir(spark, candidate):
             return reader.option("pathGlobFilter", "*.parquet").parquet(candidate)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    return reader.option("pathGlobFilter", f"{name}{{,[-.]*}}.parquet").parquet(base)
 
 
 @dataclass

@@ -93,14 +93,3 @@ def test_retainer_adds_up(golden):
     p = Pipeline(golden, SETTINGS)
     seo = p.retainer_daily_allocation.filter("internal_channel = 'SEO'").collect()
     assert sorted(r.cost for r in seo) == [150.0, 150.0]
-
-
-def test_exact_money_report(golden):
-    from leadroi.operators.report import with_original_names
-    exact = dataclasses.replace(SETTINGS, exact_money=True)
-    rows = with_original_names(Pipeline(golden, exact).channel_roi_report()).orderBy("attribution_method").collect()
-    assert rows[0].asDict() == {
-        "er_id": "T1", "LastTouch": "Google Ads", "attribution_method": "Phone", "Revenue": Decimal("900.00"),
-        "Rows": 1, "cost": Decimal("200.000000"), "ROI": Decimal("4.500000"), "Distinct_Businesses": 1,
-        "Distinct_Customers": 1}
-    assert (rows[1].cost, rows[1].ROI) == (Decimal("300.000000"), Decimal("3.333333"))

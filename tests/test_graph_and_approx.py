@@ -47,6 +47,18 @@ def test_components_match_union_find(spark, data_dir):
     assert len(set(got.values())) < len(got)
 
 
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    # A thousand people, each linked to the next one only, in shuffled order.
+    order = [(i * 389) % 1000 for i in range(1000)]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    rounds = []
+    real = graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: rounds.append(1) or real(df))
+    got = graph.linked_groups(spark.range(1001).withColumnRenamed("id", "node"), links).collect()
+    assert {r.node: r.root for r in got} == {i: 0 for i in range(1000)} | {1000: 1000}
+    assert len(rounds) - 2 <= 20
+
+
 def test_shared_switchboard_links_without_pairs(spark):
     # Made-up customers sharing one switchboard number, plus one customer alone.
     contacts = [dict(uid="org-1", ContactID=f"C{i}", phone_number_default="03 9000 0000") for i in range(5)]

@@ -82,20 +82,6 @@ def test_every_tenant_bridge_row_is_found_by_substring(spark, data_dir):
     assert cor.subtract(ref).count() == 0
 
 
-def test_exact_money_report_agrees_with_double_report(spark, data_dir):
-    import dataclasses
-    t = read_tables(spark, f"{data_dir}/sf0.001")
-    plain = {(r.er_id, r.last_touch, r.attribution_method): r for r in Pipeline(t, Settings()).channel_roi_report().collect()}
-    exact = Pipeline(t, dataclasses.replace(Settings(), exact_money=True)).channel_roi_report().collect()
-    assert len(exact) == len(plain)
-    for r in exact:
-        o = plain[(r.er_id, r.last_touch, r.attribution_method)]
-        assert (r.revenue, r.n_rows) == (o.revenue, o.n_rows)
-        for a, b in ((r.cost, o.cost), (r.roi, o.roi)):
-            assert (a is None) == (b is None)
-            assert a is None or abs(float(a) - b) <= 5e-6
-
-
 def test_lag_distribution_adds_up_to_population(p):
     from leadroi.operators import report
     dist = report.lead_lag_distribution(p.lead_lag_population)

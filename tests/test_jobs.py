@@ -27,12 +27,10 @@ def test_report_job_equals_report_and_rerun_replaces_month(spark, data_dir, scra
 
 def test_settle_is_idempotent(spark, data_dir, scratch):
     t = read_tables(spark, f"{data_dir}/sf0.001")
-    keys = audits.FB_KEY
-    once = jobs.settle_feed_job(spark, t.fb_daily, keys, f"{scratch}/fb")
-    twice = jobs.settle_feed_job(spark, t.fb_daily, keys, f"{scratch}/fb")
-    assert normalise([tuple(r) for r in once.collect()]) == normalise([tuple(r) for r in twice.collect()])
-    direct = audits.fb_feed_settle(t.fb_daily)
-    assert normalise([tuple(r) for r in once.collect()]) == normalise([tuple(r) for r in direct.collect()])
+    rows = lambda df: normalise([tuple(r) for r in df.collect()])
+    settle = lambda: rows(jobs.settle_feed_job(spark, t.fb_daily, audits.FB_KEY, f"{scratch}/fb", "1", restates=False))
+    once, twice, direct = settle(), settle(), rows(audits.fb_feed_settle(t.fb_daily))
+    assert once == twice == direct
 
 
 def test_quarantine_counts_match_validation(spark, data_dir, scratch):
@@ -42,19 +40,54 @@ def test_quarantine_counts_match_validation(spark, data_dir, scratch):
     assert {k: v for k, v in counts.items() if v} == by_table
 
 
-def test_settled_row_arriving_later_replaces_recent_row(spark, scratch):
+def _feed(spark, name, rows):
     from builders import d, table
-    # Made-up campaign-day rows: first only the recent feed has the day, then the settled feed.
-    def row(feed, clicks):
-        return dict(customerId="1", segmentsDate=d("2022-06-01"), campaignAdvertisingChannelType="SEARCH",
-                    campaignName="C", campaignId=7, metricsClicks=clicks, metricsCostMicros=0, feed=feed)
-    keys = audits.GADS_KEY
-    first = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("window", 3)]), keys, f"{scratch}/g")
-    assert [(r.feed, r.metricsClicks) for r in first.collect()] == [("window", 3)]
-    second = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("final", 4)]), keys, f"{scratch}/g")
-    assert [(r.feed, r.metricsClicks) for r in second.collect()] == [("final", 4)]
-    third = jobs.settle_feed_job(spark, table(spark, "gads_daily", [row("window", 9)]), keys, f"{scratch}/g")
-    assert [(r.feed, r.metricsClicks) for r in third.collect()] == [("final", 4)]
+    # Made-up campaign days.
+    if name == "fb_daily":
+        rows = [dict(ex_account_id="act_1", date_start=d("2022-06-01"), campaign_name="C", campaign_id=7, clicks=1,
+                     spend=v, feed=feed) for feed, v in rows]
+    else:
+        rows = [dict(customerId="1", segmentsDate=d("2022-06-01"), campaignAdvertisingChannelType="SEARCH", campaignName="C",
+                     campaignId=7, metricsClicks=v, metricsCostMicros=0, feed=feed) for feed, v in rows]
+    return table(spark, name, rows)
+
+
+def test_settled_rows_win_over_recent_ones_and_restated_over_earlier_ones(spark, scratch):
+    def load(name, *rows):
+        out = jobs.settle_feed_job(spark, _feed(spark, "gads_daily", rows), audits.GADS_KEY, f"{scratch}/g", name)
+        return [(r.feed, r.metricsClicks) for r in out.collect()]
+    assert load("1", ("window", 3)) == [("window", 3)]
+    assert load("2", ("final", 4)) == [("final", 4)]
+    assert load("3", ("window", 9)) == [("final", 4)]
+    assert load("4", ("final", 5)) == [("final", 5)]
+    assert load("4", ("final", 5)) == [("final", 5)]
+
+
+def test_settled_rows_of_a_day_may_come_in_two_loads(spark, scratch):
+    from decimal import Decimal
+    def load(name, *spends):
+        rows = _feed(spark, "fb_daily", [("final", Decimal(v)) for v in spends])
+        out = jobs.settle_feed_job(spark, rows, audits.FB_KEY, f"{scratch}/f", name, restates=False)
+        return sorted(int(r.spend) for r in out.collect())
+    assert load("1", 900) == [900]
+    assert load("2", 30, 30) == [30, 30, 900]
+    assert load("2", 30, 30) == [30, 30, 900]
+
+
+def test_tables_are_replaced_by_empty_results(spark, scratch):
+    some = spark.createDataFrame([(1, "x")], "a int, b string")
+    assert jobs.write_table(some, f"{scratch}/t").count() == 1
+    assert jobs.write_table(some.filter("a > 1"), f"{scratch}/t").count() == 0
+    assert jobs.write_table(some.filter("a > 1"), f"{scratch}/p", ["b"]).columns == ["a", "b"]
+
+
+def test_month_counts_from_any_of_its_days():
+    assert Settings(month=dt.date(2022, 6, 15)).month == dt.date(2022, 6, 1)
+
+
+def test_outputs_of_inputs_with_the_same_last_name_are_apart(spark):
+    from leadroi.plans import queries
+    assert queries._out(spark, "/a/raw", "report") != queries._out(spark, "/b/raw", "report")
 
 
 def test_backfill_month_equals_single_month_report(spark, data_dir, scratch):
