@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Code points from which a document is giant, and those of a chunk.
 GIANT, CHUNK = 65_536, 16_384
+#: Documents whose ids a task holds as Python numbers at a time.
+SLICE = 200
 SPACE = "▁"
 #: A state is (end of the last piece, that piece); this one stands before the first piece.
 START = (0, "")
@@ -135,8 +137,10 @@ def encode(docs: DataFrame, model: str, giant_size: int = GIANT, chunk: int = CH
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = _pieces(model).whole.encode(batch["text"].tolist(), num_threads=1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": 0, "ids": ids})
+            for at in range(0, len(batch), SLICE):
+                rows = batch.iloc[at : at + SLICE]
+                ids = _pieces(model).whole.encode(rows["text"].tolist(), num_threads=1)
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "part": 0, "ids": ids})
 
     # A chunk carries as many characters around it as a piece can have.
     margin = 64
@@ -197,8 +201,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     @F.pandas_udf("string")
     def text(ids: pd.Series, part: pd.Series) -> pd.Series:
         pieces = _pieces(model)
-        lists = [x.tolist() for x in ids]
-        return pd.Series([(pieces.plain if k else pieces.whole).decode(x) for k, x in zip(part, lists)], dtype=object)
+        return pd.Series([(pieces.plain if k else pieces.whole).decode(x.tolist()) for k, x in zip(part, ids)], dtype=object)
 
     return encoded.withColumn("text", text("ids", "part"))
 
