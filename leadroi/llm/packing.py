@@ -23,13 +23,15 @@ END = 1
 GROUP_DOCS = 60_000
 #: Cached words of a tokenizer, and their longest length.
 CACHE_WORDS, CACHED_LENGTH = 1_000_000, 48
+#: Marks that may follow the letters of a word.
+MARKS = ".,;:!?%&*#$|"
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
-    Words between spaces are tokenised independently of each other, so each needs the tokenizer
-    only once.
+    Words between spaces are tokenised independently of each other, and so are letters and the
+    marks after them; case doesn't matter.  Each part needs the tokenizer only once.
     """
 
     def __init__(self, path: str):
@@ -38,7 +40,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        letters = word.rstrip(MARKS)
+        if word.isascii() and (low := word.lower()) != word and letters.isalpha():
+            ids = self[low]
+        elif letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHE_WORDS:
                 self.clear()
