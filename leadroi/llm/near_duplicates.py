@@ -4,7 +4,8 @@
 2. Texts that share a band of their signatures are candidates.  Listing all pairs of a bucket
    would grow with the square of its size, so only links between groups that aren't connected
    yet are looked for: first between each text and one pivot of its bucket, in rounds with new
-   pivots, and then between all texts of different groups that are left.
+   pivots, and then between all texts of different groups that are left.  There, a text meets
+   the members of a large group in blocks, each within one task, and needs one link from a block.
 3. Candidate pairs compare their signatures batch by batch, starting with single bits inside the
    join that finds them.  A pair goes as soon as the chance that its similarity reaches the
    threshold falls below the chosen miss probability.
@@ -14,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 from math import ceil, comb
 
@@ -22,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.llm.storage import checkpointed
+from leadroi.llm.storage import stored
 from leadroi.operators.graph import linked_groups
 
 #: Bands of a signature and hashes in each: at similarity 0.8 a pair shares no band once in two million.
@@ -32,6 +34,9 @@ BATCH, MISS = 32, 1e-6
 #: After the first pivot round, others follow while more pairs than this are open for each text in a bucket
 #: and the last round has closed half of them.
 OPEN_PAIRS = 200
+#: Groups with more members than this are compared in blocks.  Blocks hold about so many shingles,
+#: and a task compares about so many texts with one.
+LARGE_GROUP, BLOCK_SHINGLES, BLOCK_TEXTS = 20, 1_000_000, 4096
 #: One bit of each of the first hashes, in 64-bit numbers; join conditions compare them.
 WORDS = 4
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -109,6 +114,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
+@cache
 def least_matches(threshold: float, compared: int) -> int:
     """Matches among the compared hashes below which a pair is given up.
 
@@ -123,22 +129,32 @@ def least_matches(threshold: float, compared: int) -> int:
     return compared
 
 
+def still_possible(same: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows, one for each pair, whose equal hashes leave a chance of the threshold after every batch."""
+    rows = np.arange(len(same))
+    for end in range(BATCH, same.shape[1] + 1, BATCH):
+        rows = rows[same[rows, :end].sum(1) >= least_matches(threshold, end)]
+    return rows
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose signatures leave a chance of the threshold."""
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
         same = np.frombuffer(b"".join(a), "u1").reshape(len(a), -1) == np.frombuffer(b"".join(b), "u1").reshape(len(a), -1)
-        open_pairs = np.arange(len(a))
-        for end in range(BATCH, same.shape[1] + 1, BATCH):
-            open_pairs = open_pairs[same[open_pairs, :end].sum(1) >= least_matches(threshold, end)]
-        return pd.Series(np.isin(np.arange(len(a)), open_pairs))
+        return pd.Series(np.isin(np.arange(len(a)), still_possible(same, threshold)))
 
     sketch = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
     return both.filter(possible("sketch_a", "sketch_b")).select("a", "b")
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents with these ids, stored, so that only their texts take part in joins."""
+    return stored(docs.join(stored(ids.distinct()), "doc_id", "left_semi"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
 
@@ -155,11 +171,87 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 out.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield pd.Series(out, dtype=bool)
 
+    docs = _texts_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
     text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    both = pairs.join(text("a"), "a").join(text("b"), "b")
+    # Pairs are small beside the work that they stand for, so their bytes don't tell how many tasks they need.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "a").sortWithinPartitions("a").join(text("a"), "a").join(text("b"), "b")
     return both.filter(similar("text_a", "text_b")).select("a", "b")
 
 
+class Block:
+    """Some members of a group, with an index from shingles to them."""
+
+    def __init__(self, members: list[tuple[int, bytes, np.ndarray]]):
+        self.ids = [doc_id for doc_id, _, _ in members]
+        self.sketches = np.frombuffer(b"".join(sketch for _, sketch, _ in members), "u1").reshape(len(members), -1)
+        self.sizes = np.array([len(values) for _, _, values in members])
+        values = np.concatenate([values for _, _, values in members])
+        order = values.argsort()
+        self.values, self.owners = values[order], np.repeat(np.arange(len(members)), self.sizes)[order]
+
+    def partner(self, sketch: bytes, values: np.ndarray, percent: int) -> int | None:
+        """A member that is similar enough to a text, if there is one."""
+        near = still_possible(self.sketches == np.frombuffer(sketch, "u1"), percent / 100)
+        if not len(near):
+            return None
+        first, last = np.searchsorted(self.values, values), np.searchsorted(self.values, values, "right")
+        counts = last - first
+        found = np.arange(counts.sum()) + np.repeat(first - counts.cumsum() + counts, counts)
+        shared = np.bincount(self.owners[found], minlength=len(self.ids))[near]
+        similar = near[100 * shared >= percent * (len(values) + self.sizes[near] - shared)]
+        return self.ids[similar[0]] if len(similar) else None
+
+
+def _block_links(open_rows: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of texts with large groups other than their own, one for each block at most.
+
+    A text is compared with the blocks that hold a member from one of its buckets.  Rows of a
+    large group have a block; of two large groups, the members of one look for partners in the other.
+    """
+    place = ["host", "block"]
+    members = open_rows.filter("block is not null").select(F.col("root").alias("host"), "block", "doc_id", "band", "value")
+    hosts = members.select(*place, "band", "value").distinct()
+    asking = open_rows.select("band", "value", "doc_id", "root", F.col("block").isNull().alias("small"))
+    asking = asking.join(hosts, ["band", "value"]).filter("root != host and (small or root < host)").select(*place, "doc_id").distinct()
+    asking = stored(asking)
+    tasks = asking.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("tasks"))
+    held = members.select(*place, "doc_id").distinct().join(tasks, place)
+    held = held.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"), "doc_id")
+    asked = asking.join(tasks, place).select(*place, F.pmod(F.xxhash64("doc_id"), "tasks").alias("task"), F.lit(True).alias("asks"), "doc_id")
+    rows = stored(held.union(asked))
+    rows = rows.join(texts.select("doc_id", "sketch"), "doc_id").join(_texts_of(rows.select("doc_id"), docs), "doc_id")
+    place.append("task")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, current, members, block = WordHashes(), None, [], None
+        for batch in batches:
+            links = []
+            for *at, asks, doc_id, sketch, text in batch.itertuples(index=False, name=None):
+                if at != current:
+                    current, members, block = at, [], None
+                values = shingles(text, size, hashes)
+                if not asks:
+                    members.append((doc_id, sketch, values))
+                    continue
+                block = block or Block(members)
+                other = block.partner(sketch, values, percent)
+                if other is not None:
+                    links.append((min(doc_id, other), max(doc_id, other)))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    # Members come before the texts that ask, so a task holds one block and no more.
+    rows = rows.select(*place, "asks", "doc_id", "sketch", "text").repartition(*place).sortWithinPartitions(*place, "asks")
+    return rows.mapInPandas(compare, "a long, b long")
+
+
+def _groups(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, root) of each text; only texts with links take part in the search for groups."""
+    linked = linked_groups(links.select(F.col("a").alias("node")).union(links.select("b")), links)
+    known = texts.select(F.col("doc_id").alias("node")).join(linked, "node", "left")
+    return stored(known.select("node", F.coalesce("root", "node").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document (doc_id, text).
 
@@ -169,14 +261,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     other text count as one document with several texts.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    signed = checkpointed(signatures(docs, size))
+    signed = stored(signatures(docs, size))
     texts = signed.filter("content is not null").groupBy("content").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands", "bits", "sketch")).alias("first")
     ).select("first.*", "content")
-    texts = checkpointed(texts)
+    texts = stored(texts)
     buckets = texts.select("doc_id", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").select("band", "value")
-    buckets = checkpointed(buckets.join(shared, ["band", "value"]))
+    buckets = stored(buckets.join(shared, ["band", "value"]))
     traits = texts.select("doc_id", "n_shingles", *[F.col("bits")[i].alias(f"bits{i}") for i in range(WORDS)])
     kept_traits = ("doc_id", *traits.columns[1:], "root")
     matching = least_matches((1 + percent / 100) / 2, 64 * WORDS)
@@ -190,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         grouped = buckets.join(known.withColumnRenamed("node", "doc_id"), "doc_id")
         sizes = grouped.groupBy("band", "value", "root").agg(F.count("*").alias("n"))
         mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        mixed = checkpointed(mixed.filter("n * n > same"))
+        mixed = stored(mixed.filter("n * n > same"))
         open_pairs, members = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
         if not open_pairs:
             break
@@ -198,7 +290,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         before = open_pairs
         open_rows = grouped.join(mixed.select("band", "value"), ["band", "value"]).join(traits, "doc_id")
         if finished:
-            other = open_rows
+            large = open_rows.dropDuplicates(["doc_id"]).groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+            large = large.filter(F.col("n") > LARGE_GROUP).select("root", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks"))
+            open_rows = open_rows.join(large, "root", "left").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            open_rows = stored(open_rows)
+            in_blocks = stored(_block_links(open_rows, texts, docs, size, percent))
+            links = in_blocks if links is None else links.union(in_blocks)
+            open_rows = other = open_rows.filter("block is null")
         else:
             order = F.struct(F.xxhash64("doc_id", F.lit(rounds)).alias("order"), *kept_traits)
             other = open_rows.groupBy("band", "value").agg(F.min(order).alias("pivot")).select("band", "value", "pivot.*")
@@ -211,9 +309,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         once = F.col("doc_id") < F.col("doc_id_b") if finished else F.lit(True)
         pairs = open_rows.join(other, ["band", "value"]).filter(alike & once)
         pairs = pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
-        new = checkpointed(_confirmed(checkpointed(_likely(pairs, texts, likeness)), docs, size, percent))
+        new = stored(_confirmed(stored(_likely(pairs, texts, likeness)), docs, size, percent))
         links = new if links is None else links.union(new)
-        known = linked_groups(texts.select(F.col("doc_id").alias("node")), links)
+        known = _groups(texts, links)
         rounds += 1
 
     roots = texts.select("content", F.col("doc_id").alias("node")).join(known, "node").select("content", "root")

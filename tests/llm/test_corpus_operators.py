@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from leadroi.llm import near_duplicates, packing, sharding
@@ -58,7 +59,11 @@ def test_two_pieces_replace_one_that_fits_worse():
     assert bins.tolist() == [0, 1, 0, 0] and sorted(offsets[[0, 2, 3]].tolist()) in ([0, 60, 75], [0, 60, 85])
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("large_group, block_shingles, block_texts", [(20, 1_000_000, 4096), (1, 100, 2)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, large_group, block_shingles, block_texts):
+    monkeypatch.setattr(near_duplicates, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
     rng = np.random.default_rng(2)
     words = np.array([f"w{i}" for i in range(300)])
     texts = []
@@ -89,3 +94,16 @@ def test_pairs_are_given_up_only_when_unlikely():
         least = near_duplicates.least_matches(0.8, compared)
         assert (np.random.default_rng(1).binomial(compared, 0.8, 100_000) < least).sum() <= 10
         assert least > 0.4 * compared
+
+
+def test_a_block_names_a_member_that_is_similar_enough():
+    hashes, rng = near_duplicates.WordHashes(), np.random.default_rng(3)
+    factors, offsets = rng.integers(0, 1 << 32, (2, 288), "u4")
+    base = [f"w{i}" for i in range(100)]
+    row = lambda n: near_duplicates.shingles(" ".join(base[n:] + [f"x{n}.{i}" for i in range(n)]), 1, hashes)
+    sketch = lambda values: near_duplicates._signature(values, factors | np.uint32(1), offsets).astype("u1").tobytes()
+    block = near_duplicates.Block([(n, sketch(row(n)), row(n)) for n in (40, 20, 11)])
+    whole = row(0)
+    # 89 shared of 111 is over 0.8, 80 of 120 and 60 of 140 are not.
+    assert block.partner(sketch(whole), whole, 80) == 11
+    assert block.partner(sketch(whole), whole, 81) is None
