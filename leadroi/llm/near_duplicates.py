@@ -296,7 +296,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             open_rows = stored(open_rows)
             in_blocks = stored(_block_links(open_rows, texts, docs, size, percent))
             links = in_blocks if links is None else links.union(in_blocks)
-            open_rows = other = open_rows.filter("block is null")
+            # Most texts are in a large group by now, and pairs within it need no look.
+            known = _groups(texts, links).withColumnRenamed("node", "doc_id")
+            open_rows = other = open_rows.filter("block is null").drop("root").join(known, "doc_id")
         else:
             order = F.struct(F.xxhash64("doc_id", F.lit(rounds)).alias("order"), *kept_traits)
             other = open_rows.groupBy("band", "value").agg(F.min(order).alias("pivot")).select("band", "value", "pivot.*")
