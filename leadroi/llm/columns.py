@@ -61,11 +61,32 @@ def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFram
     return df.drop(*[f"{n}__{x}" for n in patterns for x in ("found", "gaps", "steps", "sums", "before", "ends")])
 
 
-def rewrite(text: Column, pattern: str, replace: Callable[[Column], Column]) -> Column:
-    """The text with every match replaced by replace(match); the pattern never matches nothing."""
+def with_replaced(df: DataFrame, name: str, text: str, spans: str, mask: str) -> DataFrame:
+    """Add the text column with a mask in place of its spans, one for spans that overlap.
 
-    def joined(found: Column) -> Column:
-        new = F.concat(F.transform(found, replace), F.array(F.lit("")))
-        return F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda gap, x: F.concat(gap, x)), "")
-
-    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), joined)).otherwise(text)
+    Spans are an array of (start, end, ...) in the order of their starts.  A span begins a new mask
+    if all spans before it have ended.  To find a place in a text, Spark counts characters from its
+    start, so each block of spans is looked up in the part of the text that it covers.
+    """
+    zero = F.array(F.lit(0).cast("long"))
+    further = lambda sums, x: F.concat(sums, F.array(F.greatest(F.element_at(sums, -1), x)))
+    whole, found = F.col(f"`{text}`"), F.col(spans)
+    part = lambda i: F.slice(found, i * BLOCK + 1, F.lit(BLOCK))
+    blocks = F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int"))
+    df = df.withColumn("__ends", F.transform(blocks, lambda i: F.aggregate(part(i), zero, lambda a, x: further(a, x["end"]))))
+    df = df.withColumn("__reach", F.aggregate("__ends", zero, lambda a, x: further(a, F.element_at(x, -1))))
+
+    def masked(i: Column) -> Column:
+        low = F.get("__reach", i)
+        covered = F.substring(whole, (low + 1).cast("int"), (F.get("__reach", i + 1) - low).cast("int"))
+
+        def piece(x: Column, end: Column, own: Column) -> Column:
+            before = F.greatest(end, low)
+            gap = F.substring(own, (before - low + 1).cast("int"), (x["start"] - before).cast("int"))
+            return F.when(x["start"] >= before, F.concat(gap, F.lit(mask))).otherwise("")
+
+        return let(covered, lambda own: F.array_join(F.zip_with(part(i), F.slice(F.get("__ends", i), F.lit(1), F.size(part(i))), lambda x, end: piece(x, end, own)), ""))
+
+    rest = F.substring(whole, (F.element_at("__reach", -1) + 1).cast("int"), F.length(whole))
+    clean = F.when(F.size(found) > 0, F.concat(F.array_join(F.transform(blocks, masked), ""), rest)).otherwise(whole)
+    return df.withColumn(name, clean).drop("__ends", "__reach")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.llm.columns import rewrite, with_matches
+from leadroi.llm.columns import with_matches, with_replaced
 
 LABELLED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -78,35 +78,34 @@ def _linked(candidates: Column) -> Column:
     return F.filter(candidates, completed)
 
 
+def _with_candidates(docs: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the secrets in each text, and all candidates as __all."""
+    signs = "|".join(f"(?:{p})" for p in (LABELLED, ACCESS, HEX, KEY))
+    scanned = docs.withColumn("__scanned", F.when(F.col(f"`{text}`").rlike(signs), F.col(f"`{text}`")).otherwise(""))
+    found = with_matches(scanned, "__scanned", {f"__{k}": p for k, p in PATTERNS.items()}).withColumn("__all", _candidates())
+    return found.withColumn(name, _linked(F.col("__all"))).drop("__scanned", *[f"__{k}" for k in KINDS])
+
+
 def with_secrets(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
     """Add the secrets in each text: array of (start, rank, end, value), rank being the place in KINDS.
 
     A null text has none.  Texts without a sign of a secret are read once and no further.
     """
-    signs = "|".join(f"(?:{p})" for p in (LABELLED, ACCESS, HEX, KEY))
-    scanned = docs.withColumn("__scanned", F.when(F.col(f"`{text}`").rlike(signs), F.col(f"`{text}`")).otherwise(""))
-    found = with_matches(scanned, "__scanned", {f"__{k}": p for k, p in PATTERNS.items()}).withColumn("__all", _candidates())
-    linked = found.withColumn(name, _linked(F.col("__all")))
-    return linked.drop("__scanned", "__all", *[f"__{k}" for k in KINDS])
+    return _with_candidates(docs, name, text).drop("__all")
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same rows and columns, with every secret in the text column replaced by a mask.
 
-    A weak part that was linked somewhere in a text is masked wherever it stands there.
+    Secrets that overlap get one mask together.  A weak part that was linked somewhere in a
+    text is masked wherever it stands there.
     """
-    spans = F.col("__spans")
-    clean = F.col(f"`{text}`")
-    for kind, pattern in (("key", KEY), ("endpoint", ENDPOINT)):
-        values = F.transform(F.filter(spans, lambda x: x["rank"] == KINDS.index(kind)), lambda x: x["value"])
-        clean = F.when(F.size(values) > 0, rewrite(clean, pattern, lambda m: F.when(F.array_contains(values, m), F.lit(MASK)).otherwise(m))).otherwise(clean)
-    labelled = lambda m: F.when(F.length(F.regexp_extract(m, LABELLED, 2)) >= 6, F.lit(MASK)).otherwise(m)
-    clean = rewrite(clean, LABELLED, labelled)
-    for pattern in (r"AKIA[A-Z0-9]{16,}", HEX):
-        clean = F.regexp_replace(clean, pattern, MASK)
-    held = with_secrets(docs, "__spans", text)
-    changed = F.when(F.size(spans) > 0, clean).otherwise(F.col(f"`{text}`"))
-    return held.select(*[changed.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    weak = lambda x: x["rank"] >= KINDS.index("key")
+    held = _with_candidates(docs, "__spans", text)
+    held = held.withColumn("__values", F.transform(F.filter("__spans", weak), lambda x: x["value"]))
+    held = held.withColumn("__spans", F.filter("__all", lambda x: ~weak(x) | F.array_contains("__values", x["value"])))
+    whole = with_replaced(held, "__clean", text, "__spans", MASK)
+    return whole.select(*[F.col("__clean").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
