@@ -82,7 +82,7 @@ def _signature(values: np.ndarray, factors: np.ndarray, offsets: np.ndarray) ->
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, content, bands, bits, sketch) of each document.
+    """(row_id, doc_id, n_shingles, content, bands, bits, sketch) of each row.
 
     content identifies the shingle set, bands has a number for each band, bits one bit and
     sketch one byte for each hash.  They are null for texts without words.
@@ -94,10 +94,10 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         factors |= np.uint32(1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
+            for *ids, text in zip(batch["row_id"].array, batch["doc_id"].array, batch["text"].array):
                 values = shingles(text, size, hashes)
                 if not len(values):
-                    rows.append((doc_id, 0, None, None, None, None))
+                    rows.append((*ids, 0, None, None, None, None))
                     continue
                 signature = _signature(values, factors, offsets)
                 bands = np.arange(BANDS, dtype="u8")
@@ -106,12 +106,14 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     bands ^= bands >> np.uint64(31)
                 content = blake2b(values.tobytes(), digest_size=16).digest()
                 bits = np.packbits((signature[: 64 * WORDS] >> np.uint32(8)).astype("u1") & 1).view("i8")
-                rows.append((doc_id, len(values), content, bands.view("i8"), bits, signature.astype("u1").tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "bits", "sketch"]).astype({"doc_id": "Int64"})
+                rows.append((*ids, len(values), content, bands.view("i8"), bits, signature.astype("u1").tobytes()))
+            yield pd.DataFrame(rows, columns=["row_id", "doc_id", "n_shingles", "content", "bands", "bits", "sketch"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>, sketch binary"
+    # As a string, a doc_id keeps all its digits in pandas when others are null.
+    signed = docs.select("row_id", F.col("doc_id").cast("string"), "text").mapInPandas(
+        sign, "row_id long, doc_id string, n_shingles long, content binary, bands array<long>, bits array<long>, sketch binary"
     )
+    return signed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 @cache
@@ -145,14 +147,14 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
         same = np.frombuffer(b"".join(a), "u1").reshape(len(a), -1) == np.frombuffer(b"".join(b), "u1").reshape(len(a), -1)
         return pd.Series(np.isin(np.arange(len(a)), still_possible(same, threshold)))
 
-    sketch = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    sketch = lambda side: sketches.select(F.col("row_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
     return both.filter(possible("sketch_a", "sketch_b")).select("a", "b")
 
 
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """The documents with these ids, stored, so that only their texts take part in joins."""
-    return stored(docs.join(stored(ids.distinct()), "doc_id", "left_semi"))
+    """The rows with these ids, stored, so that only their texts take part in joins."""
+    return stored(docs.join(stored(ids.distinct()), "row_id", "left_semi"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -171,8 +173,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 out.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield pd.Series(out, dtype=bool)
 
-    docs = _texts_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
-    text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    docs = _texts_of(pairs.select(F.col("a").alias("row_id")).union(pairs.select("b")), docs)
+    text = lambda side: docs.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}"))
     # Pairs are small beside the work that they stand for, so their bytes don't tell how many tasks they need.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = pairs.repartition(tasks, "a").sortWithinPartitions("a").join(text("a"), "a").join(text("b"), "b")
@@ -183,7 +185,7 @@ class Block:
     """Some members of a group, with an index from shingles to them."""
 
     def __init__(self, members: list[tuple[int, bytes, np.ndarray]]):
-        self.ids = [doc_id for doc_id, _, _ in members]
+        self.ids = [row_id for row_id, _, _ in members]
         self.sketches = np.frombuffer(b"".join(sketch for _, sketch, _ in members), "u1").reshape(len(members), -1)
         self.sizes = np.array([len(values) for _, _, values in members])
         values = np.concatenate([values for _, _, values in members])
@@ -210,76 +212,81 @@ def _block_links(open_rows: DataFrame, texts: DataFrame, docs: DataFrame, size:
     large group have a block; of two large groups, the members of one look for partners in the other.
     """
     place = ["host", "block"]
-    members = open_rows.filter("block is not null").select(F.col("root").alias("host"), "block", "doc_id", "band", "value")
+    members = open_rows.filter("block is not null").select(F.col("root").alias("host"), "block", "row_id", "band", "value")
     hosts = members.select(*place, "band", "value").distinct()
-    asking = open_rows.select("band", "value", "doc_id", "root", F.col("block").isNull().alias("small"))
-    asking = asking.join(hosts, ["band", "value"]).filter("root != host and (small or root < host)").select(*place, "doc_id").distinct()
+    asking = open_rows.select("band", "value", "row_id", "root", F.col("block").isNull().alias("small"))
+    asking = asking.join(hosts, ["band", "value"]).filter("root != host and (small or root < host)").select(*place, "row_id").distinct()
     asking = stored(asking)
     tasks = asking.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("tasks"))
-    held = members.select(*place, "doc_id").distinct().join(tasks, place)
-    held = held.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"), "doc_id")
-    asked = asking.join(tasks, place).select(*place, F.pmod(F.xxhash64("doc_id"), "tasks").alias("task"), F.lit(True).alias("asks"), "doc_id")
+    held = members.select(*place, "row_id").distinct().join(tasks, place)
+    held = held.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"), "row_id")
+    asked = asking.join(tasks, place).select(*place, F.pmod(F.xxhash64("row_id"), "tasks").alias("task"), F.lit(True).alias("asks"), "row_id")
     rows = stored(held.union(asked))
-    rows = rows.join(texts.select("doc_id", "sketch"), "doc_id").join(_texts_of(rows.select("doc_id"), docs), "doc_id")
+    rows = rows.join(texts.select("row_id", "sketch"), "row_id").join(_texts_of(rows.select("row_id"), docs), "row_id")
     place.append("task")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, current, members, block = WordHashes(), None, [], None
         for batch in batches:
             links = []
-            for *at, asks, doc_id, sketch, text in batch.itertuples(index=False, name=None):
+            for *at, asks, row_id, sketch, text in batch.itertuples(index=False, name=None):
                 if at != current:
                     current, members, block = at, [], None
                 values = shingles(text, size, hashes)
                 if not asks:
-                    members.append((doc_id, sketch, values))
+                    members.append((row_id, sketch, values))
                     continue
                 block = block or Block(members)
                 other = block.partner(sketch, values, percent)
                 if other is not None:
-                    links.append((min(doc_id, other), max(doc_id, other)))
+                    links.append((min(row_id, other), max(row_id, other)))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     # Members come before the texts that ask, so a task holds one block and no more.
-    rows = rows.select(*place, "asks", "doc_id", "sketch", "text").repartition(*place).sortWithinPartitions(*place, "asks")
+    rows = rows.select(*place, "asks", "row_id", "sketch", "text").repartition(*place).sortWithinPartitions(*place, "asks")
     return rows.mapInPandas(compare, "a long, b long")
 
 
 def _groups(texts: DataFrame, links: DataFrame) -> DataFrame:
     """(node, root) of each text; only texts with links take part in the search for groups."""
     linked = linked_groups(links.select(F.col("a").alias("node")).union(links.select("b")), links)
-    known = texts.select(F.col("doc_id").alias("node")).join(linked, "node", "left")
+    known = texts.select(F.col("row_id").alias("node")).join(linked, "node", "left")
     return stored(known.select("node", F.coalesce("root", "node").alias("root")))
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of each document (doc_id, text).
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored, with a number for each row in the column __row."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()))
 
-    Documents are linked if their sets of `size`-word shingles have a Jaccard similarity of
-    `percent` or more; component_id is the smallest doc_id that links lead to.  A text without
-    words is alone.  Rows without a doc_id are left out, and rows that repeat a doc_id with
-    other text count as one document with several texts.
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(row_id, doc_id, n_shingles, component_id, group_id) of each numbered document.
+
+    group_id is the row_id of the group's first document: the one with the smallest doc_id, and
+    of several such rows or of rows without a doc_id the one with the smallest number.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    signed = stored(signatures(docs, size))
+    rows = docs.select(F.col("__row").alias("row_id"), "doc_id", "text")
+    docs = rows.select("row_id", "text")
+    signed = stored(signatures(rows, size))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     texts = signed.filter("content is not null").groupBy("content").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands", "bits", "sketch")).alias("first")
-    ).select("first.*", "content")
+        F.min(F.struct(first.alias("first"), "n_shingles", "bands", "bits", "sketch")).alias("text")
+    ).select("text.first.*", "text.*", "content").drop("first")
     texts = stored(texts)
-    buckets = texts.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    buckets = texts.select("row_id", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").select("band", "value")
     buckets = stored(buckets.join(shared, ["band", "value"]))
-    traits = texts.select("doc_id", "n_shingles", *[F.col("bits")[i].alias(f"bits{i}") for i in range(WORDS)])
-    kept_traits = ("doc_id", *traits.columns[1:], "root")
+    traits = texts.select("row_id", "n_shingles", *[F.col("bits")[i].alias(f"bits{i}") for i in range(WORDS)])
+    kept_traits = ("row_id", *traits.columns[1:], "root")
     matching = least_matches((1 + percent / 100) / 2, 64 * WORDS)
 
     likeness = percent / 100
-    known = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root"))
+    known = texts.select(F.col("row_id").alias("node"), F.col("row_id").alias("root"))
     links = None
     rounds, before, finished = 0, float("inf"), False
     while not finished:
         # Buckets whose texts are in several groups, and how many pairs across groups they hold.
-        grouped = buckets.join(known.withColumnRenamed("node", "doc_id"), "doc_id")
+        grouped = buckets.join(known.withColumnRenamed("node", "row_id"), "row_id")
         sizes = grouped.groupBy("band", "value", "root").agg(F.count("*").alias("n"))
         mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         mixed = stored(mixed.filter("n * n > same"))
@@ -288,19 +295,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             break
         finished = rounds > 0 and (open_pairs <= OPEN_PAIRS * members or open_pairs > before / 2)
         before = open_pairs
-        open_rows = grouped.join(mixed.select("band", "value"), ["band", "value"]).join(traits, "doc_id")
+        open_rows = grouped.join(mixed.select("band", "value"), ["band", "value"]).join(traits, "row_id")
         if finished:
-            large = open_rows.dropDuplicates(["doc_id"]).groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+            large = open_rows.dropDuplicates(["row_id"]).groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
             large = large.filter(F.col("n") > LARGE_GROUP).select("root", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks"))
-            open_rows = open_rows.join(large, "root", "left").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            open_rows = open_rows.join(large, "root", "left").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
             open_rows = stored(open_rows)
             in_blocks = stored(_block_links(open_rows, texts, docs, size, percent))
             links = in_blocks if links is None else links.union(in_blocks)
             # Most texts are in a large group by now, and pairs within it need no look.
-            known = _groups(texts, links).withColumnRenamed("node", "doc_id")
-            open_rows = other = open_rows.filter("block is null").drop("root").join(known, "doc_id")
+            known = _groups(texts, links).withColumnRenamed("node", "row_id")
+            open_rows = other = open_rows.filter("block is null").drop("root").join(known, "row_id")
         else:
-            order = F.struct(F.xxhash64("doc_id", F.lit(rounds)).alias("order"), *kept_traits)
+            order = F.struct(F.xxhash64("row_id", F.lit(rounds)).alias("order"), *kept_traits)
             other = open_rows.groupBy("band", "value").agg(F.min(order).alias("pivot")).select("band", "value", "pivot.*")
         other = other.select("band", "value", *[F.col(c).alias(f"{c}_b") for c in kept_traits])
         alike = (
@@ -308,26 +315,44 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             & (F.col("root") != F.col("root_b"))
             & (sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(WORDS)) <= 64 * WORDS - matching)
         )
-        once = F.col("doc_id") < F.col("doc_id_b") if finished else F.lit(True)
+        once = F.col("row_id") < F.col("row_id_b") if finished else F.lit(True)
         pairs = open_rows.join(other, ["band", "value"]).filter(alike & once)
-        pairs = pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+        pairs = pairs.select(F.least("row_id", "row_id_b").alias("a"), F.greatest("row_id", "row_id_b").alias("b")).distinct()
         new = stored(_confirmed(stored(_likely(pairs, texts, likeness)), docs, size, percent))
         links = new if links is None else links.union(new)
         known = _groups(texts, links)
         rounds += 1
 
-    roots = texts.select("content", F.col("doc_id").alias("node")).join(known, "node").select("content", "root")
-    whole = signed.select("doc_id", "n_shingles", "content").join(roots, "content", "left")
-    return whole.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    # The representative of a group is chosen among those of its texts.
+    found = texts.join(known.withColumnRenamed("node", "row_id"), "row_id").select("content", "root", first.alias("first"))
+    best = found.groupBy("root").agg(F.min("first").alias("first"))
+    best = found.select("content", "root").join(best, "root").select("content", "first")
+    whole = signed.select("row_id", "doc_id", "n_shingles", "content").join(best, "content", "left")
+    return whole.select("row_id", "doc_id", "n_shingles", F.coalesce("first", first).alias("first")).select(
+        "row_id", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("group_id")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, group_id, kept) of each document (doc_id, text).
+
+    Documents are linked if their sets of `size`-word shingles have a Jaccard similarity of
+    `percent` or more; component_id is the smallest doc_id that links lead to.  A text without
+    words is alone.  Each row is a document of its own, also if its doc_id is null or repeats
+    another's; group_id tells groups apart where component_id doesn't, and differs between runs.
+    One row of each group is kept.
+    """
+    groups = _grouped(numbered(docs.select("doc_id", "text")), size, percent)
+    return groups.select("doc_id", "n_shingles", "component_id", "group_id", (F.col("row_id") == F.col("group_id")).alias("kept"))
 
 
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, and its own columns only."""
-    groups = near_duplicate_groups(docs, size, percent)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates, the one with the smallest doc_id, and its own columns only."""
+    held = numbered(docs)
+    kept = _grouped(held, size, percent).filter("row_id = group_id").select(F.col("row_id").alias("__row"))
+    return held.join(kept, "__row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, by two-word shingles and a similarity of 0.8."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicate_groups(docs, size=2).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), size=2)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadroi.llm.storage import stored
+
 #: Code points from which a document is giant, and those of a chunk.
 GIANT, CHUNK = 65_536, 16_384
 #: Documents whose ids a task holds as Python numbers at a time.
@@ -127,12 +129,15 @@ def _marked(text: str) -> str:
 
 
 def encode(docs: DataFrame, model: str, giant_size: int = GIANT, chunk: int = CHUNK) -> DataFrame:
-    """(doc_id, part, ids) of each document (doc_id, text), as the model encodes its whole text.
+    """(doc_id, giant, part, ids) of each document (doc_id, text), as the model encodes its whole text.
 
-    Giant documents have a row for each chunk; their parts in order make up the encoding.  A null
-    text counts as an empty one.  doc_id has to tell giant documents apart.
+    Giant documents have a row for each chunk; their parts in order make up the encoding.  `giant`
+    tells them apart, also if their doc_id is null or repeated; it is null for all others.  A null
+    text counts as an empty one.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    id_type = docs.schema["doc_id"].dataType
+    # As a string, a doc_id keeps all its digits in pandas when others are null.
+    docs = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     giant = F.length("text") >= giant_size
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,16 +145,16 @@ def encode(docs: DataFrame, model: str, giant_size: int = GIANT, chunk: int = CH
             for at in range(0, len(batch), SLICE):
                 rows = batch.iloc[at : at + SLICE]
                 ids = _pieces(model).whole.encode(rows["text"].tolist(), num_threads=1)
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "part": 0, "ids": ids})
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "giant": None, "part": 0, "ids": ids})
 
     # A chunk carries as many characters around it as a piece can have.
     margin = 64
-    parts = docs.filter(giant).withColumn("text", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
+    parts = stored(docs.filter(giant).withColumn("giant", F.monotonically_increasing_id())).withColumn("text", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
     parts = parts.withColumn("size", F.length("text"))
-    parts = parts.select("doc_id", "text", "size", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / chunk).cast("int"))).alias("part"))
+    parts = parts.select("doc_id", "giant", "text", "size", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / chunk).cast("int"))).alias("part"))
     begin = F.greatest(F.lit(0), F.col("part") * chunk - margin)
     parts = parts.select(
-        "doc_id", "part", "size", begin.alias("shift"), F.substring("text", begin + 1, F.lit(chunk + 2 * margin)).alias("text")
+        "doc_id", "giant", "part", "size", begin.alias("shift"), F.substring("text", begin + 1, F.lit(chunk + 2 * margin)).alias("text")
     )
 
     def bounds(row) -> tuple[int, int]:
@@ -161,8 +166,8 @@ def encode(docs: DataFrame, model: str, giant_size: int = GIANT, chunk: int = CH
             rows = []
             for row in batch.itertuples():
                 for (a, p), (b, q) in _pieces(model).transfer(row.text, *bounds(row)):
-                    rows.append((row.doc_id, row.part, a + row.shift, p, b + row.shift, q))
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "a", "p", "b", "q"])
+                    rows.append((row.giant, row.part, a + row.shift, p, b + row.shift, q))
+            yield pd.DataFrame(rows, columns=["giant", "part", "a", "p", "b", "q"])
 
     def resolve(rows: pd.DataFrame) -> pd.DataFrame:
         """Where the one path through all chunks enters and leaves each of them."""
@@ -174,22 +179,23 @@ def encode(docs: DataFrame, model: str, giant_size: int = GIANT, chunk: int = CH
         for i in range(len(steps) - 1, -1, -1):
             reachable = {end for _, end in before[i - 1]} if i else {START}
             enter = next(a for a, b in steps[i] if b == leave and a in reachable)
-            out.append((rows["doc_id"].iloc[0], i, *enter, *leave))
+            out.append((rows["giant"].iloc[0], i, *enter, *leave))
             leave = enter
-        return pd.DataFrame(out, columns=["doc_id", "part", "a", "p", "b", "q"])
+        return pd.DataFrame(out, columns=["giant", "part", "a", "p", "b", "q"])
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = [
                 _pieces(model).trace(r.text, *bounds(r), (r.a - r.shift, r.p), (r.b - r.shift, r.q)) for r in batch.itertuples()
             ]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": batch["part"], "ids": ids})
+            yield batch[["doc_id", "giant", "part"]].assign(ids=ids)
 
-    states = "doc_id long, part int, a long, p string, b long, q string"
-    ends = parts.mapInPandas(matrices, states).groupBy("doc_id").applyInPandas(resolve, states)
-    encoded = "doc_id long, part int, ids array<int>"
-    traced = parts.join(ends, ["doc_id", "part"]).mapInPandas(trace, encoded)
-    return docs.filter(~giant).mapInPandas(whole, encoded).unionByName(traced)
+    states = "giant long, part int, a long, p string, b long, q string"
+    ends = parts.mapInPandas(matrices, states).groupBy("giant").applyInPandas(resolve, states)
+    encoded = "doc_id string, giant long, part int, ids array<int>"
+    traced = parts.join(ends, ["giant", "part"]).mapInPandas(trace, encoded)
+    both = docs.filter(~giant).mapInPandas(whole, encoded).unionByName(traced)
+    return both.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
@@ -210,4 +216,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of every document's text, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), model), model)
-    return encoded.select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+    return encoded.select("doc_id", "giant", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")

@@ -89,6 +89,18 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, large_group
     assert near_duplicates.keep_first(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows_are_documents_too(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    big = 2**60 + 1
+    rows = [(None, a, 1), (None, b, 2), (7, b, 3), (7, b, 4), (big, c, 5), (3, b, 6), (None, None, 7), (None, "", 8), (7, c + " end", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    kept = sorted((r.n, r.doc_id) for r in near_duplicates.keep_first(docs).collect())
+    assert kept == [(1, None), (6, 3), (7, None), (8, None), (9, 7)]
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert len(groups) == len(rows) and len({r.group_id for r in groups}) == sum(r.kept for r in groups) == 5
+    assert sorted(r.component_id or 0 for r in groups) == [0, 0, 0, 3, 3, 3, 3, 7, 7]
+
+
 def test_pairs_are_given_up_only_when_unlikely():
     for compared in (32, 64, 288):
         least = near_duplicates.least_matches(0.8, compared)
