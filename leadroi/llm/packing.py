@@ -4,7 +4,8 @@ Documents longer than a sequence are cut into pieces; all others stay whole.  Pi
 dealt into groups of bounded size, and each group is packed by best-two-fit: fill a sequence
 with the longest piece that fits, again and again; then, instead of the last and smallest
 piece, take two unpacked ones if together they fill its gap better.  A group wastes about one
-part-filled sequence, so thousands of pieces to a group keep the loss small.
+part-filled sequence, so thousands of pieces to a group keep the loss small.  Only lengths are
+packed; token ids join their places afterwards, so the length of texts doesn't add to a group.
 """
 
 from __future__ import annotations
@@ -18,9 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadroi.llm.storage import stored
+
 END = 1
-#: Documents to a group, on average.
-GROUP_DOCS = 60_000
+#: Pieces to a group, on average.
+GROUP_PIECES = 60_000
+#: Documents whose ids a task holds at a time.
+SLICE = 200
 #: Cached words of a tokenizer, and their longest length.
 CACHE_WORDS, CACHED_LENGTH = 1_000_000, 48
 #: Marks that may follow the letters of a word.
@@ -64,11 +69,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
     piece, start (ids before the piece), length, ids_crc32 and, if wanted, ids (32-bit
     little-endian numbers).
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end, step = WordIds(tokenizer), np.array([END], "<u4").tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in (whole.iloc[at : at + SLICE] for whole in batches for at in range(0, len(whole), SLICE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
                 ids = (words.encode(text) if isinstance(text, str) else b"") + end
@@ -76,9 +81,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
                     part = ids[at : at + step]
                     row = doc_id, at // step, at // 4, len(part) // 4, crc32(part)
                     rows.append((*row, part) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    # As a string, a doc_id keeps all its digits in pandas when others are null.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,18 +134,18 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add sequence_id and offset (place in the sequence, gapless from 0) to pieces with a length."""
-    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    sized = pieces.select(*own, group.alias("sequence_id"))
+    held = stored(pieces.withColumn("__piece", F.monotonically_increasing_id()))
+    groups = 1 + held.count() // group_pieces
+    sized = held.select("__piece", "length", F.pmod(F.xxhash64("__piece"), F.lit(groups)).alias("sequence_id"))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=rows["sequence_id"] * (1 << 32) + bins, offset=offsets)
+        return pd.DataFrame({"__piece": rows["__piece"], "sequence_id": rows["sequence_id"] * (1 << 32) + bins, "offset": offsets})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sized.schema) + ", offset long"
-    return sized.groupBy("sequence_id").applyInPandas(fill, schema)
+    places = sized.groupBy("sequence_id").applyInPandas(fill, "__piece long, sequence_id long, offset long")
+    return held.join(places, "__piece").drop("__piece")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, keep_ids: bool = True) -> DataFrame:
@@ -148,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path, capacity, keep_ids), capacity, 1 + docs.count() // GROUP_DOCS)
+    return pack(token_pieces(docs, path, capacity, keep_ids), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

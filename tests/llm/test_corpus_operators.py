@@ -54,6 +54,15 @@ def test_packing_is_whole_gapless_and_tight(odd_texts, tokenizers_dir):
     assert len(places) <= 1 + sum(r.length for r in out) / 60
 
 
+def test_long_texts_are_packed_in_several_groups(spark, tokenizers_dir):
+    docs = spark.createDataFrame([(None, "one two three " * 500), (2**60 + 1, "four five " * 500)], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, f"{tokenizers_dir}/word_bpe_49k.json", 8)
+    out = packing.pack(pieces, 8, group_pieces=100).collect()
+    assert sum(r.length for r in out) == 2502 and {r.doc_id for r in out} == {None, 2**60 + 1}
+    assert len({r.sequence_id >> 32 for r in out}) == 1 + len(out) // 100
+    assert all(len(r.ids) == 4 * r.length for r in out)
+
+
 def test_two_pieces_replace_one_that_fits_worse():
     bins, offsets = packing.best_two_fit(np.array([60, 30, 25, 15]), 100)
     assert bins.tolist() == [0, 1, 0, 0] and sorted(offsets[[0, 2, 3]].tolist()) in ([0, 60, 75], [0, 60, 85])
