@@ -1,8 +1,9 @@
 """SpotSigs fingerprints: chains of content words that follow common words.
 
 Common words stand all over running text but rarely in menus and other boilerplate, so the
-chains behind them, the signatures, describe what a document says.  A fingerprint is the set of
-its signatures' checksums.  Two fingerprints are compared by their Jaccard similarity; where
+chains behind them, the signatures, describe what a document says.  Lists, tables and source code
+have long stretches without common words; chains from these are signatures too, so that a
+fingerprint covers the whole text.  It is the set of its signatures' checksums.  Two fingerprints are compared by their Jaccard similarity; where
 their set lengths alone keep it under a bound, they aren't intersected and count as unlike.
 """
 
@@ -15,9 +16,11 @@ from leadroi.llm.quality_rules import STOP_WORDS
 
 _COMMON = "(?:" + "|".join(sorted({w for line in STOP_WORDS for w in line.split()})) + r")[^\s\p{L}]*+"
 _SKIPPED = rf"(?:{_COMMON}\s++)*+"
-#: A common word with two content words after it; common words between them are passed over.
-CHAIN = rf"(?<!\S){_COMMON}(?=\s++{_SKIPPED}(\S++\s++{_SKIPPED}\S++))"
-#: What texts without a common word are described by.
+_CONTENT = rf"(?!{_COMMON}(?:\s|$))\S++"
+#: Two content words; common words before and between them are passed over.  A chain begins at each
+#: common word, and in stretches without one at each word that the chain before them doesn't hold.
+CHAIN = rf"(?<!\S)(?=\S)(?={_SKIPPED}(\S++(?:\s++{_SKIPPED}\S++)?))(?:{_COMMON}(?=\s)(?:\s++{_CONTENT}){{0,2}}+|\S++)"
+#: What texts of common words only are described by.
 ANY_PAIR = r"(?<!\S)(?=(\S++(?:\s++\S++)?))\S"
 #: Similarities that set lengths keep below this count as 0.
 LEAST = 0.02
@@ -28,7 +31,7 @@ RANGE = 2048
 def fingerprint(text: Column) -> Column:
     """Sorted distinct checksums of a text's signatures; a null or blank text has none."""
     low = F.lower(F.coalesce(text, F.lit("")))
-    found = F.regexp_extract_all(low, F.when(low.rlike(CHAIN), F.lit(CHAIN)).otherwise(F.lit(ANY_PAIR)), F.lit(1))
+    found = F.regexp_extract_all(low, F.when(low.rlike(rf"(?<!\S){_CONTENT}"), F.lit(CHAIN)).otherwise(F.lit(ANY_PAIR)), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.crc32(s.cast("binary")))))
 
 
