@@ -2,19 +2,18 @@
 
 1. Texts with equal shingle sets are one text from here on.
 2. Texts that share a band of their signatures are candidates.  Listing all pairs of a bucket
-   would grow with the square of its size, so only links between groups that aren't connected
-   yet are looked for: first between each text and one pivot of its bucket, in rounds with new
-   pivots, and then between all texts of different groups that are left.  There, a text meets
-   the members of a large group in blocks, each within one task, and needs one link from a block.
-3. Candidate pairs compare their signatures batch by batch, starting with single bits inside the
-   join that finds them.  A pair goes as soon as the chance that its similarity reaches the
-   threshold falls below the chosen miss probability.
-4. The shingle sets of the surviving pairs decide.
+   would grow with the square of its size, so texts are first compared with one pivot of their
+   bucket, which already ties most groups together.  A bucket whose texts are still in several
+   groups is then compared as a whole within tasks: in tiles of two blocks of texts, from which
+   only confirmed links come out, and no more than it takes to tie their groups together.
+3. Pairs compare their signatures batch by batch and go as soon as the chance that their
+   similarity reaches the threshold falls below the chosen miss probability.
+4. The whole shingle sets of the surviving pairs decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import blake2b
 from math import ceil, comb
@@ -34,9 +33,8 @@ BATCH, MISS = 32, 1e-6
 #: After the first pivot round, others follow while more pairs than this are open for each text in a bucket
 #: and the last round has closed half of them.
 OPEN_PAIRS = 200
-#: Groups with more members than this are compared in blocks.  Blocks hold about so many shingles,
-#: and a task compares about so many texts with one.
-LARGE_GROUP, BLOCK_SHINGLES, BLOCK_TEXTS = 20, 1_000_000, 4096
+#: Texts and shingles that a block of a bucket holds, about.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1_000_000
 #: One bit of each of the first hashes, in 64-bit numbers; join conditions compare them.
 WORDS = 4
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -131,11 +129,14 @@ def least_matches(threshold: float, compared: int) -> int:
     return compared
 
 
-def still_possible(same: np.ndarray, threshold: float) -> np.ndarray:
-    """The rows, one for each pair, whose equal hashes leave a chance of the threshold after every batch."""
-    rows = np.arange(len(same))
-    for end in range(BATCH, same.shape[1] + 1, BATCH):
-        rows = rows[same[rows, :end].sum(1) >= least_matches(threshold, end)]
+def still_possible(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows in which two arrays of signatures leave a chance of the threshold after every batch."""
+    rows, matches = np.arange(len(left)), np.zeros(len(left), int)
+    for start in range(0, left.shape[1], BATCH):
+        part = slice(start, start + BATCH)
+        matches = matches + (left[rows, part] == (right[rows, part] if len(right) > 1 else right[:, part])).sum(1)
+        likely = matches >= least_matches(threshold, min(start + BATCH, left.shape[1]))
+        rows, matches = rows[likely], matches[likely]
     return rows
 
 
@@ -144,8 +145,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
-        same = np.frombuffer(b"".join(a), "u1").reshape(len(a), -1) == np.frombuffer(b"".join(b), "u1").reshape(len(a), -1)
-        return pd.Series(np.isin(np.arange(len(a)), still_possible(same, threshold)))
+        left, right = (np.frombuffer(b"".join(x), "u1").reshape(len(a), BANDS * ROWS) for x in (a, b))
+        return pd.Series(np.isin(np.arange(len(a)), still_possible(left, right, threshold)))
 
     sketch = lambda side: sketches.select(F.col("row_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
@@ -181,77 +182,116 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return both.filter(similar("text_a", "text_b")).select("a", "b")
 
 
-class Block:
-    """Some members of a group, with an index from shingles to them."""
+def _by_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each tile, from batches in the order of tiles."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(held):
+            unfinished = held["tile"] == held["tile"].iloc[-1]
+            for _, rows in held[~unfinished].groupby("tile", sort=False):
+                yield rows
+            held = held[unfinished]
+    if held is not None and len(held):
+        yield held
 
-    def __init__(self, members: list[tuple[int, bytes, np.ndarray]]):
-        self.ids = [row_id for row_id, _, _ in members]
-        self.sketches = np.frombuffer(b"".join(sketch for _, sketch, _ in members), "u1").reshape(len(members), -1)
-        self.sizes = np.array([len(values) for _, _, values in members])
-        values = np.concatenate([values for _, _, values in members])
-        order = values.argsort()
-        self.values, self.owners = values[order], np.repeat(np.arange(len(members)), self.sizes)[order]
 
-    def partner(self, sketch: bytes, values: np.ndarray, percent: int) -> int | None:
-        """A member that is similar enough to a text, if there is one."""
-        near = still_possible(self.sketches == np.frombuffer(sketch, "u1"), percent / 100)
-        if not len(near):
-            return None
-        first, last = np.searchsorted(self.values, values), np.searchsorted(self.values, values, "right")
-        counts = last - first
-        found = np.arange(counts.sum()) + np.repeat(first - counts.cumsum() + counts, counts)
-        shared = np.bincount(self.owners[found], minlength=len(self.ids))[near]
-        similar = near[100 * shared >= percent * (len(values) + self.sizes[near] - shared)]
-        return self.ids[similar[0]] if len(similar) else None
+def _candidates(tile: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of texts in a tile, each with those of its likely partners in other groups.
 
-
-def _block_links(open_rows: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) of texts with large groups other than their own, one for each block at most.
-
-    A text is compared with the blocks that hold a member from one of its buckets.  Rows of a
-    large group have a block; of two large groups, the members of one look for partners in the other.
+    A pair that shares several bands is left to the tile of the first one.
     """
-    place = ["host", "block"]
-    members = open_rows.filter("block is not null").select(F.col("root").alias("host"), "block", "row_id", "band", "value")
-    hosts = members.select(*place, "band", "value").distinct()
-    asking = open_rows.select("band", "value", "row_id", "root", F.col("block").isNull().alias("small"))
-    asking = asking.join(hosts, ["band", "value"]).filter("root != host and (small or root < host)").select(*place, "row_id").distinct()
-    asking = stored(asking)
-    tasks = asking.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("tasks"))
-    held = members.select(*place, "row_id").distinct().join(tasks, place)
-    held = held.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"), "row_id")
-    asked = asking.join(tasks, place).select(*place, F.pmod(F.xxhash64("row_id"), "tasks").alias("task"), F.lit(True).alias("asks"), "row_id")
-    rows = stored(held.union(asked))
-    rows = rows.join(texts.select("row_id", "sketch"), "row_id").join(_texts_of(rows.select("row_id"), docs), "row_id")
-    place.append("task")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, current, members, block = WordHashes(), None, [], None
-        for batch in batches:
-            links = []
-            for *at, asks, row_id, sketch, text in batch.itertuples(index=False, name=None):
-                if at != current:
-                    current, members, block = at, [], None
-                values = shingles(text, size, hashes)
-                if not asks:
-                    members.append((row_id, sketch, values))
-                    continue
-                block = block or Block(members)
-                other = block.partner(sketch, values, percent)
-                if other is not None:
-                    links.append((min(row_id, other), max(row_id, other)))
+    sketches = np.frombuffer(b"".join(tile["sketch"]), "u1").reshape(len(tile), -1)
+    bands = np.frombuffer(b"".join(tile["marks"]), "i4").reshape(len(tile), -1)
+    band, side = tile["band"].iloc[0], tile["side"].to_numpy()
+    roots, sizes = tile["root"].to_numpy(), tile["n_shingles"].to_numpy()
+    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    for k, i in enumerate(first):
+        other = second if len(second) else first[k + 1 :]
+        alike = 100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i])
+        other = other[alike & (roots[other] != roots[i])]
+        other = other[(bands[other] == bands[i]).argmax(1) == band] if len(other) else other
+        if len(other):
+            other = other[still_possible(sketches[other], sketches[i : i + 1], percent / 100)]
+        if len(other):
+            yield i, other
+
+
+def _with_likely_partners(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Keeps the (tile, row_id) of texts with a likely partner in their tile."""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in _by_tile(batches):
+            places = [x for i, other in _candidates(tile, percent) for x in (i, *other)]
+            if places:
+                yield tile.iloc[np.unique(places)][["tile", "row_id"]]
+
+    return keep
+
+
+def _tile_links(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Confirmed links (a, b) between the groups of a tile, at most one fewer than it has groups."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for tile in _by_tile(batches):
+            sets = [shingles(text, size, hashes) for text in tile["text"].array]
+            sizes = np.array([len(x) for x in sets])
+            values = np.concatenate(sets)
+            order = values.argsort()
+            values, owners = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            groups, ids, links = tile["root"].to_numpy().copy(), tile["row_id"].to_numpy(), []
+            for i, other in _candidates(tile, percent):
+                start, end = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
+                counts = end - start
+                places = np.arange(counts.sum()) + np.repeat(start - counts.cumsum() + counts, counts)
+                shared = np.bincount(owners[places], minlength=len(sets))[other]
+                for j in other[100 * shared >= percent * (sizes[i] + sizes[other] - shared)]:
+                    if groups[i] != groups[j]:
+                        groups[groups == groups[j]] = groups[i]
+                        links.append((ids[i], ids[j]))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    # Members come before the texts that ask, so a task holds one block and no more.
-    rows = rows.select(*place, "asks", "row_id", "sketch", "text").repartition(*place).sortWithinPartitions(*place, "asks")
-    return rows.mapInPandas(compare, "a long, b long")
+    return link
+
+
+def _compared_buckets(rows: DataFrame, sizes: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that tie the groups of each bucket together, from rows (band, value, row_id, root).
+
+    sizes has the number of texts (n) and shingles (total) of each group in a bucket.  A bucket is cut
+    into blocks: a group that would fill several has blocks of its own, all others share some.  Every
+    two blocks are a tile, unless they belong to the same group.
+    """
+    bucket = ["band", "value"]
+    parts = lambda n, total: F.ceil(F.greatest(n / BLOCK_TEXTS, total / BLOCK_SHINGLES))
+    sizes = sizes.withColumn("parts", parts(F.col("n"), F.col("total"))).withColumn("owner", F.when(F.col("parts") > 1, F.col("root")).otherwise(-1))
+    cut = sizes.groupBy(*bucket, "owner").agg(parts(F.sum("n"), F.sum("total")).alias("parts"))
+    cut = stored(cut)
+    blocks = cut.select(*bucket, "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    own = F.struct("owner", "part")
+    pairs = blocks.select(*bucket, own.alias("x")).join(blocks.select(*bucket, own.alias("y")), bucket)
+    pairs = pairs.filter("x = y and x.owner = -1 or x < y and (x.owner != y.owner or x.owner = -1)")
+    tiles = stored(pairs.withColumn("tile", F.monotonically_increasing_id()))
+    sides = F.when(F.col("x") == F.col("y"), F.array("x")).otherwise(F.array("x", "y"))
+    tiles = tiles.select(*bucket, "tile", F.posexplode(sides).alias("side", "block")).select(*bucket, "tile", "side", "block.*")
+
+    large = cut.filter("owner != -1").select(*bucket, F.col("owner").alias("root"), "owner")
+    rows = rows.join(large, [*bucket, "root"], "left").withColumn("owner", F.coalesce("owner", F.lit(-1).cast("long")))
+    rows = rows.join(cut, [*bucket, "owner"]).withColumn("part", F.pmod(F.xxhash64("row_id"), "parts"))
+    rows = rows.join(tiles, [*bucket, "owner", "part"]).select("tile", "side", "band", "row_id", "root")
+    # Half of each band's number is enough to tell bands apart.
+    marks = F.unhex(F.array_join(F.transform("bands", lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), ""))
+    rows = stored(rows.join(texts.select("row_id", "n_shingles", "sketch", marks.alias("marks")), "row_id"))
+    in_tiles = lambda df: df.repartition("tile").sortWithinPartitions("tile")
+    likely = stored(in_tiles(rows).mapInPandas(_with_likely_partners(percent), "tile long, row_id long"))
+    rows = rows.join(likely, ["tile", "row_id"]).join(_texts_of(likely.select("row_id"), docs), "row_id")
+    return in_tiles(rows).mapInPandas(_tile_links(size, percent), "a long, b long")
 
 
 def _groups(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, root) of each text; only texts with links take part in the search for groups."""
-    linked = linked_groups(links.select(F.col("a").alias("node")).union(links.select("b")), links)
-    known = texts.select(F.col("row_id").alias("node")).join(linked, "node", "left")
-    return stored(known.select("node", F.coalesce("root", "node").alias("root")))
+    """(row_id, root) of each text; only texts with links take part in the search for groups."""
+    linked = linked_groups(links).withColumnRenamed("node", "row_id")
+    return stored(texts.select("row_id").join(linked, "row_id", "left").select("row_id", F.coalesce("root", "row_id").alias("root")))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -273,58 +313,52 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         F.min(F.struct(first.alias("first"), "n_shingles", "bands", "bits", "sketch")).alias("text")
     ).select("text.first.*", "text.*", "content").drop("first")
     texts = stored(texts)
-    buckets = texts.select("row_id", F.posexplode("bands").alias("band", "value"))
+    buckets = texts.select("row_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").select("band", "value")
     buckets = stored(buckets.join(shared, ["band", "value"]))
-    traits = texts.select("row_id", "n_shingles", *[F.col("bits")[i].alias(f"bits{i}") for i in range(WORDS)])
-    kept_traits = ("row_id", *traits.columns[1:], "root")
+    bits = [f"bits{i}" for i in range(WORDS)]
+    traits = texts.select("row_id", *[F.col("bits")[i].alias(name) for i, name in enumerate(bits)])
     matching = least_matches((1 + percent / 100) / 2, 64 * WORDS)
 
-    likeness = percent / 100
-    known = texts.select(F.col("row_id").alias("node"), F.col("row_id").alias("root"))
-    links = None
-    rounds, before, finished = 0, float("inf"), False
-    while not finished:
+    known = texts.select("row_id", F.col("row_id").alias("root"))
+    links, rounds, before = None, 0, float("inf")
+    while True:
         # Buckets whose texts are in several groups, and how many pairs across groups they hold.
-        grouped = buckets.join(known.withColumnRenamed("node", "row_id"), "row_id")
-        sizes = grouped.groupBy("band", "value", "root").agg(F.count("*").alias("n"))
-        mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        mixed = stored(mixed.filter("n * n > same"))
-        open_pairs, members = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
+        grouped = buckets.join(known, "row_id")
+        sizes = grouped.groupBy("band", "value", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+        mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"))
+        # A pivot round has compared both texts of a bucket of two.
+        mixed = stored(mixed.filter((F.col("all") * F.col("all") > F.col("same")) & (F.col("all") > (2 if rounds else 1))))
+        open_pairs, members = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.sum("all")).first()
         if not open_pairs:
             break
-        finished = rounds > 0 and (open_pairs <= OPEN_PAIRS * members or open_pairs > before / 2)
+        mixed = mixed.select("band", "value")
+        open_rows = grouped.join(mixed, ["band", "value"])
+        if rounds and (open_pairs <= OPEN_PAIRS * members or open_pairs > before / 2):
+            sizes = sizes.join(mixed, ["band", "value"])
+            links = links.union(stored(_compared_buckets(open_rows.drop("n_shingles"), sizes, texts, docs, size, percent)))
+            known = _groups(texts, links)
+            break
         before = open_pairs
-        open_rows = grouped.join(mixed.select("band", "value"), ["band", "value"]).join(traits, "row_id")
-        if finished:
-            large = open_rows.dropDuplicates(["row_id"]).groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-            large = large.filter(F.col("n") > LARGE_GROUP).select("root", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks"))
-            open_rows = open_rows.join(large, "root", "left").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
-            open_rows = stored(open_rows)
-            in_blocks = stored(_block_links(open_rows, texts, docs, size, percent))
-            links = in_blocks if links is None else links.union(in_blocks)
-            # Most texts are in a large group by now, and pairs within it need no look.
-            known = _groups(texts, links).withColumnRenamed("node", "row_id")
-            open_rows = other = open_rows.filter("block is null").drop("root").join(known, "row_id")
-        else:
-            order = F.struct(F.xxhash64("row_id", F.lit(rounds)).alias("order"), *kept_traits)
-            other = open_rows.groupBy("band", "value").agg(F.min(order).alias("pivot")).select("band", "value", "pivot.*")
-        other = other.select("band", "value", *[F.col(c).alias(f"{c}_b") for c in kept_traits])
+        open_rows = open_rows.join(traits, "row_id")
+        traits_of_pivot = ("row_id", "n_shingles", "root", *bits)
+        order = F.struct(F.xxhash64("row_id", F.lit(rounds)).alias("order"), *traits_of_pivot)
+        pivots = open_rows.groupBy("band", "value").agg(F.min(order).alias("pivot"))
+        pivots = pivots.select("band", "value", *[F.col(f"pivot.{c}").alias(f"{c}_b") for c in traits_of_pivot])
         alike = (
             (F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent)
             & (F.col("root") != F.col("root_b"))
-            & (sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(WORDS)) <= 64 * WORDS - matching)
+            & (sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_b"))) for name in bits) <= 64 * WORDS - matching)
         )
-        once = F.col("row_id") < F.col("row_id_b") if finished else F.lit(True)
-        pairs = open_rows.join(other, ["band", "value"]).filter(alike & once)
+        pairs = open_rows.join(pivots, ["band", "value"]).filter(alike)
         pairs = pairs.select(F.least("row_id", "row_id_b").alias("a"), F.greatest("row_id", "row_id_b").alias("b")).distinct()
-        new = stored(_confirmed(stored(_likely(pairs, texts, likeness)), docs, size, percent))
+        new = stored(_confirmed(stored(_likely(pairs, texts, percent / 100)), docs, size, percent))
         links = new if links is None else links.union(new)
         known = _groups(texts, links)
         rounds += 1
 
     # The representative of a group is chosen among those of its texts.
-    found = texts.join(known.withColumnRenamed("node", "row_id"), "row_id").select("content", "root", first.alias("first"))
+    found = texts.join(known, "row_id").select("content", "root", first.alias("first"))
     best = found.groupBy("root").agg(F.min("first").alias("first"))
     best = found.select("content", "root").join(best, "root").select("content", "first")
     whole = signed.select("row_id", "doc_id", "n_shingles", "content").join(best, "content", "left")
@@ -334,7 +368,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, group_id, kept) of each document (doc_id, text).
+    """(doc_id, n_shingles, component_id, kept, group_id) of each document (doc_id, text).
 
     Documents are linked if their sets of `size`-word shingles have a Jaccard similarity of
     `percent` or more; component_id is the smallest doc_id that links lead to.  A text without
@@ -343,7 +377,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     One row of each group is kept.
     """
     groups = _grouped(numbered(docs.select("doc_id", "text")), size, percent)
-    return groups.select("doc_id", "n_shingles", "component_id", "group_id", (F.col("row_id") == F.col("group_id")).alias("kept"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("row_id") == F.col("group_id")).alias("kept"), "group_id")
 
 
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -133,24 +133,43 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -50, 50)))
 
 
-def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> Scorer:
+class Sample:
+    """Feature vectors as rows of a matrix that keeps only the filled cells."""
+
+    def __init__(self, used: list[np.ndarray], shares: list[np.ndarray]):
+        self.rows = np.repeat(np.arange(len(used), dtype="i4"), [len(x) for x in used])
+        self.columns = np.concatenate(used).astype("i4")
+        self.values = np.concatenate(shares).astype("f4")
+        self.count, self.width = len(used), BUCKETS + len(STATISTICS)
+
+    def by_column(self, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, cells, self.width)
+
+    def by_row(self, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, cells, self.count)
+
+
+def fit_scorer(sample: Sample, good: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> Scorer:
     """Logistic regression on probabilities as labels, both classes weighted alike, by gradient steps with momentum."""
-    scale = np.sqrt((features**2).mean(0)) + 1e-3
+    scale = np.sqrt(sample.by_column(sample.values**2) / sample.count) + 1e-3
     scale[BUCKETS:] /= 8  # few and telling: they may weigh more than any single word
-    x = (features / scale).astype("f4")
+    x = sample.values / scale[sample.columns].astype("f4")
     weight = np.where(good > 0.5, 0.5 / max(1e-9, (good > 0.5).mean()), 0.5 / max(1e-9, (good <= 0.5).mean())) / len(good)
-    w, b, speed, speed_b = np.zeros(x.shape[1], "f4"), 0.0, 0.0, 0.0
-    rate = 2.0 / max(1.0, float((x**2).sum(1).mean()))
+    w, b, speed, speed_b = np.zeros(sample.width), 0.0, 0.0, 0.0
+    rate = 2.0 / max(1.0, float((x**2).sum() / sample.count))
     for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ w + b, -50, 50))) - good) * weight
-        speed = 0.9 * speed + x.T @ error.astype("f4") + penalty * w
+        error = (1 / (1 + np.exp(-np.clip(sample.by_row(x * w.astype("f4")[sample.columns]) + b, -50, 50))) - good) * weight
+        speed = 0.9 * speed + sample.by_column(x * error.astype("f4")[sample.rows]) + penalty * w
         speed_b = 0.9 * speed_b + error.sum()
         w, b = w - rate * speed, b - rate * speed_b
     return Scorer((w / scale).astype("f4"), float(b))
 
 
 def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Scorer:
-    """Fit a scorer on the texts of a corpus; only vote counts and the sample's features reach the driver."""
+    """Fit a scorer on the texts of a corpus; only vote counts and the sample's features reach the driver.
+
+    Each row is drawn for the sample by itself, so that of equal rows only a share is taken too.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader()
@@ -163,22 +182,17 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Scorer:
             yield pd.DataFrame(rows, columns=["votes", "used", "shares"])
 
     total = docs.count()
-    if not total:
-        return Scorer(np.zeros(BUCKETS + len(STATISTICS), "f4"), 0.0)
-    share = min(1.0, 0.9 * sample_docs / total)
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))
+    chosen = F.rand(7) < min(1.0, 0.9 * sample_docs / max(1, total))
     read_docs = docs.select("text", chosen.alias("chosen")).mapInPandas(read, "votes int, used array<int>, shares array<float>")
-    counted = read_docs.groupBy("votes").agg(
-        F.count("*").alias("rows"), F.collect_list(F.when(F.size("used") > 0, F.struct("used", "shares"))).alias("sample")
-    ).toPandas()
-    posterior = pattern_posteriors(counted["votes"].to_numpy(), counted["rows"].to_numpy(float))
-    rows = [(row, p) for sample, p in zip(counted["sample"], posterior) for row in sample][:sample_docs]
-    features = np.zeros((len(rows), BUCKETS + len(STATISTICS)), "f4")
-    for i, (row, _) in enumerate(rows):
-        features[i, np.asarray(row["used"], int)] = row["shares"]
-    if not rows:
+    drawn = F.collect_list(F.when(F.size("used") > 0, F.struct("used", "shares")))
+    # Sorted, the same sample gives the same fit, whichever task ends first.
+    counted = read_docs.groupBy("votes").agg(F.count("*").alias("rows"), F.array_sort(drawn).alias("sample")).orderBy("votes")
+    counted = counted.select("votes", "rows", "sample.used", "sample.shares").toPandas()
+    if not counted["used"].map(len).sum():
         return Scorer(np.zeros(BUCKETS + len(STATISTICS), "f4"), 0.0)
-    return fit_scorer(features, np.array([p for _, p in rows]))
+    posterior = pattern_posteriors(counted["votes"].to_numpy(), counted["rows"].to_numpy(float))
+    sample = Sample([x for rows in counted["used"] for x in rows], [x for rows in counted["shares"] for x in rows])
+    return fit_scorer(sample, np.repeat(posterior, counted["used"].map(len)))
 
 
 def with_quality(docs: DataFrame, scorer: Scorer, name: str = "quality_score", text: str = "text") -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from leadroi.sources.storage import stored, work_dir
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that spark.checkpoint.dir names.
+__all__ = ["checkpointed", "shared_folder", "stored"]
 
-    Only a session without that setting, such as a test's, gets a folder of its own.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="spark-checkpoints-"))
-    return context.getCheckpointDir()
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that spark.checkpoint.dir names; every executor has to see it."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
+    return work_dir(spark)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -26,13 +23,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, written to the shared folder as a compressed table and read from there.
-
-    It takes a fraction of a checkpoint's space, and Spark knows its size when it plans joins.
-    """
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,9 +69,8 @@ def test_two_pieces_replace_one_that_fits_worse():
     assert bins.tolist() == [0, 1, 0, 0] and sorted(offsets[[0, 2, 3]].tolist()) in ([0, 60, 75], [0, 60, 85])
 
 
-@pytest.mark.parametrize("large_group, block_shingles, block_texts", [(20, 1_000_000, 4096), (1, 100, 2)])
-def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, large_group, block_shingles, block_texts):
-    monkeypatch.setattr(near_duplicates, "LARGE_GROUP", large_group)
+@pytest.mark.parametrize("block_shingles, block_texts", [(1_000_000, 1024), (1_000_000, 3), (150, 1024)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block_shingles, block_texts):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
     rng = np.random.default_rng(2)
@@ -78,7 +78,8 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, large_group
     texts = []
     for _ in range(12):
         base = rng.choice(words, 60)
-        for edits in (0, 0, 1, 2, 4, 6):
+        # The first text has many copies that are about as similar as links have to be.
+        for edits in (0, 0, 1, 2, 4, 6) if texts else [0] * 3 + [4, 5, 6] * 15:
             copy = base.copy()
             copy[rng.integers(0, 60, edits)] = rng.choice(words, edits)
             texts.append(" ".join(copy))
@@ -117,14 +118,20 @@ def test_pairs_are_given_up_only_when_unlikely():
         assert least > 0.4 * compared
 
 
-def test_a_block_names_a_member_that_is_similar_enough():
-    hashes, rng = near_duplicates.WordHashes(), np.random.default_rng(3)
+def test_a_tile_ties_its_groups_with_few_links():
+    """Texts of one tile, made up: 89 shared words of 111 are over 0.8, 80 of 120 and 60 of 140 are not."""
+    rng, hashes = np.random.default_rng(3), near_duplicates.WordHashes()
     factors, offsets = rng.integers(0, 1 << 32, (2, 288), "u4")
-    base = [f"w{i}" for i in range(100)]
-    row = lambda n: near_duplicates.shingles(" ".join(base[n:] + [f"x{n}.{i}" for i in range(n)]), 1, hashes)
-    sketch = lambda values: near_duplicates._signature(values, factors | np.uint32(1), offsets).astype("u1").tobytes()
-    block = near_duplicates.Block([(n, sketch(row(n)), row(n)) for n in (40, 20, 11)])
-    whole = row(0)
-    # 89 shared of 111 is over 0.8, 80 of 120 and 60 of 140 are not.
-    assert block.partner(sketch(whole), whole, 80) == 11
-    assert block.partner(sketch(whole), whole, 81) is None
+    text = lambda n: " ".join([f"w{i}" for i in range(n, 100)] + [f"x{n}.{i}" for i in range(n)])
+    rows = []
+    for row_id, n in enumerate((0, 40, 20, 11, 0)):
+        values = near_duplicates.shingles(text(n), 1, hashes)
+        sketch = near_duplicates._signature(values, factors | np.uint32(1), offsets).astype("u1").tobytes()
+        rows.append((5, 0, 0, row_id, row_id, 100, sketch, bytes(4 * near_duplicates.BANDS), text(n)))
+    tile = pd.DataFrame(rows, columns=["tile", "side", "band", "row_id", "root", "n_shingles", "sketch", "marks", "text"])
+    links = lambda tile, percent: pd.concat(near_duplicates._tile_links(1, percent)([tile[:2], tile[2:]])).values.tolist()
+    assert links(tile, 80) == [[0, 3], [0, 4]]
+    assert links(tile, 81) == [[0, 4]]
+    assert links(tile.assign(root=1), 80) == []
+    assert links(tile.assign(side=[0, 0, 1, 1, 1]), 80) == [[0, 3], [0, 4]]
+    assert links(tile.assign(band=1), 80) == []
