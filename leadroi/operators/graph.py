@@ -1,133 +1,123 @@
 """People across customers, sales and leads: connected components of shared keys.
 
-The graph is kept bipartite, node to attribute (a phone key, an email or a browser
-id), instead of listing node pairs: a switchboard number on ten thousand customers is
-ten thousand edges, not fifty million.  Components are found in rounds whose number
-grows with the logarithm of the longest chain; each round is checkpointed, so lineage
-stays short and a lost executor recomputes one round, not all of them.
+Rows that share a phone key, an email or a browser id belong to one person.  Each key links its
+rows to one of them, never to each other: a switchboard number on ten thousand customers is ten
+thousand links, not fifty million.  Groups are found on row numbers, in rounds that join nodes
+into one, so each round has a smaller graph than the one before.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadroi.functions import phones, text
-
-
-def _phone_values(df: DataFrame, id_cols: list[str], columns: tuple[str, ...]) -> DataFrame:
-    raw = df.select(*id_cols, F.explode(F.array(*columns)).alias("raw"))
-    ok = F.col("raw").isNotNull() & (F.lower(F.trim("raw")) != "anonymous") & phones.has_digit(F.col("raw"))
-    return raw.filter(ok).select(*id_cols, F.lit("phone").alias("kind"), phones.rule_c(F.col("raw")).alias("value"))
-
-
-def _email_values(df: DataFrame, id_cols: list[str], columns: tuple[str, ...]) -> DataFrame:
-    raw = df.select(*id_cols, F.explode(F.array(*columns)).alias("raw"))
-    return raw.select(*id_cols, F.lit("email").alias("kind"), text.normal_email(F.col("raw")).alias("value")).filter(
-        F.col("value").isNotNull()
-    )
-
-
-def _client_values(df: DataFrame, id_cols: list[str], column: str) -> DataFrame:
-    value = text.strip_client_prefix(F.col(column))
-    return df.select(*id_cols, F.lit("client").alias("kind"), value.alias("value")).filter(
-        F.col("value").isNotNull() & (F.col("value") != "")
+from leadroi.sources.storage import stored
+
+#: Columns of the raw tables that hold keys, by the kind of key.
+CONTACT_KEYS = {
+    "phone": ("phone_number_default", "phone_number_ddi", "phone_number_mobile", "phone_number_fax"),
+    "email": ("EmailAddress",),
+}
+SALE_KEYS = {"phone": ("mobile_number", "land_line", "secondary_phone_number"), "email": ("email", "secondary_email")}
+CALL_KEYS = {"phone": ("caller",), "client": ("googleClientId",)}
+FORM_KEYS = {"phone": ("caller",), "email": ("email",), "client": ("googleClientId",)}
+#: So few links are left to a single task: a round over the cluster would take longer than all of them.
+LAST_LINKS = 100_000
+
+
+def _key(kind: str, raw: Column) -> Column:
+    """The key that a raw value stands for, or null."""
+    if kind == "phone":
+        return F.when((F.lower(F.trim(raw)) != "anonymous") & phones.has_digit(raw), phones.rule_c(raw))
+    if kind == "email":
+        return text.normal_email(raw)
+    client = text.strip_client_prefix(raw)
+    return F.when(client != "", client)
+
+
+def _people(rows: DataFrame, prefix: str, name: str, keys: dict[str, tuple[str, ...]]) -> DataFrame:
+    """(er_id, node, keys) of each row; keys is an array of (kind, value)."""
+    found = [F.struct(F.lit(kind).alias("kind"), _key(kind, F.col(c)).alias("value")) for kind, columns in keys.items() for c in columns]
+    return rows.select("er_id", F.concat(F.lit(prefix), F.col(name)).alias("node"), F.array(*found).alias("keys"))
+
+
+def identity_rows(
+    contacts: DataFrame, org_bridge: DataFrame, sales: DataFrame, calls: DataFrame, call_bridge: DataFrame, forms: DataFrame
+) -> DataFrame:
+    """(er_id, node, keys) of every customer, sale, call and form of every tenant."""
+    contacts = contacts.join(org_bridge.withColumnRenamed("external_id", "uid"), "uid")
+    calls = calls.join(call_bridge.withColumnRenamed("external_id", "account"), "account")
+    rows = (
+        _people(contacts, "contact:", "ContactID", CONTACT_KEYS)
+        .union(_people(sales, "sale:", "uid", SALE_KEYS))
+        .union(_people(calls, "call:", "uid", CALL_KEYS))
+        .union(_people(forms, "form:", "submissionId", FORM_KEYS))
     )
+    return rows.filter(F.col("er_id").isNotNull() & F.col("node").isNotNull())
 
 
-def _node(prefix: str, column: str) -> Column:
-    return F.concat(F.lit(prefix), F.col(column)).alias("node")
+def _last_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(node, root) of the links (a, b) of one task."""
+    above: dict[int, int] = {}
 
+    def root(node: int) -> int:
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
 
-def identity_attributes(
-    contacts: DataFrame, org_bridge: DataFrame, sales: DataFrame, calls: DataFrame, call_bridge: DataFrame,
-    forms: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """(nodes (er_id, node), edges (er_id, node, kind, value)) of every tenant."""
-    c = contacts.join(org_bridge.withColumnRenamed("external_id", "uid"), "uid").select(
-        "er_id", _node("contact:", "ContactID"), "EmailAddress", "phone_number_default", "phone_number_ddi",
-        "phone_number_mobile", "phone_number_fax",
-    )
-    s = sales.select("er_id", _node("sale:", "uid"), "mobile_number", "land_line", "secondary_phone_number",
-                     "email", "secondary_email")
-    k = calls.join(call_bridge.withColumnRenamed("external_id", "account"), "account").select(
-        "er_id", _node("call:", "uid"), "caller", "googleClientId"
-    )
-    f = forms.select("er_id", _node("form:", "submissionId"), "caller", "email", "googleClientId")
-    ids = ["er_id", "node"]
-    edges = (
-        _phone_values(c, ids, ("phone_number_default", "phone_number_ddi", "phone_number_mobile", "phone_number_fax"))
-        .unionByName(_email_values(c, ids, ("EmailAddress",)))
-        .unionByName(_phone_values(s, ids, ("mobile_number", "land_line", "secondary_phone_number")))
-        .unionByName(_email_values(s, ids, ("email", "secondary_email")))
-        .unionByName(_phone_values(k, ids, ("caller",)))
-        .unionByName(_client_values(k, ids, "googleClientId"))
-        .unionByName(_phone_values(f, ids, ("caller",)))
-        .unionByName(_email_values(f, ids, ("email",)))
-        .unionByName(_client_values(f, ids, "googleClientId"))
-        .distinct()
-    )
-    nodes = c.select(*ids).unionByName(s.select(*ids)).unionByName(k.select(*ids)).unionByName(f.select(*ids))
-    return nodes.filter(F.col("er_id").isNotNull() & F.col("node").isNotNull()).distinct(), edges
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            a, b = root(a), root(b)
+            above[max(a, b)] = min(a, b)
+    yield pd.DataFrame([(node, root(node)) for node in list(above)], columns=["node", "root"], dtype="int64")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that computes ``df`` once.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(node, root) of every node that links (a, b) tie to another: nodes tied directly or through others share a root.
 
-    Checkpoints go to the shared folder the session names in ``spark.checkpoint.dir``.
-    Writing a checkpoint recomputes the plan unless it is persisted, so it is kept in
-    memory (spilling to disk) while the checkpoint is written, then released.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        context.setCheckpointDir(folder)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
-
-
-def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, root): nodes connected by links (a, b), directly or through others, share a root.
-
-    The root is the smallest node of the group.  Every link's ends must be among the nodes.
-    Each node points to a smaller one of its group.  In a round it learns where its
-    neighbours' parents point, passes the smallest on to its own parent, and skips a step
-    towards the root.  Paths shorten by about half each time, so the rounds grow with the
-    logarithm of the longest chain.
+    Nodes are whole numbers.  In each round every node joins the first of its neighbours in the
+    round's order, or stays if it comes first itself; the nodes that were joined and the links
+    between them are the next round's graph.  The first order is that of the numbers, which folds
+    stars at once; random ones follow, under which a chain of any kind shrinks by a constant share.
+    The last links, of a bounded number, are settled in one task.
     """
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct())
-    parents = checkpointed(nodes.select("node", F.col("node").alias("parent")).distinct())
-    while True:
-        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        grand = parents.join(above, "parent")
-        around = both.join(grand.select(F.col("node").alias("b"), "grand"), "b").groupBy("a").agg(F.min("grand").alias("near"))
-        seen = grand.join(around.withColumnRenamed("a", "node"), "node", "left")
-        own = seen.select("node", F.least("grand", "near").alias("next"), "parent")
-        passed = seen.filter("near < grand").select(
-            F.col("parent").alias("node"), F.col("near").alias("next"), F.lit(None).cast(parents.schema["parent"].dataType).alias("parent")
-        )
-        new = checkpointed(own.union(passed).groupBy("node").agg(F.min("next").alias("next"), F.min("parent").alias("parent")))
-        settled = new.filter("next != parent").isEmpty()
-        parents = new.select("node", F.col("next").alias("parent"))
-        if settled:
-            return parents.withColumnRenamed("parent", "root")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(er_id, node, component): component is the smallest node text it is connected to.
-
-    Attributes are nodes of the graph too, so a number shared by many customers adds one
-    link for each of them and no pairs.
+    ordered = lambda df: stored(df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct())
+    links = ordered(links)
+    joined = []
+    while links.count() > LAST_LINKS:
+        place = (lambda c, turn=len(joined): F.xxhash64(c, F.lit(turn))) if joined else F.col
+        both = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(links.select("b", "a"))
+        first = both.groupBy("node").agg(F.min_by("near", place("near")).alias("near"))
+        level = stored(first.select("node", F.when(place("near") < place("node"), F.col("near")).otherwise(F.col("node")).alias("root")))
+        joined.append(level)
+        for end in ("a", "b"):
+            links = links.join(level.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+        links = ordered(links)
+    groups = links.coalesce(1).mapInPandas(_last_groups, "node long, root long")
+    for level in reversed(joined):
+        later = stored(groups).select(F.col("node").alias("root"), F.col("root").alias("last"))
+        groups = level.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    return groups
+
+
+def connected_components(rows: DataFrame) -> DataFrame:
+    """(er_id, node, component) from rows (er_id, node, keys): component is the smallest node text connected to a node.
+
+    Rows of one tenant are connected if they share a node text or a key (kind, value); null values connect nothing.
     """
-    person = F.struct("er_id", F.lit("").alias("kind"), F.col("node").alias("value"))
-    attribute = F.struct("er_id", "kind", "value")
-    links = edges.select(person.alias("a"), attribute.alias("b"))
-    everything = nodes.select(person.alias("node")).union(links.select("b"))
-    roots = linked_groups(everything, links).filter("node.kind = ''")
-    # The empty kind sorts before all others, so the smallest node of a group is a person.
-    return roots.select("node.er_id", F.col("node.value").alias("node"), F.col("root.value").alias("component"))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    own = F.array(F.struct(F.lit("node").alias("kind"), F.col("node").alias("value")))
+    held = rows.select("row", "er_id", F.explode(F.array_distinct(F.concat("keys", own))).alias("key")).filter("key.value is not null")
+    held = held.select("row", "er_id", "key.*")
+    key = ["er_id", "kind", "value"]
+    shared = held.groupBy(*key).agg(F.min("row").alias("first"), F.max("row").alias("last")).filter("first != last").drop("last")
+    links = held.join(shared, key).select(F.col("first").alias("a"), F.col("row").alias("b"))
+    roots = stored(linked_groups(links))
+    named = rows.select("row", "er_id", "node").join(roots.withColumnRenamed("node", "row"), "row", "left")
+    named = named.select("er_id", "node", F.coalesce("root", "row").alias("root")).distinct()
+    smallest = named.groupBy("root").agg(F.min("node").alias("component"))
+    return named.join(smallest, "root").select("er_id", "node", "component")

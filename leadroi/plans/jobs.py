@@ -20,14 +20,6 @@ from leadroi.settings import Settings
 from leadroi.sources.tables import read_tables
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``df`` and read it back, with the same columns if it is empty too."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or ()).parquet(path)

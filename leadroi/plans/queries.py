@@ -19,6 +19,7 @@ from leadroi.streaming.jobs import StreamPaths
 from leadroi.operators.attribution import CONVERSION
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import CORRECTED, Settings
+from leadroi.sources.storage import work_dir
 from leadroi.sources.tables import read_tables
 
 CONTACT_MATCH = matching.CONTACT_MATCH
@@ -395,16 +396,15 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """People per tenant: customers, sales, calls and forms linked by shared keys."""
     t = read_tables(spark, folder)
     p = Pipeline(t, Settings(mode=CORRECTED))
-    nodes, edges = graph.identity_attributes(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls,
-                                             p.call_bridge, t.web_forms)
-    return graph.connected_components(nodes, edges)
+    rows = graph.identity_rows(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls, p.call_bridge, t.web_forms)
+    return graph.connected_components(rows)
 
 
 # ------------------------------------------------------------------ jobs writing tables
 
 def _out(spark: SparkSession, folder: str, job: str) -> str:
     tag = quote(folder.rstrip("/"), safe="").replace("%", "_")
-    return f"{jobs.work_dir(spark)}/leadroi-tables/{tag}/{job}"
+    return f"{work_dir(spark)}/leadroi-tables/{tag}/{job}"
 
 
 def channel_roi_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import tables
@@ -37,11 +38,13 @@ def _union_find(nodes, edges):
 def test_components_match_union_find(spark, data_dir):
     t = read_tables(spark, f"{data_dir}/sf0.001")
     p = Pipeline(t, Settings(mode=CORRECTED))
-    nodes, edges = graph.identity_attributes(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls,
-                                             p.call_bridge, t.web_forms)
-    got = {(r.er_id, r.node): r.component for r in graph.connected_components(nodes, edges).collect()}
-    node_list = [(r.er_id, r.node) for r in nodes.collect()]
-    edge_list = [((r.er_id, r.node), (r.er_id, r.kind, r.value)) for r in edges.collect()]
+    rows = graph.identity_rows(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls, p.call_bridge, t.web_forms)
+    found = graph.connected_components(rows).collect()
+    got = {(r.er_id, r.node): r.component for r in found}
+    assert len(got) == len(found)
+    rows = rows.collect()
+    node_list = list({(r.er_id, r.node) for r in rows})
+    edge_list = [((r.er_id, r.node), (r.er_id, k.kind, k.value)) for r in rows for k in r["keys"] if k.value is not None]
     want = {k: v[1] for k, v in _union_find(node_list, edge_list).items()}
     assert got == want
     assert len(set(got.values())) < len(got)
@@ -51,12 +54,26 @@ def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
     # A thousand people, each linked to the next one only, in shuffled order.
     order = [(i * 389) % 1000 for i in range(1000)]
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
-    rounds = []
-    real = graph.checkpointed
-    monkeypatch.setattr(graph, "checkpointed", lambda df: rounds.append(1) or real(df))
-    got = graph.linked_groups(spark.range(1001).withColumnRenamed("id", "node"), links).collect()
-    assert {r.node: r.root for r in got} == {i: 0 for i in range(1000)} | {1000: 1000}
-    assert len(rounds) - 2 <= 20
+    sizes = []
+    real = graph.stored
+    monkeypatch.setattr(graph, "LAST_LINKS", 0)
+    monkeypatch.setattr(graph, "stored", lambda df: sizes.append(real(df)) or sizes[-1])
+    got = {r.node: r.root for r in graph.linked_groups(links).collect()}
+    assert len(got) == 1000 and len(set(got.values())) == 1
+    links_left = [df.count() for df in sizes if df.columns == ["a", "b"]]
+    assert len(links_left) <= 20 and links_left == sorted(links_left, reverse=True)
+
+
+@pytest.mark.parametrize("last_links", [0, 10, 1000])
+def test_links_of_every_shape(spark, monkeypatch, last_links):
+    monkeypatch.setattr(graph, "LAST_LINKS", last_links)
+    links = [(1, 2), (2, 1), (5, 5), (7, 9), (9, 8), (20, 3), (3, 2), (8, 7)] + [(100, i) for i in range(101, 160)] + [(99, 159)]
+    got = {r.node: r.root for r in graph.linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
+    groups = {}
+    for node, root in got.items():
+        groups.setdefault(root, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3, 20], [7, 8, 9], [99, *range(100, 160)]]
+    assert graph.linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_shared_switchboard_links_without_pairs(spark):
@@ -65,9 +82,8 @@ def test_shared_switchboard_links_without_pairs(spark):
     contacts.append(dict(uid="org-1", ContactID="Z", phone_number_default="0411 111 111"))
     t = tables(spark, tenants=[dict(er_id="T1", xe_id="org-1")], acc_contacts=contacts)
     p = Pipeline(t, Settings(mode=CORRECTED))
-    nodes, edges = graph.identity_attributes(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls,
-                                             p.call_bridge, t.web_forms)
-    comp = {r.node: r.component for r in graph.connected_components(nodes, edges).collect()}
+    rows = graph.identity_rows(t.acc_contacts, p.org_bridge, t.sheet_sales, t.tracked_calls, p.call_bridge, t.web_forms)
+    comp = {r.node: r.component for r in graph.connected_components(rows).collect()}
     assert {comp[f"contact:C{i}"] for i in range(5)} == {"contact:C0"}
     assert comp["contact:Z"] == "contact:Z"
 
