@@ -3,8 +3,8 @@
 Common words stand all over running text but rarely in menus and other boilerplate, so the
 chains behind them, the signatures, describe what a document says.  Lists, tables and source code
 have long stretches without common words; chains from these are signatures too, so that a
-fingerprint covers the whole text.  It is the set of its signatures' checksums.  Two fingerprints are compared by their Jaccard similarity; where
-their set lengths alone keep it under a bound, they aren't intersected and count as unlike.
+fingerprint covers the whole text.  It is the set of its signatures' checksums, and two
+fingerprints are compared by their Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from leadroi.llm.quality_rules import STOP_WORDS
 
 _COMMON = "(?:" + "|".join(sorted({w for line in STOP_WORDS for w in line.split()})) + r")[^\s\p{L}]*+"
-_SKIPPED = rf"(?:{_COMMON}\s++)*+"
+#: Common words that are passed over in a row; the next word counts as content whatever it is.
+_SKIPPED = rf"(?:{_COMMON}\s++){{0,30}}+"
 _CONTENT = rf"(?!{_COMMON}(?:\s|$))\S++"
 #: Two content words; common words before and between them are passed over.  A chain begins at each
 #: common word, and in stretches without one at each word that the chain before them doesn't hold.
 CHAIN = rf"(?<!\S)(?=\S)(?={_SKIPPED}(\S++(?:\s++{_SKIPPED}\S++)?))(?:{_COMMON}(?=\s)(?:\s++{_CONTENT}){{0,2}}+|\S++)"
 #: What texts of common words only are described by.
 ANY_PAIR = r"(?<!\S)(?=(\S++(?:\s++\S++)?))\S"
-#: Similarities that set lengths keep below this count as 0.
-LEAST = 0.02
 #: Documents with neighbouring ids that are ordered together, at most.
 RANGE = 2048
 
@@ -36,12 +35,12 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two fingerprints, pruned by their lengths; two empty ones are alike."""
+    """Jaccard similarity of two fingerprints; two empty ones are alike, and an empty one is like no other."""
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     shared = F.size(F.array_intersect(a, b))
     return (
         F.when(longer == 0, 1.0)
-        .when(shorter < LEAST * longer, 0.0)
+        .when(shorter == 0, 0.0)
         .when(a == b, 1.0)
         .otherwise(shared / (shorter + longer - shared))
     )

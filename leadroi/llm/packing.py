@@ -28,8 +28,9 @@ GROUP_PIECES = 60_000
 SLICE = 200
 #: Cached words of a tokenizer, and their longest length.
 CACHE_WORDS, CACHED_LENGTH = 1_000_000, 48
-#: Marks that may follow the letters of a word.
-MARKS = ".,;:!?%&*#$|"
+#: Marks that may follow the letters of a word, and the letters that surely end before them: some later
+#: ones, such as a capital I with a dot, end in a mark of their own for the tokenizer.
+MARKS, LAST_LETTER = ".,;:!?%&*#$|", "\u012f"
 
 
 class WordIds(dict):
@@ -48,7 +49,7 @@ class WordIds(dict):
         letters = word.rstrip(MARKS)
         if word.isascii() and (low := word.lower()) != word and letters.isalpha():
             ids = self[low]
-        elif letters != word and letters.isalpha():
+        elif letters != word and letters.isalpha() and max(letters) <= LAST_LETTER:
             ids = self[letters] + self[word[len(letters) :]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

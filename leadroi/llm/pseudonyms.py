@@ -8,12 +8,15 @@ whose parts have no fixed format, get an address made from a keyed hash.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadroi.llm.columns import let
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: An address begins where no character of one stands before it, or where the last match ended.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 _YEAR, _PART = "(?:19|20)[0-9]{2}", "[0-3]?[0-9]"
 #: Year first, or last with day and month in either order.
@@ -46,6 +49,8 @@ PHONES = (
 PHONE = r"(?<![0-9A-Za-z])(?<![0-9][.,])(?:" + "|".join(f"{p}(?![0-9A-Za-z]|[.,][0-9])" for p in PHONES) + ")"
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 ROUNDS = 8
+#: Names the key in the session's settings.
+KEY_SETTING = "spark.leadroi.pseudonymKey"
 #: Days from 1900 to 2099, as a product.
 DAY_PARTS = (17, 4297)
 
@@ -171,7 +176,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     return held.select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], *added)
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """Every document's text with its personal data replaced, and how many values were."""
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with its personal data replaced, and how many values were.
+
+    The key is a secret: who knows it can undo the pseudonyms.  It comes from the setting
+    spark.leadroi.pseudonymKey; without one, each call draws a key that nobody learns, and
+    pseudonyms agree within that result only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or token_hex(32)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return pseudonymise(docs, key, count="n_replaced")

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern takes as one piece, up to the character before the next word.  The tokenizer's
+#: own search for very long pieces of it runs out of memory.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: Where a token over a boundary counts: with its first byte, its last, or the larger part (the first if equal).
 RULES = ("first", "last", "most")
 
@@ -32,6 +37,17 @@ def _encoding(path: str) -> tuple:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The tokens of a whole text, with very long white space encoded apart."""
+    out, done = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        out += encoding.encode_ordinary(text[done : space.start()])
+        out += encoding._encode_single_piece(text[space.start() : end])
+        done = end
+    return out + encoding.encode_ordinary(text[done:])
+
+
 def allocate(ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of each section, and how many of them lie over a boundary.
 
@@ -73,15 +89,18 @@ def section_tokens(docs: DataFrame, ranks: str, rule: str = "first") -> DataFram
                 bounds = np.flatnonzero(raw == 10) + 1
                 if not len(bounds) or bounds[-1] < len(raw):
                     bounds = np.append(bounds, len(raw))
-                tokens = np.array(encoding.encode_ordinary(text), "i8")
+                tokens = np.array(token_ids(encoding, text), "i8")
                 counts, crossing = allocate(np.cumsum(sizes[tokens]), bounds, rule)
                 chars = np.cumsum((raw & 0xC0) != 0x80)[bounds - 1]
                 parts.append((doc_id, np.arange(len(bounds)), np.concatenate([[0], chars[:-1]]), chars, counts, crossing))
             if parts:
-                ids = pd.array([p[0] for p in parts], "Int64").repeat([len(p[1]) for p in parts])
+                ids = pd.array([p[0] for p in parts], "string").repeat([len(p[1]) for p in parts])
                 yield pd.DataFrame({"doc_id": ids} | {k: np.concatenate([p[i] for p in parts]) for i, k in enumerate(names) if i})
 
-    return docs.select("doc_id", "text").mapInPandas(count, ", ".join(f"{k} long" for k in names).replace("end", "`end`"))
+    # As a string, a doc_id keeps all its digits in pandas when others are null.
+    schema = "doc_id string, " + ", ".join(f"`{k}` long" for k in names[1:])
+    counted = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(count, schema)
+    return counted.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
