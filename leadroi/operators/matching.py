@@ -101,12 +101,14 @@ def _with_method(df: DataFrame, method: str | None) -> DataFrame:
 def contact_pairs(targets: DataFrame, leads: DataFrame, lead_key: str, target_key: str, method: str | None) -> DataFrame:
     """ContactMatch rows (plus lead_utc), one per pair.
 
-    A customer id in several organisations of a tenant can have several first invoices; the
-    pair keeps the fewest days.
+    A customer id in several organisations of a tenant can have several first invoices.  A call
+    is paired with each of them; a form keeps the one with the fewest days.
     """
     cols = ["lead_id", "lead_ts", "lead_utc", "client_id"] + ([] if method else ["attribution_method"])
     m = _with_method(match_leads(leads, targets, lead_key, target_key, "first_invoice_date", cols), method)
     rows = m.select(*CONTACT_MATCH, "lead_utc")
+    if method:
+        return rows.distinct()
     pair = [c for c in rows.columns if c != "days_lead_to_sale"]
     return rows.groupBy(*pair).agg(F.min("days_lead_to_sale").alias("days_lead_to_sale")).select(*rows.columns)
 
@@ -251,6 +253,15 @@ def first_leads_for_sales(s_keys: DataFrame, calls_collapsed: DataFrame, forms_c
 
 # --------------------------------------------------------------------------- revenue
 
+def own_invoices(tenants: DataFrame, invoices: DataFrame, settings: Settings) -> DataFrame:
+    """(er_id, contact_id, date, amount): invoices and credit notes of each tenant's own organisations that count as revenue."""
+    status = F.col("Status")
+    ok = F.col("Source").isin(*REVENUE_SOURCES) & (status.isNull() | (status == "") | status.isin(*FIRST_INVOICE_STATUSES))
+    orgs = identity.list_entries(identity.tenant_lists(tenants, identity.ORGANISATION), settings.list_delimiter)
+    own = invoices.filter(ok).join(orgs.withColumnRenamed("external_id", "uid"), "uid")
+    return own.select("er_id", F.col("ContactID").alias("contact_id"), F.col("Date").alias("date"), F.col("TotalAmount").alias("amount"))
+
+
 def contact_revenue(
     first_leads: DataFrame,
     tenants: DataFrame,
@@ -271,10 +282,7 @@ def contact_revenue(
     status = F.col("Status")
     source_ok = F.col("Source").isin(*REVENUE_SOURCES)
     if settings.corrected:
-        ok = source_ok & (status.isNull() | (status == "") | status.isin(*FIRST_INVOICE_STATUSES))
-        orgs = identity.list_entries(identity.tenant_lists(tenants, identity.ORGANISATION), settings.list_delimiter)
-        own = invoices.filter(ok).join(orgs.withColumnRenamed("external_id", "uid"), "uid")
-        sums = own.groupBy("er_id", F.col("ContactID").alias("contact_id")).agg(F.sum(amount).alias("revenue"))
+        sums = own_invoices(tenants, invoices, settings).groupBy("er_id", "contact_id").agg(F.sum("amount").alias("revenue"))
         revenue = F.col("revenue")
         out = first_leads.join(sums, ["er_id", "contact_id"], "left")
     else:

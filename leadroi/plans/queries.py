@@ -12,15 +12,15 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadroi.operators import audits, graph, identity, matching, report
-from leadroi.plans import jobs
+from leadroi.operators import audits, graph, identity, matching, outcomes, report, touches
+from leadroi.plans import jobs, uploads
 from leadroi.streaming import jobs as stream_jobs
 from leadroi.streaming.jobs import StreamPaths
 from leadroi.operators.attribution import CONVERSION
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import CORRECTED, Settings
-from leadroi.sources.storage import work_dir
-from leadroi.sources.tables import read_tables
+from leadroi.sources.storage import stored, work_dir
+from leadroi.sources.tables import read_table, read_tables
 
 CONTACT_MATCH = matching.CONTACT_MATCH
 SALE_MATCH = matching.SALE_MATCH
@@ -474,3 +474,46 @@ def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly clicks, cost and cost per click per tenant, channel and campaign."""
     return report.campaign_monthly_cost(pipeline(spark, folder).daily_cost_ledger)
+
+
+# ------------------------------------------------------------------ what leads, channels and campaigns bring in
+
+def sales_upload_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded sale as its latest sheet has it, from a stored table that the uploads are merged into."""
+    path = _out(spark, folder, f"sales-{uuid.uuid4().hex}")
+    uploads.merge_uploads(read_table(spark, folder, "sheet_uploads"), path)
+    return uploads.current_sales(spark, path)
+
+
+def multi_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each conversion shared among all channels that its visitor came through before the lead, beside channel cost."""
+    p = pipeline(spark, folder)
+    return touches.multi_touch_revenue(stored(p.conversions), p.t.web_sessions, p.monthly_channel_cost, p.s)
+
+
+def campaign_roi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, conversions, cost and return per tenant, month and the campaign of the visitor's last paid click."""
+    p = pipeline(spark, folder)
+    ads = p.google_daily_cost.unionByName(p.facebook_daily_cost).unionByName(p.linkedin_daily_cost)
+    return touches.campaign_roi_report(stored(p.conversions), p.t.tenants, read_table(spark, folder, "ad_clicks"), ads)
+
+
+def lead_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads per tenant, last-touch channel and number of days until a matching customer's first invoice."""
+    p = pipeline(spark, folder)
+    return outcomes.lead_response_time(p.customer_keys, p.call_leads, p.form_leads, p.last_touch)
+
+
+def lead_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that each month's leads bring in, by months since the lead and in total so far."""
+    p = pipeline(spark, folder)
+    own = matching.own_invoices(p.t.tenants, p.t.acc_invoices, Settings(mode=CORRECTED))
+    return outcomes.lead_cohort_revenue(stored(p.first_lead_per_contact), own, stored(p.first_lead_per_sale))
+
+
+def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded sales whose buyer is an invoiced customer of the same tenant too, so the report counts them twice."""
+    p = pipeline(spark, folder)
+    return outcomes.double_counted_sales(
+        stored(p.first_lead_per_sale), p.first_lead_per_contact, p.t.sheet_sales, p.t.acc_contacts, p.org_bridge, Settings(mode=CORRECTED)
+    )

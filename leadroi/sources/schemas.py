@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw tables.
+"""Declared schemas of the raw tables.
 
 Text is string, money decimal(18,2), event times timestamp_ntz holding UTC wall time.
 Declaring the schema keeps reads independent of file footers and of the session zone.
@@ -63,3 +63,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "li_campaigns": _schema(("id", T.LongType()), ("name", S), ("account", S)),
 }
+
+#: Raw tables beside the twelve that the report itself reads.
+MORE_SCHEMAS: dict[str, T.StructType] = {
+    "ad_clicks": _schema(
+        ("click_id", T.LongType()), ("idProfile", S), ("google_client_id", S), ("click_time", TS), ("campaign_id", S),
+    ),
+    "sheet_uploads": _schema(
+        ("upload_id", T.LongType()), ("line_no", T.IntegerType()), ("uploaded_at", TS),
+        *[(f.name, f.dataType) for f in SCHEMAS["sheet_sales"].fields],
+    ),
+}

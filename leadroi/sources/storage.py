@@ -24,3 +24,14 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{work_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def subfolders(spark: SparkSession, path: str, finished: bool = False) -> list[str]:
+    """Names of the folders right below a path, in order; with `finished`, only those that a write has completed."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return []
+    found = [x.getPath() for x in store.listStatus(folder) if x.isDirectory()]
+    done = lambda x: store.exists(x.suffix("/_SUCCESS"))
+    return sorted(x.getName() for x in found if not finished or done(x))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadroi.sources.schemas import SCHEMAS
+from leadroi.sources.schemas import MORE_SCHEMAS, SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
     Parquet is the default. ``csv`` (header row) suits uploaded sales sheets.
     """
-    reader = spark.read.schema(SCHEMAS[name])
+    reader = spark.read.schema((SCHEMAS | MORE_SCHEMAS)[name])
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         return reader.option("header", "true").csv(path)

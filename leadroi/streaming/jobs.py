@@ -52,7 +52,7 @@ def call_leads_stream(spark: SparkSession, source: str, tenants_folder: str, pat
     rows = identity.call_rows(stream_table(spark, source, "tracked_calls"), _call_bridge_for_stream(tenants), settings)
     keys = [k for k in identity.CALL_KEYS if not (collapsed and k == "lead_id")]
     name = "call_leads_collapsed" if collapsed else "call_leads"
-    run_upsert(rows.groupBy(*keys).agg(F.min("lead_utc").alias("lead_utc")), paths.table(name), paths.checkpoint(name))
+    run_upsert(rows.groupBy(*keys).agg(F.min("lead_utc").alias("lead_utc")), paths.table(name), paths.checkpoint(name), keys)
     like = identity.call_leads(_empty(spark, "tracked_calls"), _call_bridge_for_stream(tenants), settings, collapsed)
     current = read_current(spark, paths.table(name), keys, like.select(*keys, "lead_utc"))
     return current.select(*keys, to_local(F.col("lead_utc"), settings.time_zone).alias("lead_ts"), "lead_utc")
@@ -65,7 +65,7 @@ def form_leads_stream(spark: SparkSession, source: str, paths: StreamPaths,
     rows = identity.form_rows(stream_table(spark, source, "web_forms"), settings)
     keys = [k for k in identity.FORM_KEYS if not (collapsed and k == "lead_id")]
     name = "form_leads_collapsed" if collapsed else "form_leads"
-    run_upsert(rows.groupBy(*keys).agg(F.min("lead_utc").alias("lead_utc")), paths.table(name), paths.checkpoint(name))
+    run_upsert(rows.groupBy(*keys).agg(F.min("lead_utc").alias("lead_utc")), paths.table(name), paths.checkpoint(name), keys)
     like = identity.form_rows(_empty(spark, "web_forms"), settings).select(*keys, "lead_utc")
     current = read_current(spark, paths.table(name), keys, like)
     return current.select(*keys, to_local(F.col("lead_utc"), settings.time_zone).alias("lead_ts"), "lead_utc")
@@ -74,7 +74,7 @@ def form_leads_stream(spark: SparkSession, source: str, paths: StreamPaths,
 def last_touch_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
     """Each visitor's latest session and last-touch label, from a stream of sessions."""
     sessions = attribution.session_channels(stream_table(spark, source, "web_sessions"))
-    run_upsert(attribution.last_touch(sessions), paths.table("last_touch"), paths.checkpoint("last_touch"))
+    run_upsert(attribution.last_touch(sessions), paths.table("last_touch"), paths.checkpoint("last_touch"), ["client_id"])
     like = attribution.last_touch(attribution.session_channels(_empty(spark, "web_sessions")))
     return read_current(spark, paths.table("last_touch"), ["client_id"], like)
 
@@ -86,7 +86,7 @@ def google_daily_cost_stream(spark: SparkSession, source: str, tenants_folder: s
     tenants = read_table(spark, tenants_folder, "tenants")
     keys = ["er_id", "date", "internal_channel", "campaign", "campaign_id"]
     daily = spend.google_daily_cost(stream_table(spark, source, "gads_daily"), tenants, settings)
-    run_upsert(daily, paths.table("google_daily_cost"), paths.checkpoint("google_daily_cost"))
+    run_upsert(daily, paths.table("google_daily_cost"), paths.checkpoint("google_daily_cost"), keys)
     like = spend.google_daily_cost(_empty(spark, "gads_daily"), tenants, settings)
     return read_current(spark, paths.table("google_daily_cost"), keys, like).select(*spend.DAILY_COST)
 

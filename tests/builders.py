@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from leadroi.sources.schemas import SCHEMAS
+from leadroi.sources.schemas import MORE_SCHEMAS, SCHEMAS
 from leadroi.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def d(text: str) -> dt.date:
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]):
-    schema = SCHEMAS[name]
+    schema = (SCHEMAS | MORE_SCHEMAS)[name]
     tuples = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(tuples, schema)
 

@@ -9,7 +9,8 @@ from decimal import Decimal
 from builders import d, tables, ts, write_tables
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
-from leadroi.streaming import jobs
+from leadroi.sources.storage import subfolders
+from leadroi.streaming import jobs, upsert
 from leadroi.streaming.jobs import StreamPaths
 
 TENANT = dict(er_id="T1", xe_id="org-1", wj_id="45", ga_id="ga-1")
@@ -109,3 +110,28 @@ def test_conversions_stream_revises_winner_and_revenue(spark, scratch):
     _drop(spark, source, "acc_invoices", [dict(invoice[0], InvoiceID="I2", TotalAmount=Decimal("50"))], 2)
     (row,) = jobs.conversions_stream(spark, source, f"{scratch}/dims", paths).collect()
     assert (row.client_id, row.revenue) == ("1.1", Decimal("150.00"))
+
+
+def test_many_batches_are_merged_into_bases(spark, scratch, monkeypatch):
+    """Batches written one by one, with a restart, a repeated batch and a merge that failed halfway."""
+    monkeypatch.setattr(upsert, "EPOCH", 4)
+    shape, merged, landed = "k long, v string", f"{scratch}/merged", f"{scratch}/landed"
+    empty = spark.createDataFrame([], shape)
+    assert upsert.read_current(spark, merged, ["k"], empty).count() == 0
+    want, rows = {}, []
+    for i in range(11):
+        batch = [(i % 3, f"v{i}"), (100 + i, "once")]
+        if i == 8:
+            empty.write.parquet(f"{merged}/bases/epoch=00000002")
+            os.remove(f"{merged}/bases/epoch=00000002/_SUCCESS")
+        for _ in range(2 if i in (4, 6, 8) else 1):
+            upsert._write(merged, ["k"], spark.createDataFrame(batch, shape), i)
+            upsert._write(landed, None, spark.createDataFrame(batch, shape), i)
+        want |= dict(batch)
+        rows += batch
+        if i in (3, 4, 7, 8, 10):
+            assert dict(upsert.read_current(spark, merged, ["k"], empty).collect()) == want
+            assert sorted(map(tuple, upsert.read_landed(spark, landed, empty).collect())) == sorted(rows)
+    assert subfolders(spark, f"{merged}/bases", finished=True) == ["epoch=00000001", "epoch=00000002"]
+    assert upsert._parts(spark, merged)[1] == ["epoch=00000002"]
+    assert spark.read.parquet(f"{landed}/bases/epoch=00000002").count() == 8
