@@ -56,21 +56,11 @@ def feed_overlap_audit(gads: DataFrame, li: DataFrame) -> DataFrame:
     return google.unionByName(linkedin)
 
 
-def gads_feed_settle(gads: DataFrame) -> DataFrame:
-    """One row per search-ads campaign-day, settled row first; idempotent."""
-    return settle(gads, GADS_KEY)
-
-
 def fb_feed_settle(fb: DataFrame) -> DataFrame:
     """Social-ads rows of the settled feed, recent rows only for days it lacks; idempotent."""
     return settle(fb, FB_KEY)
 
 
-def li_feed_settle(li: DataFrame) -> DataFrame:
-    """One row per professional-network campaign-day, settled row first; idempotent."""
-    return settle(li, LI_KEY)
-
-
 def retainer_reconciliation(retainer: DataFrame, days: DataFrame, allocation: DataFrame) -> DataFrame:
     """Each retainer month: organic days, allocated SEO cost, and whether it was lost."""
     alloc = (
