@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadroi.functions import channels
+from leadroi.functions import channels, text
 from leadroi.functions.ranking import first_per_group, nulls_last
 from leadroi.functions.timeutil import epoch_micros, to_local
 from leadroi.operators.attribution import session_channels
@@ -98,3 +98,51 @@ def campaign_roi_report(conversions: DataFrame, tenants: DataFrame, clicks: Data
         "er_id", "month", "campaign_id", "campaign", "n_conversions", "revenue", "cost",
         F.when(F.col("cost") != 0, F.col("revenue").cast("double") / F.col("cost")).alias("roi"),
     )
+
+
+def last_clicks_before(leads: DataFrame, tenants: DataFrame, clicks: DataFrame, settings: Settings) -> DataFrame:
+    """(er_id, visitor, lead_ts, click_id, campaign_id): the visitor's latest click on the tenant's site up to each lead time.
+
+    leads has er_id, visitor and lead_ts.  Of equally late clicks the smallest click_id counts.  The running
+    latest click is looked up within each hour, and over the hours before where that finds none.
+    """
+    points = leads.filter("visitor is not null").select("er_id", "visitor", F.col("lead_ts").alias("time")).distinct()
+    sites = tenants.select("er_id", F.col("ga_id").alias("idProfile"))
+    made = clicks.join(sites, "idProfile").withColumnRenamed("google_client_id", "visitor")
+    made = made.join(points.select("er_id", "visitor").distinct(), ["er_id", "visitor"], "left_semi")
+    made = made.select("er_id", "visitor", to_local(F.col("click_time"), settings.time_zone).alias("time"), "click_id", "campaign_id")
+    # The greatest of these structs is the click that counts.
+    click = F.struct("time", (-F.col("click_id")).alias("rank"), "campaign_id").alias("click")
+    hour = F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")
+    made, asked = made.select("er_id", "visitor", "time", hour, click), points.select("*", hour)
+
+    def latest(rows: DataFrame, points: DataFrame, group: list[str], time: str) -> DataFrame:
+        """The points, with the greatest click of their group up to their time."""
+        none = F.lit(None).cast(rows.schema["click"].dataType)
+        both = rows.select(*group, time, "click", F.lit(False).alias("asks")).union(points.select(*group, time, none, F.lit(True)))
+        up_to = Window.partitionBy(*group).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return both.withColumn("click", F.max("click").over(up_to)).filter("asks").drop("asks")
+
+    within = latest(made, asked, ["er_id", "visitor", "hour"], "time")
+    hourly = made.groupBy("er_id", "visitor", (F.col("hour") + F.expr("interval 1 hour")).alias("hour")).agg(F.max("click").alias("click"))
+    earlier = latest(hourly, asked.select("er_id", "visitor", "hour").distinct(), ["er_id", "visitor"], "hour").withColumnRenamed("click", "earlier")
+    found = within.join(earlier, ["er_id", "visitor", "hour"]).withColumn("click", F.coalesce("click", "earlier")).filter("click is not null")
+    return found.select("er_id", "visitor", F.col("time").alias("lead_ts"), (-F.col("click.rank")).alias("click_id"), "click.campaign_id")
+
+
+def clicked_conversions(
+    customers: DataFrame, sales: DataFrame, tenants: DataFrame, clicks: DataFrame, campaigns: DataFrame, settings: Settings
+) -> DataFrame:
+    """Conversions with the ad click that brought them and its platform; those without a click are left out.
+
+    campaigns holds (campaign_id, platform, rank); of several platforms with the same campaign id the one
+    with the lowest rank counts.
+    """
+    def shape(rows: DataFrame, source: str, name: str) -> DataFrame:
+        visitor = text.strip_client_prefix(F.col("client_id")).alias("visitor")
+        return rows.select("er_id", F.lit(source).alias("source"), F.col(name).alias("conversion_id"), visitor, "lead_ts", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+
+    conversions = shape(customers, "customer", "contact_id").union(shape(sales, "sale", "sale_id"))
+    clicked = conversions.join(last_clicks_before(conversions, tenants, clicks, settings), ["er_id", "visitor", "lead_ts"])
+    platforms = campaigns.groupBy("campaign_id").agg(F.min_by("platform", "rank").alias("platform"))
+    return clicked.join(platforms, "campaign_id", "left").select("er_id", "source", "conversion_id", "platform", "click_id", "lead_ts", "revenue")

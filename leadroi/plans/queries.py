@@ -11,9 +11,10 @@ import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadroi.operators import audits, graph, identity, matching, outcomes, report, touches
-from leadroi.plans import jobs, uploads
+from leadroi.operators import audits, graph, identity, matching, outcomes, paths, report, touches
+from leadroi.plans import exports, jobs, uploads
 from leadroi.streaming import jobs as stream_jobs
 from leadroi.streaming.jobs import StreamPaths
 from leadroi.operators.attribution import CONVERSION
@@ -517,3 +518,34 @@ def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.double_counted_sales(
         stored(p.first_lead_per_sale), p.first_lead_per_contact, p.t.sheet_sales, p.t.acc_contacts, p.org_bridge, Settings(mode=CORRECTED)
     )
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How uploads changed the revenue of each tenant's past sale months, so that a moved figure can be explained."""
+    return uploads.restatements(read_table(spark, folder, "sheet_uploads"), Settings())
+
+
+def channel_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that each tenant would lose without a channel, from the paths of buyers and of leads who never bought."""
+    p = pipeline(spark, folder)
+    return paths.channel_removal_effect(p.call_leads, p.form_leads, stored(p.conversions), p.t.web_sessions, p.s)
+
+
+def tenant_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per tenant and table, after each tenant's own raw rows were written to a folder of its own."""
+    return exports.export_tenants(spark, folder, _out(spark, folder, "tenant_data"))
+
+
+def ad_conversion_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions with the ad click that brought them, written for upload to each ad platform in a first run."""
+    p = pipeline(spark, folder)
+    sales, t = stored(p.first_lead_per_sale), p.t
+    twice = outcomes.double_counted_sales(sales, p.first_lead_per_contact, t.sheet_sales, t.acc_contacts, p.org_bridge, Settings(mode=CORRECTED))
+    campaigns = [(t.gads_daily, "campaignId", "Google Ads"), (t.fb_daily, "campaign_id", "Facebook Ads"), (t.li_campaigns, "id", "LinkedIn")]
+    known = matching.stack(*[
+        df.select(F.col(name).cast("string").alias("campaign_id"), F.lit(platform).alias("platform"), F.lit(rank).alias("rank")).distinct()
+        for rank, (df, name, platform) in enumerate(campaigns)
+    ])
+    once = sales.join(twice, ["er_id", "sale_id"], "left_anti")
+    found = touches.clicked_conversions(contact_revenue_corrected(spark, folder), once, t.tenants, read_table(spark, folder, "ad_clicks"), known, p.s)
+    return exports.send_conversions(found, _out(spark, folder, f"ad_conversions-{uuid.uuid4().hex}"))

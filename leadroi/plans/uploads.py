@@ -12,9 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadroi.functions.timeutil import month_start, to_local
+from leadroi.settings import Settings
 from leadroi.sources.schemas import MORE_SCHEMAS
 
 KEY = ["er_id", "uid"]
@@ -85,3 +87,33 @@ def current_sales(spark: SparkSession, path: str) -> DataFrame:
     if snapshot is None:
         return spark.createDataFrame([], MORE_SCHEMAS["sheet_uploads"]).select(*columns, F.lit(0).cast("long").alias("n_uploads"))
     return _rows(spark, path, snapshot).select(*columns, F.size("uploads").cast("long").alias("n_uploads"))
+
+
+def restatements(lines: DataFrame, settings: Settings) -> DataFrame:
+    """How the revenue of each tenant and sale month changed, by the local month of the uploads that changed it.
+
+    A sale's first line adds its revenue.  A later one counts if its revenue or sale month differs from
+    the line before: the old amount leaves the old month, and the new one enters its own.  revenue_known
+    is what was known of the sale month by the end of the upload month.
+    """
+    versions = Window.partitionBy(*KEY).orderBy(*ORDER, *CELLS)
+    now = F.struct(month_start(F.col("sale_date")).alias("sale_month"), "revenue")
+    seen = lines.withColumn("now", now).withColumn("before", F.lag("now").over(versions))
+    first, amount = F.col("before").isNull(), lambda version: F.coalesce(version["revenue"], F.lit(0)).cast("decimal(18,2)")
+    changed = seen.filter(first | ~F.col("now").eqNullSafe(F.col("before"))).select(
+        "er_id", month_start(to_local(F.col("uploaded_at"), settings.time_zone)).alias("upload_month"), first.alias("first"), "now", "before"
+    )
+
+    def entry(month, change):
+        return F.struct(month.alias("sale_month"), change.cast("decimal(20,2)").alias("change"))
+
+    now, before = F.col("now"), F.col("before")
+    moved = F.array(entry(now["sale_month"], amount(now)), entry(before["sale_month"], -amount(before)))
+    stayed = F.array(entry(now["sale_month"], amount(now) - F.when(F.col("first"), 0).otherwise(amount(before))))
+    same = F.col("first") | now["sale_month"].eqNullSafe(before["sale_month"])
+    entries = changed.select("er_id", "upload_month", "first", F.explode(F.when(same, stayed).otherwise(moved)).alias("e"))
+    monthly = entries.groupBy("er_id", F.col("e.sale_month").alias("sale_month"), "upload_month").agg(
+        F.count_if("first").alias("n_new"), F.count_if(~F.col("first")).alias("n_changed"), F.sum("e.change").cast("decimal(38,2)").alias("revenue_change")
+    )
+    so_far = Window.partitionBy("er_id", "sale_month").orderBy("upload_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("revenue_known", F.sum("revenue_change").over(so_far).cast("decimal(38,2)"))

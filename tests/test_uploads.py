@@ -4,10 +4,13 @@ All sheets are made up for the test.
 """
 
 import random
+from collections import defaultdict
 from decimal import Decimal
 
 from builders import d, table, ts
+from leadroi.plans import queries as q
 from leadroi.plans import uploads
+from leadroi.settings import Settings
 
 
 def _line(upload, line, at, uid="1", revenue="10", er_id="T1", **cells):
@@ -64,3 +67,29 @@ def test_readers_ignore_a_merge_without_a_snapshot(spark, scratch):
     assert _current(spark, scratch) == before
     uploads.merge_uploads(table(spark, "sheet_uploads", sum(SHEETS[1:], [])), scratch)
     assert _current(spark, scratch) == EXPECTED
+
+
+def test_restated_sales_leave_their_old_month(spark):
+    """Sale 1 moves from June to July, then loses its revenue; sale 2 is corrected within June."""
+    lines = [
+        _line(1, 1, "2022-06-30 15:00", revenue="10"), _line(1, 2, "2022-06-30 15:00", uid="2", revenue="20"),
+        _line(2, 1, "2022-08-02", revenue="10", sale_date=d("2022-07-05")), _line(2, 2, "2022-08-02", uid="2", revenue="20", email="new@example.com"),
+        _line(3, 1, "2022-08-03", revenue=None, sale_date=d("2022-07-05")), _line(3, 2, "2022-08-03", uid="2", revenue="25"),
+    ]
+    random.Random(1).shuffle(lines)
+    rows = uploads.restatements(table(spark, "sheet_uploads", lines), Settings()).collect()
+    got = {(str(r.sale_month), str(r.upload_month)): (r.n_new, r.n_changed, int(r.revenue_change), int(r.revenue_known)) for r in rows}
+    # The first upload is of 1 July in Melbourne.
+    assert got == {
+        ("2022-06-01", "2022-07-01"): (2, 0, 30, 30), ("2022-06-01", "2022-08-01"): (0, 2, -5, 25), ("2022-07-01", "2022-08-01"): (0, 2, 0, 0),
+    }
+
+
+def test_restated_months_end_at_the_revenue_of_the_current_sales(spark, data_dir):
+    for folder in (f"{data_dir}/sf0.001", f"{data_dir}/odd"):
+        want, known = defaultdict(Decimal), {}
+        for r in q.sales_upload_merge(spark, folder).collect():
+            want[r.er_id, r.sale_date.replace(day=1)] += r.revenue or 0
+        for r in sorted(q.sales_restatements(spark, folder).collect(), key=lambda r: r.upload_month):
+            known[r.er_id, r.sale_month] = r.revenue_known
+        assert known and {k: v for k, v in known.items() if v} == {k: v for k, v in want.items() if v}
