@@ -11,8 +11,8 @@ from leadroi.operators import identity, matching
 from leadroi.settings import Settings
 
 
-def lead_response_time(customer_keys: DataFrame, calls: DataFrame, forms: DataFrame, last_touch: DataFrame) -> DataFrame:
-    """Leads of each tenant by last-touch channel and days until the first invoice of a customer that they match.
+def days_to_invoice(customer_keys: DataFrame, calls: DataFrame, forms: DataFrame) -> DataFrame:
+    """(er_id, lead_id, attribution_method, days_lead_to_invoice, client_id): leads that a customer was first invoiced after.
 
     Leads and customers share phone or email keys (matching.lead_keys, matching.customer_keys).  A lead
     needs only the next invoice date of its keys, which is looked up among the key's distinct dates.  So a
@@ -26,9 +26,14 @@ def lead_response_time(customer_keys: DataFrame, calls: DataFrame, forms: DataFr
     both = dates.union(days.withColumn("invoiced", F.lit(None).cast("date")))
     found = both.withColumn("next", F.min("invoiced").over(later)).filter("invoiced is null and next is not null")
     matched = leads.join(found.select(*key, "day", "next"), [*key, "day"])
-    matched = matched.groupBy("er_id", "lead_id", "attribution_method").agg(
+    return matched.groupBy("er_id", "lead_id", "attribution_method").agg(
         F.min(F.datediff("next", "day")).alias("days_lead_to_invoice"), F.min("client_id").alias("client_id")
     )
+
+
+def lead_response_time(customer_keys: DataFrame, calls: DataFrame, forms: DataFrame, last_touch: DataFrame) -> DataFrame:
+    """Leads of each tenant by last-touch channel and days until the first invoice of a customer that they match."""
+    matched = days_to_invoice(customer_keys, calls, forms)
     counted = matched.groupBy("er_id", "client_id", "days_lead_to_invoice").agg(F.count("*").alias("n"))
     labelled = counted.filter("client_id is not null").join(last_touch.select("client_id", "last_touch"), "client_id", "left")
     columns = ["er_id", "last_touch", "days_lead_to_invoice", "n"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadroi.operators import identity
 from leadroi.settings import Settings
 from leadroi.sources.schemas import MORE_SCHEMAS, SCHEMAS
-from leadroi.sources.storage import subfolders
+from leadroi.sources.storage import next_folder, subfolders
 from leadroi.sources.tables import read_table
 
 
@@ -22,12 +22,6 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _next(spark: SparkSession, path: str, name: str) -> str:
-    """The name of the next numbered folder below a path."""
-    numbers = [int(x.split("=")[1]) for x in subfolders(spark, path) if x.startswith(f"{name}=")]
-    return f"{name}={max(numbers, default=0) + 1:08d}"
-
-
 # ------------------------------------------------------------------ each tenant's own rows
 
 def owners(spark: SparkSession, folder: str, settings: Settings) -> dict[str, tuple[Column, DataFrame]]:
@@ -67,7 +61,7 @@ def export_tenants(spark: SparkSession, folder: str, path: str, settings: Settin
     tenant to the folder that Spark names for NULL; they count under er_id NULL.  A new export takes the
     place of the one before once it is complete.
     """
-    export = _next(spark, f"{path}/rows", "export")
+    export = next_folder(spark, f"{path}/rows", "export")
     for name, (key, owned) in owners(spark, folder, settings or Settings()).items():
         rows = read_table(spark, folder, name)
         columns = [F.col(f"row.{c}").alias(c) for c in rows.columns]
@@ -112,6 +106,6 @@ def send_conversions(conversions: DataFrame, path: str) -> DataFrame:
         known = read(*runs).groupBy(*CONVERSION_KEY).agg(F.max_by(F.struct("revenue", "platform"), "run").alias("known"))
         same = F.col("known.revenue").eqNullSafe(F.col("revenue")) & (F.col("known.platform").isNotNull() | F.col("platform").isNull())
         fresh = conversions.join(known, CONVERSION_KEY, "left").filter(F.col("known").isNull() | ~same).select(*conversions.columns)
-    run = _next(spark, path, "run")
+    run = next_folder(spark, path, "run")
     fresh.hint("rebalance", "platform").write.partitionBy("platform").parquet(f"{path}/{run}")
     return read(f"{path}/{run}").select(*conversions.columns)

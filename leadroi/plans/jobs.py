@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.operators import attribution, audits, report, spend
+from leadroi.operators import attribution, audits, report, scoring, spend
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
+from leadroi.sources.storage import next_folder, subfolders
 from leadroi.sources.tables import read_tables
 
 
@@ -123,3 +125,24 @@ def quarantine_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     for name in audits.rejection_reasons(tables):
         write_table(audits.accepted(tables, name), f"{out_dir}/accepted/{name}.parquet")
     return audits.raw_input_validation(tables)
+
+
+def score_leads_job(leads: DataFrame, path: str) -> DataFrame:
+    """Store a model of the old leads, and return the scores that it gives the recent ones.
+
+    leads are stored rows of scoring.lead_inputs; old are those whose time to convert is over.  Each run
+    adds a numbered model below path, which can score later leads too (newest_lead_model, scoring.scored).
+    Without old leads there is none, and scores are NULL.
+    """
+    latest = leads.agg(F.max("day")).first()[0]
+    old = F.col("day") <= F.date_sub(F.lit(latest).cast("date"), scoring.DAYS_TO_CONVERT)
+    recent, spark = leads.filter(~old), leads.sparkSession
+    if leads.filter(old).isEmpty():
+        return recent.select(*scoring.LEAD, F.lit(None).cast("double").alias("score"))
+    scoring.fit(leads.filter(old)).save(f"{path}/{next_folder(spark, path, 'model')}")
+    return scoring.scored(newest_lead_model(spark, path), recent)
+
+
+def newest_lead_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that the latest run of score_leads_job has stored."""
+    return PipelineModel.load(f"{path}/{subfolders(spark, path)[-1]}")

@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadroi.operators import audits, graph, identity, matching, outcomes, paths, report, touches
+from leadroi.operators import audits, graph, identity, matching, outcomes, paths, report, scoring, touches
 from leadroi.plans import exports, jobs, uploads
 from leadroi.streaming import jobs as stream_jobs
 from leadroi.streaming.jobs import StreamPaths
@@ -549,3 +549,10 @@ def ad_conversion_export(spark: SparkSession, folder: str) -> DataFrame:
     once = sales.join(twice, ["er_id", "sale_id"], "left_anti")
     found = touches.clicked_conversions(contact_revenue_corrected(spark, folder), once, t.tenants, read_table(spark, folder, "ad_clicks"), known, p.s)
     return exports.send_conversions(found, _out(spark, folder, f"ad_conversions-{uuid.uuid4().hex}"))
+
+
+def lead_conversion_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each lead of the last 90 days is to become a customer, so that tenants call the most promising first."""
+    p = corrected(spark, folder)
+    leads = scoring.lead_inputs(p.call_leads, p.form_leads, p.customer_keys, p.t.web_sessions, p.s)
+    return jobs.score_leads_job(stored(leads), _out(spark, folder, f"lead_scores-{uuid.uuid4().hex}"))

@@ -35,3 +35,9 @@ def subfolders(spark: SparkSession, path: str, finished: bool = False) -> list[s
     found = [x.getPath() for x in store.listStatus(folder) if x.isDirectory()]
     done = lambda x: store.exists(x.suffix("/_SUCCESS"))
     return sorted(x.getName() for x in found if not finished or done(x))
+
+
+def next_folder(spark: SparkSession, path: str, name: str) -> str:
+    """The name of the next numbered folder (``name=00000001`` and so on) below a path."""
+    numbers = [int(x.split("=")[1]) for x in subfolders(spark, path) if x.startswith(f"{name}=")]
+    return f"{name}={max(numbers, default=0) + 1:08d}"

@@ -76,7 +76,7 @@ def test_repeated_sessions_change_nothing_and_tenants_without_buyers_have_no_row
     """
     leads = spark.createDataFrame([("T1", "a", ts("2022-06-10")), ("T1", "b", ts("2022-06-10")), ("T2", "b", ts("2022-06-10")), ("T1", None, ts("2022-06-10"))], LEAD)
     won = spark.createDataFrame([("T1", "a", ts("2022-06-10"), Decimal(90))], f"{LEAD}, revenue decimal(38,2)")
-    visit = lambda client, at, medium: dict(google_client_id=client, start_time=at and ts(at), source="google" if medium == "cpc" else "news", medium=medium, channel=None)
+    visit = lambda client, at, medium: dict(google_client_id=client, start_time=at and ts(at), source="google" if medium == "cpc" else "news", medium=medium, channel="Paid Search" if medium == "cpc" else None)
     rows = [visit("a", "2022-06-01", "email"), visit("a", "2022-06-02", "cpc"), visit("b", "2022-06-01", "cpc"), visit("b", None, "email"), visit("a", "2022-07-01", "referral")]
     find = lambda rows: sorted(tuple(r) for r in paths.channel_removal_effect(leads, leads.limit(0), won, table(spark, "web_sessions", rows), Settings()).collect())
     found = find(rows)
