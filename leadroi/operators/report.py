@@ -121,3 +121,26 @@ def campaign_monthly_cost(ledger: DataFrame) -> DataFrame:
     cpc = F.when(F.col("clicks") != 0, F.col("cost") / F.col("clicks"))
     return g.select("er_id", "internal_channel", "campaign", "campaign_id", "month", "clicks", "cost",
                     cpc.alias("cost_per_click"))
+
+
+def cost_per_lead(calls: DataFrame, forms: DataFrame, touch: DataFrame, monthly_cost: DataFrame) -> DataFrame:
+    """Leads, cost and cost per lead of each tenant, month and channel that has either.
+
+    A lead counts once, whether or not it ever buys, under its visitor's last-touch channel; the leads
+    of unknown visitors make up the NULL channel.
+    """
+    lead = ["er_id", "lead_id", "attribution_method"]
+    rows = calls.select("er_id", "lead_id", F.lit("Phone").alias("attribution_method"), "lead_ts", "client_id").union(forms.select(*lead, "lead_ts", "client_id"))
+    leads = rows.groupBy(*lead).agg(F.min(F.struct("lead_ts", "client_id")).alias("first")).select("er_id", "first.*")
+    keys = ["er_id", F.trunc("lead_ts", "month").alias("month")]
+    # Counted for each visitor before the look-up, which NULL visitors don't take part in.
+    counted = leads.groupBy(*keys, "client_id").agg(F.count("*").alias("n"))
+    known = counted.filter("client_id is not null").join(touch.select("client_id", F.col("last_touch").alias("channel")), "client_id", "left")
+    none = F.lit(None)
+    parts = [
+        known.select("er_id", "month", "channel", "n", none.cast("double").alias("cost")),
+        counted.filter("client_id is null").select("er_id", "month", none.cast("string"), "n", none.cast("double")),
+        monthly_cost.select("er_id", "month", "internal_channel", F.lit(0).cast("long"), F.col("cost").cast("double")),
+    ]
+    both = parts[0].union(parts[1]).union(parts[2]).groupBy("er_id", "month", "channel").agg(F.sum("n").alias("n_leads"), F.sum("cost").alias("cost"))
+    return both.withColumn("cost_per_lead", F.when(F.col("n_leads") > 0, F.col("cost") / F.col("n_leads")))

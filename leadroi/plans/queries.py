@@ -472,6 +472,11 @@ def stream_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.conversions_stream(spark, folder, folder, _stream_paths(spark, folder, "conversions"))
 
 
+def stream_cost_per_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads, cost and cost per lead per tenant, month and channel, kept current while all facts arrive as streams."""
+    return stream_jobs.cost_per_lead_stream(spark, folder, folder, _stream_paths(spark, folder, "cost_per_lead"))
+
+
 def campaign_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly clicks, cost and cost per click per tenant, channel and campaign."""
     return report.campaign_monthly_cost(pipeline(spark, folder).daily_cost_ledger)

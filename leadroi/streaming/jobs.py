@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadroi.functions.timeutil import to_local
-from leadroi.operators import attribution, identity, spend
+from leadroi.operators import attribution, identity, report, spend
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
 from leadroi.sources.schemas import SCHEMAS
+from leadroi.sources.storage import next_folder, subfolders
 from leadroi.sources.tables import Tables, read_table, stream_table
 from leadroi.streaming.upsert import read_current, read_landed, run_append, run_upsert
 
@@ -140,3 +141,57 @@ def _latest_version(spark: SparkSession, path: str) -> int | None:
         return spark.read.parquet(path).agg(F.max("version")).first()[0]
     except AnalysisException:
         return None
+
+
+def _landed(spark: SparkSession, rows: DataFrame, name: str, paths: StreamPaths) -> DataFrame:
+    """All rows of a raw table's stream that have arrived so far."""
+    run_append(rows, paths.table(name), paths.checkpoint(name))
+    return read_landed(spark, paths.table(name), _empty(spark, name))
+
+
+def daily_traffic_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
+    """Analytics traffic summed to days as it arrives, with the columns of the raw table.
+
+    Costs depend on the day only, so they can be worked out from these far fewer rows.
+    """
+    keys = ["idProfile", "dateHourMinute", "source", "medium", "adDistributionNetwork"]
+    rows = stream_table(spark, source, "ga_traffic").withColumn("dateHourMinute", F.substring("dateHourMinute", 1, 8))
+    run_upsert(rows.groupBy(*keys).agg(F.sum("sessions").alias("sessions")), paths.table("daily_traffic"), paths.checkpoint("daily_traffic"), keys)
+    return read_current(spark, paths.table("daily_traffic"), keys, _empty(spark, "ga_traffic"))
+
+
+def cost_per_lead_stream(spark: SparkSession, source: str, dimensions: str, paths: StreamPaths, settings: Settings | None = None) -> DataFrame:
+    """Leads, cost and cost per lead by tenant, month and channel, kept current while all facts arrive as streams.
+
+    Leads, last touches, search cost and traffic are reduced as they arrive.  Of the invoices only the
+    agency's own are kept, and of the other ad feeds all rows, since a late one can change which value of
+    a day is the most frequent.  Each refresh stores the report as a new version; readers of
+    current_cost_per_lead see the one before until it is complete.  Tenants and campaigns come from `dimensions`.
+    """
+    settings = settings or Settings()
+    calls = call_leads_stream(spark, source, dimensions, paths, settings, collapsed=False)
+    forms = form_leads_stream(spark, source, paths, settings, collapsed=False)
+    touch = last_touch_stream(spark, source, paths)
+    search = google_daily_cost_stream(spark, source, dimensions, paths, settings)
+    agency = stream_table(spark, source, "acc_invoices").filter(F.col("uid") == settings.agency_uid)
+    facts = {
+        "ga_traffic": daily_traffic_stream(spark, source, paths),
+        "acc_invoices": _landed(spark, agency, "acc_invoices", paths),
+        "fb_daily": _landed(spark, stream_table(spark, source, "fb_daily"), "fb_daily", paths),
+        "li_daily": _landed(spark, stream_table(spark, source, "li_daily"), "li_daily", paths),
+    } | {name: read_table(spark, dimensions, name) for name in ("tenants", "li_campaigns")}
+    tables = Tables(**{name: facts[name] if name in facts else _empty(spark, name) for name in SCHEMAS})
+    p = Pipeline(tables, settings, overrides={"google_daily_cost": search})
+    target = paths.table("cost_per_lead")
+    report.cost_per_lead(calls, forms, touch, p.monthly_channel_cost).write.parquet(f"{target}/{next_folder(spark, target, 'version')}")
+    return current_cost_per_lead(spark, paths)
+
+
+COST_PER_LEAD = "er_id string, month date, channel string, n_leads bigint, cost double, cost_per_lead double"
+
+
+def current_cost_per_lead(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The newest complete report of cost_per_lead_stream; empty before the first."""
+    target = paths.table("cost_per_lead")
+    complete = subfolders(spark, target, finished=True)
+    return spark.read.schema(COST_PER_LEAD).parquet(f"{target}/{complete[-1]}") if complete else spark.createDataFrame([], COST_PER_LEAD)

@@ -4,9 +4,13 @@ All tenants, customers, phone numbers, emails and events here are made up for th
 """
 
 import os
+from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from builders import d, tables, ts, write_tables
+from leadroi.plans import queries as q
 from leadroi.plans.pipeline import Pipeline
 from leadroi.settings import Settings
 from leadroi.sources.storage import subfolders
@@ -135,3 +139,38 @@ def test_many_batches_are_merged_into_bases(spark, scratch, monkeypatch):
     assert subfolders(spark, f"{merged}/bases", finished=True) == ["epoch=00000001", "epoch=00000002"]
     assert upsert._parts(spark, merged)[1] == ["epoch=00000002"]
     assert spark.read.parquet(f"{landed}/bases/epoch=00000002").count() == 8
+
+
+def test_cost_per_lead_stream_equals_a_count_of_all_leads(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    touch = {r.client_id: r.last_touch for r in q.last_touch(spark, folder).collect()}
+    leads = {(r.er_id, r.lead_id, "Phone"): r for r in q.call_leads(spark, folder).collect()}
+    leads |= {(r.er_id, r.lead_id, r.attribution_method): r for r in q.form_leads(spark, folder).collect()}
+    n = Counter((k[0], r.lead_ts.date().replace(day=1), touch.get(r.client_id)) for k, r in leads.items())
+    cost = {(r.er_id, r.month, r.internal_channel): r.cost for r in q.monthly_channel_cost(spark, folder).collect()}
+    rows = q.stream_cost_per_lead(spark, folder).collect()
+    got = {(r.er_id, r.month, r.channel): (r.n_leads, r.cost, r.cost_per_lead) for r in rows}
+    assert got.keys() == n.keys() | cost.keys() and len(rows) == len(got)
+    for key, values in got.items():
+        spent = None if cost.get(key) is None else pytest.approx(cost[key])
+        assert values[:2] == (n[key], spent)
+        assert values[2] == (None if spent is None or not n[key] else pytest.approx(cost[key] / n[key]))
+
+
+def test_cost_per_lead_is_revised_by_late_rows(spark, scratch):
+    source, dims = f"{scratch}/in", f"{scratch}/dims"
+    os.makedirs(source)
+    write_tables(spark, dims, tables(spark, tenants=[dict(er_id="T1", wj_id="45", aw_id="1001")]))
+    paths = StreamPaths(f"{scratch}/state")
+    refresh = lambda: sorted((r.channel or "", r.n_leads, r.cost, r.cost_per_lead) for r in jobs.cost_per_lead_stream(spark, source, dims, paths).collect())
+    assert jobs.current_cost_per_lead(spark, paths).count() == 0
+    _drop(spark, source, "tracked_calls", [_call("A", "611", "2022-06-10 00:00", client="1.1")] * 2, 1)
+    _drop(spark, source, "gads_daily", [_gads(1, "2022-06-01", 10, 1_500_000)], 1)
+    assert refresh() == [("", 1, None, None), ("Google Ads", 0, 2.0, None)]
+    # The visitor's session, another call of theirs and a repeated one arrive late.
+    _drop(spark, source, "web_sessions", [dict(google_client_id="1.1", start_time=ts("2022-06-09"), source="google", medium="cpc", channel="Paid Search")], 1)
+    _drop(spark, source, "tracked_calls", [_call("B", "611", "2022-06-11 00:00", client="1.1"), _call("A", "611", "2022-06-10 00:00", client="1.1")], 2)
+    assert refresh() == refresh() == [("Google Ads", 2, 2.0, 1.0)]
+    jobs.current_cost_per_lead(spark, paths).write.parquet(f"{paths.table('cost_per_lead')}/version=00000009")
+    os.remove(f"{paths.table('cost_per_lead')}/version=00000009/_SUCCESS")
+    assert jobs.current_cost_per_lead(spark, paths).count() == 1
