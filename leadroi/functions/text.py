@@ -14,6 +14,11 @@ def strip_client_prefix(value: Column) -> Column:
     return F.regexp_replace(value, CLIENT_ID_PREFIX, "")
 
 
+def visitor_key(client_id: Column, spread: Column) -> Column:
+    """The browser id to join on.  Rows without one get keys that no visitor has, by `spread`, so they don't meet in one task."""
+    return F.coalesce(client_id, F.concat(F.lit("\0"), F.xxhash64(spread).cast("string")))
+
+
 def trim_spaces(value: Column) -> Column:
     """Leading and trailing spaces only; tabs and case are kept."""
     return F.trim(value)

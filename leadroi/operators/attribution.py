@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadroi.functions import channels
+from leadroi.functions.text import visitor_key
 from leadroi.functions.timeutil import epoch_micros, month_start, to_utc
 from leadroi.settings import Settings
 
@@ -89,8 +90,8 @@ def conversions(contact_revenue: DataFrame, first_sales: DataFrame) -> DataFrame
 
 def attributed_conversions(conv: DataFrame, touch: DataFrame) -> DataFrame:
     """Each conversion plus the last-touch label of its visitor (NULL if unknown)."""
-    t = touch.select("client_id", "last_touch")
-    return conv.join(t, "client_id", "left").select(*CONVERSION, "last_touch")
+    t = touch.select(F.col("client_id").alias("visitor"), "last_touch")
+    return conv.join(t, visitor_key(F.col("client_id"), F.col("lead_ts")) == F.col("visitor"), "left").select(*CONVERSION, "last_touch")
 
 
 def attributed_conversions_asof(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadroi.functions.text import visitor_key
 from leadroi.functions.timeutil import month_start
 from leadroi.operators.spend import li_date, settle
 
@@ -181,7 +182,8 @@ def lead_funnel_by_channel(outcomes: DataFrame, touch: DataFrame) -> DataFrame:
     It shows which channels bring leads that convert, including leads that never do,
     which the return report cannot show because it starts from conversions.
     """
-    labelled = outcomes.join(touch.select("client_id", "last_touch"), "client_id", "left")
+    labels = touch.select(F.col("client_id").alias("visitor"), "last_touch")
+    labelled = outcomes.join(labels, visitor_key(F.col("client_id"), F.col("lead_ts")) == F.col("visitor"), "left")
     grouped = labelled.groupBy(
         "er_id", month_start(F.col("lead_ts")).alias("month"), "last_touch", "attribution_method"
     ).agg(F.count(F.lit(1)).alias("n_leads"), F.sum("matched").cast("bigint").alias("n_converted"))

@@ -91,6 +91,19 @@ def test_response_time_is_that_of_the_nearest_candidate(spark, folder):
     assert got == want and min(k[2] for k in got) == 0
 
 
+def test_rows_without_a_visitor_keep_no_label(spark, folder):
+    touch = {r.client_id: r.last_touch for r in q.last_touch(spark, folder).collect()}
+    rows = q.attributed_conversions(spark, folder).collect()
+    assert len(rows) == q.conversions(spark, folder).count() and any(r.client_id is None for r in rows)
+    assert all(r.last_touch == touch.get(r.client_id) for r in rows)
+    by_channel, leads = defaultdict(int), defaultdict(int)
+    for r in q.lead_funnel_by_channel(spark, folder).collect():
+        by_channel[r.er_id, r.month, r.attribution_method] += r.n_leads
+    for r in q.lead_match_rate(spark, folder).collect():
+        leads[r.er_id, r.month, r.attribution_method] += r.n_leads
+    assert by_channel == leads
+
+
 def test_cohorts_add_up_to_the_revenue_of_their_leads(spark, folder):
     want, size = defaultdict(Decimal), defaultdict(int)
     for r in q.contact_revenue_corrected(spark, folder).union(
