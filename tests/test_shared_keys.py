@@ -64,3 +64,16 @@ def test_one_form_with_two_emails_keeps_the_fewest_days(spark):
     leads = _leads(spark, [("l", "a", 0), ("l", "b", 0), ("m", "a", 3)])
     customers = _customers(spark, [("o", "c", "a", 9), ("p", "c", "a", 2), ("o", "c", "b", 5), ("p", "c", "b", 1)])
     assert _found(matching.match_form_emails_to_contacts(customers, leads)) == [("l", "c", 1), ("m", "c", 6)]
+
+
+def test_calls_from_a_switchboard_meet_each_customer_once(spark):
+    leads, customers, want = _shared(spark)
+    pairs = matching.match_calls_to_contacts(customers, leads)
+    assert _found(pairs) == want
+    assert "Aggregate" not in _before_join(pairs)
+
+
+def test_a_call_meets_each_first_invoice_of_a_customer_with_two_phones_once(spark):
+    leads = _leads(spark, [("l", "a", 0), ("l", "b", 0)])
+    customers = _customers(spark, [("o", "c", "a", 9), ("p", "c", "a", 2), ("o", "c", "b", 9)])
+    assert _found(matching.match_calls_to_contacts(customers, leads)) == [("l", "c", 2), ("l", "c", 9)]
