@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from leadroi.operators import matching
+from leadroi.plans.pipeline import Pipeline
 
 DAY = dt.date(2022, 6, 1)
 LEADS = ("er_id string, lead_id string, email string, phone string, caller string, attribution_method string, client_id string, "
@@ -77,3 +78,10 @@ def test_a_call_meets_each_first_invoice_of_a_customer_with_two_phones_once(spar
     leads = _leads(spark, [("l", "a", 0), ("l", "b", 0)])
     customers = _customers(spark, [("o", "c", "a", 9), ("p", "c", "a", 2), ("o", "c", "b", 9)])
     assert _found(matching.match_calls_to_contacts(customers, leads)) == [("l", "c", 2), ("l", "c", 9)]
+
+
+def test_stacked_candidates_hold_every_pair_of_a_shared_key(spark):
+    leads, customers, want = _shared(spark)
+    p = Pipeline(None, overrides={"call_leads": leads, "form_leads": leads, "customer_phones": customers, "customer_emails": customers})
+    assert _found(p.contact_candidates) == sorted(3 * want)
+    assert "Aggregate" not in _before_join(p.contact_candidates)
