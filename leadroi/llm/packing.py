@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack as pack_ids
 from zlib import crc32
 
 import numpy as np
@@ -37,32 +39,56 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
     Words between spaces are tokenised independently of each other, and so are letters and the
-    marks after them; case doesn't matter.  Each part needs the tokenizer only once.
+    marks after them; case doesn't matter.  Each part needs the tokenizer only once, unless it was
+    last met long ago: a full cache becomes the older half, which words still in use leave again.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(MARKS)
-        if word.isascii() and (low := word.lower()) != word and letters.isalpha():
-            ids = self[low]
-        elif letters != word and letters.isalpha() and max(letters) <= LAST_LETTER:
-            ids = self[letters] + self[word[len(letters) :]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if (ids := self.older.get(word)) is None:
+            ids = self.tokenised(word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= CACHE_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def tokenised(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if word.isascii() and (low := word.lower()) != word and letters.isalpha():
+            return self[low]
+        if letters != word and letters.isalpha() and max(letters) <= LAST_LETTER:
+            return self[letters] + self[word[len(letters) :]]
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def lowered(self, text: str) -> str:
+        """The text with small a to z, where that surely leaves its ids as they are."""
+        try:
+            # Beyond Latin-1, marks may join capitals and small letters differently.
+            low = text.encode("latin-1").lower().decode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text if any(token in low for token in self.special) else low
+
     def encode(self, text: str) -> bytes:
+        text = self.lowered(text)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The tokenizer's word cache, which tasks of one process hand on."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool = True) -> DataFrame:
     """Tokenise whole texts and cut those longer than a sequence.
 
@@ -73,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
     schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end, step = WordIds(tokenizer), np.array([END], "<u4").tobytes(), 4 * capacity
+        words, end, step = word_ids(tokenizer), np.array([END], "<u4").tobytes(), 4 * capacity
         for batch in (whole.iloc[at : at + SLICE] for whole in batches for at in range(0, len(whole), SLICE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
