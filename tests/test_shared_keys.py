@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadroi.operators import matching
 from leadroi.plans.pipeline import Pipeline
@@ -85,3 +86,17 @@ def test_stacked_candidates_hold_every_pair_of_a_shared_key(spark):
     p = Pipeline(None, overrides={"call_leads": leads, "form_leads": leads, "customer_phones": customers, "customer_emails": customers})
     assert _found(p.contact_candidates) == sorted(3 * want)
     assert "Aggregate" not in _before_join(p.contact_candidates)
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TASK_PAIRS", 200, raising=False)
+    most = []
+    for n in (60, 240):
+        leads = _leads(spark, [(f"l{i}", "", 0) for i in range(n)])
+        customers = _customers(spark, [("o", f"c{i}", "", 1) for i in range(n)])
+        p = Pipeline(None, overrides={"call_leads": leads, "form_leads": leads, "customer_phones": customers, "customer_emails": customers})
+        tasks = p.contact_candidates.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in tasks) == 3 * n * n
+        most.append(max(r["count"] for r in tasks))
+    # Sixteen times the pairs, in tasks that stay about as large.
+    assert most[1] < 3 * most[0] and most[1] < 2000
